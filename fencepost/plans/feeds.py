@@ -10,11 +10,15 @@ the copy removal into that same shuffle where the key allows it.
 
 from __future__ import annotations
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencepost.operators import frames as fr
 from fencepost.operators import readings as rd
+from fencepost.operators import sequence as sq
 from fencepost.session import run_folder
 from fencepost.sources.tables import read_table
 
@@ -268,6 +272,34 @@ def fence_breach_windows(spark: SparkSession, data_dir: str,
         .withColumn("breached", F.col("n_breach") > 0))
 
 
+def repair_outliers(spark: SparkSession, data_dir: str, n: int = 5, min_readings: int = 3,
+                    sigma: float = 40.0, noise_mean: float = 1.0, noise_var: float = 0.0,
+                    alpha: float = 0.01) -> DataFrame:
+    """Replace implausible readings with the mean of the device's previous
+    ``n`` raw readings, flagging which were repaired.
+
+    A reading x is implausible when at least ``min_readings`` earlier readings
+    exist and ``|x - noise_mean - m| > z(1 - alpha/2) * sqrt(sigma^2 +
+    noise_var)``, m being their mean.  Readings are ordered per device by
+    time, then line number; the numbering and the trailing window are split
+    into time chunks and blocks so a busy device never lands in one task.
+    """
+    keys = ["sensor_type", "device_id"]
+    rows = _once(finite_readings(spark, data_dir).select(
+        "line_no", "sensor_type", "device_id", "time_ms", "event_time", "value"))
+    numbered = sq.number_within(rows, keys, [F.col("time_ms"), F.col("line_no")],
+                                F.date_trunc("hour", F.col("event_time")))
+    stats = sq.trailing_stats(numbered, keys, "seq", "value", n)
+    limit = NormalDist().inv_cdf(1 - alpha / 2) * math.sqrt(sigma ** 2 + noise_var)
+    m = F.col("prev_mean")
+    repaired = (F.col("prev_count") >= min_readings) & (
+        F.abs(F.col("value") - noise_mean - m) > limit)
+    return stats.select(
+        "line_no", "sensor_type", "device_id", "time_ms", "value",
+        F.when(repaired, m).otherwise(F.col("value")).alias("clean_value"),
+        repaired.alias("repaired"))
+
+
 # ---------------------------------------------------------------- frames
 
 def parsed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -639,3 +671,18 @@ SELECT CASE WHEN h < 12 THEN 'morning' WHEN h = 12 THEN 'noon'
        count(*) AS n
 FROM hours GROUP BY 1 ORDER BY 1
 """
+
+REPAIRED_READINGS_SQL = f"""WITH {_READINGS_CTE},
+stats AS (
+  SELECT line_no, sensor_type, device_id, time_ms, value,
+         avg(value) OVER w AS m, count(value) OVER w AS k
+  FROM finite_rows
+  WINDOW w AS (PARTITION BY sensor_type, device_id ORDER BY time_ms, line_no
+               ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+)
+SELECT line_no, sensor_type, device_id, time_ms, value,
+       CASE WHEN k >= 3 AND abs(value - 1 - m) > 2.5758293035489004::DOUBLE * 40 THEN m ELSE value END
+         AS clean_value,
+       k >= 3 AND abs(value - 1 - m) > 2.5758293035489004::DOUBLE * 40 AS repaired
+FROM stats
+"""

@@ -16,6 +16,7 @@ CASES = [
     (feeds.reading_window_mean, feeds.READING_WINDOW_MEAN_SQL),
     (feeds.fuse_sensors_by_region, feeds.FUSED_BY_REGION_SQL),
     (feeds.fence_breach_windows, feeds.FENCE_WINDOWS_SQL),
+    (feeds.repair_outliers, feeds.REPAIRED_READINGS_SQL),
     (feeds.reading_lines_ingest, feeds.READING_INGEST_SQL),
     (feeds.parse_frame_lines, feeds.PARSED_FRAME_LINES_SQL),
     (feeds.complete_frames, feeds.COMPLETE_FRAMES_SQL),
