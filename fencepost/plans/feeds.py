@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,6 +109,54 @@ def reading_lines_ingest(spark: SparkSession, data_dir: str,
     return kept.unionByName(held)
 
 
+UPSERT_COLUMNS = ["line_no", "sensor_type", "event_time", "device_id", "region_id", "value",
+                  "breach"]
+
+
+def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, key: str,
+                 partition_col: str) -> None:
+    """Merge ``incoming`` into the Parquet table at ``table`` by ``key``.
+
+    A present key is replaced by the incoming row, a new key is inserted and
+    nothing is deleted.  Only the partitions the batch touches are read and
+    rewritten (dynamic partition overwrite); the merged partitions are
+    checkpointed first, so the rewrite never reads the files it replaces.
+    A key's partition value must not change between versions (true for feed
+    lines, whose date comes from their own timestamp).
+    """
+    batch = incoming.dropDuplicates([key])
+    try:
+        current = spark.read.parquet(table)
+    except AnalysisException:
+        batch.write.mode("overwrite").partitionBy(partition_col).parquet(table)
+        return
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    present = current.filter(F.col(partition_col).isin(touched))
+    merged = (present.join(batch.select(key), key, "left_anti")
+              .unionByName(batch.select(*present.columns))).checkpoint()
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table))
+
+
+def readings_upsert(spark: SparkSession, data_dir: str, table: str | None = None,
+                    first_before: str = "2026-03-16 00:00:00",
+                    second_from: str = "2026-03-15 00:00:00") -> DataFrame:
+    """Maintain the readings table by merging overlapping batches by line_no.
+
+    The first batch holds readings received before ``first_before``, the
+    second those received from ``second_from``, so the days in between
+    arrive twice; merging by line number keeps one row per line.
+    """
+    path = table or f"{run_folder(spark, 'readings_upsert')}/readings"
+    rows = classified_lines(spark, data_dir).filter(F.col("reason").isNull())
+    for cond in (F.col("received_at") < F.to_timestamp(F.lit(first_before)),
+                 F.col("received_at") >= F.to_timestamp(F.lit(second_from))):
+        batch = rows.filter(cond).select(
+            *UPSERT_COLUMNS, F.to_date("event_time").alias("event_date"))
+        merge_by_key(spark, path, batch, "line_no", "event_date")
+    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+
+
 def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of all three feeds that need no quarantine, one per line."""
     return _once(classified_lines(spark, data_dir).filter(F.col("reason").isNull()))
@@ -490,6 +539,11 @@ NUMERIC_READINGS_SQL = f"WITH {_READINGS_CTE} SELECT * FROM numeric_rows"
 
 FENCE_STATUS_SQL = f"WITH {_READINGS_CTE} SELECT * FROM fence_rows"
 
+UPSERTED_READINGS_SQL = f"""WITH {_READINGS_CTE}
+SELECT line_no, sensor_type, event_time, device_id, region_id, value, breach
+FROM ingested WHERE reason IS NULL
+"""
+
 READING_INGEST_SQL = f"""WITH {_READINGS_CTE}
 SELECT line_no, sensor_type, received_at, time_ms, event_time, device_id, region_id,
        raw_value, value, breach, status, reason

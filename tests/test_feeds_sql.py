@@ -18,6 +18,7 @@ CASES = [
     (feeds.fence_breach_windows, feeds.FENCE_WINDOWS_SQL),
     (feeds.repair_outliers, feeds.REPAIRED_READINGS_SQL),
     (feeds.reading_lines_ingest, feeds.READING_INGEST_SQL),
+    (feeds.readings_upsert, feeds.UPSERTED_READINGS_SQL),
     (feeds.parse_frame_lines, feeds.PARSED_FRAME_LINES_SQL),
     (feeds.complete_frames, feeds.COMPLETE_FRAMES_SQL),
     (feeds.doppler_in_range, feeds.DOPPLER_IN_RANGE_SQL),
