@@ -105,3 +105,15 @@ def l2_distance(a: Column, b: Column) -> Column:
     sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     total = F.aggregate(sq, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
     return F.when(F.size(a) == F.size(b), F.sqrt(total))
+
+
+def with_once(df, name: str, expr: Column):
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so a filter on five fields of one parsed line would run the
+    parse five more times.  A one-element ``inline`` is a generator, which
+    filters on its output cannot be pushed through: the parse then runs once
+    per row however many columns and filters read it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

@@ -32,10 +32,11 @@ MAX_BROADCAST_GALLERY = 100_000
 def probe_faces(detections: DataFrame, frames: DataFrame) -> DataFrame:
     """One row per detected face (image_id, face_idx) of an image in ``frames``.
 
-    The semi join and the copy removal share one partitioning on image_id.
+    Copies of a detection are exact, so a distinct removes them; it runs as a
+    hash aggregate on the partitioning on image_id the semi join made.
     """
     ids = frames.select("image_id")
-    return detections.join(ids, "image_id", "left_semi").dropDuplicates(PROBE_KEYS)
+    return detections.join(ids, "image_id", "left_semi").distinct()
 
 
 def gallery_fits_broadcast(gallery: DataFrame, limit: int = MAX_BROADCAST_GALLERY) -> bool:

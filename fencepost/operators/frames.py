@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fencepost.functions.scalar import millis_to_timestamp
+from fencepost.functions.scalar import millis_to_timestamp, with_once
 
 FRAME_COLUMNS = [
     "time", "mw_sensor_id", "mw_region_id", "mw_value",
@@ -46,17 +46,22 @@ def parse_frames(lines: DataFrame) -> DataFrame:
     grammar gives NULL in all ten columns; an empty field, or an integer too
     large for BIGINT, gives NULL in its column.
     """
-    text = F.regexp_replace(F.col("value"), "\r\\z", "")
-    valid = text.rlike(FRAME_PATTERN)
-    parts = F.split(text, ",", -1)
+    value = F.col("value")
+    text = F.when(value.endswith("\r"), F.expr("substring(value, 1, length(value) - 1)")
+                  ).otherwise(value)
+    # One validation and one split per line (NULL for an invalid line),
+    # evaluated once however many fields and filters read it.
+    keep = [c for c in lines.columns if c in ("line_no", "received_at")]
+    parsed = with_once(lines.select(*keep, "value"), "_parts",
+                       F.when(text.rlike(FRAME_PATTERN), F.split(text, ",", -1)))
+    parts = F.col("_parts")
     cols = []
     for i, (name, typ) in enumerate(zip(FRAME_COLUMNS, _TYPES)):
         field = F.nullif(F.get(parts, i), F.lit(""))
         if typ != "string":
             field = field.try_cast(typ)
-        cols.append(F.when(valid, field).alias(name))
-    keep = [c for c in lines.columns if c in ("line_no", "received_at")]
-    return lines.select(*keep, valid.alias("valid"), *cols)
+        cols.append(field.alias(name))
+    return parsed.select(*keep, parts.isNotNull().alias("valid"), *cols)
 
 
 def drop_incomplete(frames: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from fencepost.functions.scalar import (
     is_numeric,
     millis_to_timestamp,
     parse_float,
+    with_once,
 )
 
 NUMERIC_FEEDS = ("microwave", "pressure")
@@ -45,12 +46,14 @@ def parse_readings(lines: DataFrame, sensor_type: str | Column | None = None) ->
         stype = F.lit(sensor_type)
     else:
         stype = sensor_type
-    parts = F.split(F.col("value"), ",", -1)
-    time_ms = digits_to_long(F.get(parts, 0))
     keep = [c for c in lines.columns if c in ("line_no", "received_at")]
-    return lines.select(
+    split = with_once(lines.select(*keep, "value", stype.alias("_stype")), "_parts",
+                      F.split(F.col("value"), ",", -1))
+    parts = F.col("_parts")
+    time_ms = digits_to_long(F.get(parts, 0))
+    return split.select(
         *keep,
-        stype.alias("sensor_type"),
+        F.col("_stype").alias("sensor_type"),
         time_ms.alias("time_ms"),
         millis_to_timestamp(time_ms).alias("event_time"),
         _field(parts, 1).alias("device_id"),
@@ -65,8 +68,8 @@ def keep_numeric(readings: DataFrame) -> DataFrame:
 
     NaN and the infinities count as numbers, as they do for Python's float().
     """
-    return (readings.filter(is_numeric(F.col("raw_value")))
-            .withColumn("value", parse_float(F.col("raw_value"))))
+    parsed = with_once(readings, "value", parse_float(F.col("raw_value")))
+    return parsed.filter(F.col("value").isNotNull())
 
 
 def fence_status(raw: Column) -> Column:
@@ -106,15 +109,17 @@ def classify_readings(readings: DataFrame) -> DataFrame:
     """
     raw = F.col("raw_value")
     is_fence = F.col("sensor_type") == FENCE_FEED
-    status = F.when(is_fence, fence_status(raw)).otherwise(numeric_status(raw))
-    value = F.when(~is_fence & is_numeric(raw), parse_float(raw))
+    typed = with_once(readings, "value", F.when(~is_fence, parse_float(raw)))
+    number_status = (F.when(F.col("value").isNotNull(), "ok")
+                     .when(raw.isNull() | (raw == "None"), "missing")
+                     .otherwise("corrupt"))
+    status = F.when(is_fence, fence_status(raw)).otherwise(number_status)
     breach = F.when(is_fence & (raw == "True"), True).when(is_fence & (raw == "False"), False)
     reason = (F.when(F.col("n_fields") < 4, "few_fields")
               .when(F.col("time_ms").isNull(), "no_time")
               .when(F.col("status") == "missing", "missing_value")
               .when(F.col("status") == "corrupt", "bad_value"))
-    return (readings
-            .withColumn("value", value)
+    return (typed
             .withColumn("breach", breach)
             .withColumn("status", status)
             .withColumn("reason", reason))

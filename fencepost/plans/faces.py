@@ -27,7 +27,7 @@ BOX = ["top", "right", "bottom", "left"]
 def frames_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """image_id, camera_id and captured_at, one row per camera frame."""
     return (read_table(spark, data_dir, "camera_frames")
-            .select("image_id", "camera_id", "captured_at").dropDuplicates(["image_id"]))
+            .select("image_id", "camera_id", "captured_at").distinct())
 
 
 def gallery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def decodable_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_camera_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's decodable frames numbered from 1 in capture order."""
     frames = (read_table(spark, data_dir, "camera_frames").filter(im.decodable())
-              .select("image_id", "camera_id", "captured_at").dropDuplicates(["image_id"]))
+              .select("image_id", "camera_id", "captured_at").distinct())
     return im.number_frames(frames).select("camera_id", "image_id", "captured_at",
                                            "frame_number")
 
@@ -209,7 +209,7 @@ def face_identification(spark: SparkSession, data_dir: str,
     """
     out = out_dir or run_folder(spark, "face_identification")
     frames = (read_table(spark, data_dir, "camera_frames").filter(im.decodable())
-              .select("image_id", "camera_id", "captured_at").dropDuplicates(["image_id"]))
+              .select("image_id", "camera_id", "captured_at").distinct())
     numbered = im.number_frames(frames)
     faces = fc.probe_faces(read_table(spark, data_dir, "face_detections"), numbered)
     named = fc.identify(faces, gallery(spark, data_dir))
@@ -238,7 +238,7 @@ def gallery_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     faces = (read_table(spark, data_dir, "face_detections")
              .filter((F.col("face_idx") == 0) & F.col("embedding").isNotNull())
              .select(F.col("image_id").alias("photo_id"), "embedding")
-             .dropDuplicates(["photo_id"]))
+             .distinct())
     enrol = read_distinct(spark, data_dir, "enrolment")
     return enrol.join(faces, "photo_id").select(
         F.col("enrol_id").alias("gallery_id"), "name", "embedding")

@@ -21,7 +21,7 @@ from fencepost.operators import frames as fr
 from fencepost.operators import readings as rd
 from fencepost.operators import sequence as sq
 from fencepost.session import run_folder
-from fencepost.sources.tables import read_table
+from fencepost.sources.tables import drop_copies, read_table
 
 PARSED_COLUMNS = ["line_no", "sensor_type", "time_ms", "event_time", "device_id",
                   "region_id", "raw_value"]
@@ -37,7 +37,7 @@ def _frame_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _once(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["line_no"])
+    return drop_copies(df, ["line_no"])
 
 
 # ---------------------------------------------------------------- readings
@@ -388,7 +388,7 @@ def violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per frame and bound it breaks."""
-    return violation_rows(spark, data_dir).dropDuplicates(["line_no", "bound_column", "side"])
+    return drop_copies(violation_rows(spark, data_dir), ["line_no", "bound_column"])
 
 
 def bound_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,7 +399,7 @@ def bound_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "mw_sensor_id",
         F.to_date(F.timestamp_millis(F.col("time"))).alias("day"),
         "bound_column", "side", "line_no", "value")
-    return (rows.dropDuplicates(["line_no", "bound_column", "side"]).groupBy(*keys).agg(
+    return (drop_copies(rows, ["line_no", "bound_column"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value")))
 

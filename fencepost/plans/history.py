@@ -14,7 +14,7 @@ from fencepost.operators import history as hs
 from fencepost.operators import profiling as pf
 from fencepost.operators.metrics import classification_report, confusion_counts
 from fencepost.session import run_folder
-from fencepost.sources.tables import read_distinct, read_table
+from fencepost.sources.tables import drop_copies, read_distinct, read_table
 
 HISTORY_COLUMNS = ["record_id", "time", "doppler_frequency", "weight", "IR_Sensor", "label"]
 
@@ -47,7 +47,7 @@ def human_movement_rows(spark: SparkSession, data_dir: str, lo: float = 90,
                         hi: float = 120) -> DataFrame:
     """Records whose Doppler frequency lies strictly inside the movement band."""
     rows = hs.movement_band(read_table(spark, data_dir, "sensor_history"), lo, hi)
-    return rows.dropDuplicates(["record_id"]).select(*HISTORY_COLUMNS)
+    return drop_copies(rows.select(*HISTORY_COLUMNS), ["record_id"])
 
 
 def movement_by_daypart(spark: SparkSession, data_dir: str, lo: float = 90,
@@ -90,8 +90,8 @@ def _rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = F.col("doppler_frequency")
     rows = read_table(spark, data_dir, "sensor_history").filter(
         F.col("label").isin(0, 1) & d.isNotNull() & ~F.isnan(d))
-    return hs.movement_rule(rows.dropDuplicates(["record_id"]).select(
-        "record_id", "doppler_frequency", "label"))
+    return hs.movement_rule(drop_copies(
+        rows.select("record_id", "doppler_frequency", "label"), ["record_id"]))
 
 
 def movement_rule_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

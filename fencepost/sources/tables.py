@@ -3,8 +3,8 @@
 Every table is stored raw, as the jobs receive it: feeds may deliver a line
 twice (an exact copy under the same key), so each reader here can return one
 row per key.  Copies are exact, so which copy survives does not matter; the
-deduplication is a hash aggregate on the key, partially applied before the
-shuffle.  Callers that need only a few columns select them before the
+deduplication is a hash aggregate on the projected row, partially applied
+before the shuffle.  Callers that need only a few columns select them before the
 deduplication so that the shuffle carries as little as possible.
 """
 
@@ -107,9 +107,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def drop_copies(df: DataFrame, key: list[str]) -> DataFrame:
+    """Drop delivered copies: one row per ``key``.
+
+    Copies are exact (every column equal; a table promise), and so are the
+    columns derived from them, so a distinct over the projected row removes
+    them.  Spark runs that as a hash aggregate with partial aggregation
+    before the shuffle; dropping duplicates on the key alone would carry the
+    other columns in ``first()`` buffers, which forces a sort-based aggregate
+    whenever one of them is a string.  The key must be among the columns.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} must be kept to drop copies")
+    return df.distinct()
+
+
 def one_per_key(df: DataFrame, name: str) -> DataFrame:
     """Drop delivered copies: one row per key of table ``name``."""
-    return df.dropDuplicates(KEYS[name])
+    return drop_copies(df, KEYS[name])
 
 
 def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
