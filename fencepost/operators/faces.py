@@ -143,30 +143,43 @@ def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3) -> DataFr
             .select(*PROBE_KEYS, "rank", "gallery_id", "distance"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000
-                         ) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,
+                         checkpoint_every: int = 4) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has one column ``node`` (any orderable type); ``edges`` has
-    ``src`` and ``dst``.  Rounds of min-label propagation along edges, each
-    followed by a pointer jump (a node takes its label's label), run until no
-    label changes; each round's labels are checkpointed to keep the plan short.
+    ``src`` and ``dst``.  Each round sends every node's label along its edges,
+    keeps the smallest label seen, then jumps once (a node takes its label's
+    label), so labels spread over doubling distances and the rounds grow with
+    the logarithm of a component's diameter.  A round is one job: labels are
+    persisted, and every ``checkpoint_every`` rounds written to the checkpoint
+    folder to cut the lineage.  It stops when no label changes.
     """
-    labels = nodes.select("node", F.col("node").alias("label"))
     both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    for _ in range(max_rounds):
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .checkpoint())
+    labels = nodes.select("node", F.col("node").alias("label"))
+    held = []
+    for round_no in range(1, max_rounds + 1):
         sent = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        proposed = labels.unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = (proposed.join(
-            proposed.select(F.col("node").alias("label"), F.col("label").alias("label2")),
-            "label", "left")
-            .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+            F.col("dst").alias("node"), "label", F.lit(False).alias("own"))
+        mine = labels.select("node", "label", F.lit(True).alias("own"))
+        proposed = mine.unionByName(sent).groupBy("node").agg(
+            F.min("label").alias("label"), F.max(F.when(F.col("own"), F.col("label"))).alias("old"))
+        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label2"))
+        jumped = proposed.join(hop, "label", "left").select(
+            "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
+        if round_no % checkpoint_every == 0:
+            jumped = jumped.checkpoint()
+        else:
+            jumped = jumped.persist()
+            held.append(jumped)
+        changed = jumped.filter(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
+        if round_no % checkpoint_every == 0:
+            for df in held:
+                df.unpersist()
+            held = []
         if not changed:
             return labels
     raise RuntimeError("connected components did not converge")
