@@ -29,14 +29,17 @@ UNKNOWN_NAME = "Burglar"
 MAX_BROADCAST_GALLERY = 100_000
 
 
-def probe_faces(detections: DataFrame, frames: DataFrame) -> DataFrame:
-    """One row per detected face (image_id, face_idx) of an image in ``frames``.
+def probe_faces(detections: DataFrame, frames: DataFrame, drop_copies: bool = True
+                ) -> DataFrame:
+    """Detected faces (image_id, face_idx) of the images in ``frames``.
 
-    Copies of a detection are exact, so a distinct removes them; it runs as a
-    hash aggregate on the partitioning on image_id the semi join made.
+    Copies of a detection are exact, so a distinct removes them (a hash
+    aggregate).  Callers that group by the face anyway pass
+    ``drop_copies=False`` and let that grouping remove them.
     """
     ids = frames.select("image_id")
-    return detections.join(ids, "image_id", "left_semi").distinct()
+    faces = detections.join(ids, "image_id", "left_semi")
+    return faces.distinct() if drop_copies else faces
 
 
 def gallery_fits_broadcast(gallery: DataFrame, limit: int = MAX_BROADCAST_GALLERY) -> bool:
@@ -113,13 +116,29 @@ def match_embeddings(probes: DataFrame, gallery: DataFrame, tolerance: float = T
 
 
 def identify(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE,
+             keep: tuple[str, ...] = ("top", "right", "bottom", "left"),
              broadcast_limit: int = MAX_BROADCAST_GALLERY) -> DataFrame:
     """Each probe with the matching entry of lowest gallery_id (even when
-    another is nearer), or NULL gallery_id and name."""
+    another is nearer), or NULL gallery_id and name.
+
+    ``probes`` may still hold exact copies of a detection: the grouping that
+    picks the lowest matching id also removes them, so with a broadcast watch
+    list the whole identification is one shuffle.  ``keep`` lists probe
+    columns carried to the output.
+    """
+    cols = PROBE_KEYS + [c for c in keep if c in probes.columns]
+    names = gallery.select("gallery_id", "name")
+    if gallery_fits_broadcast(gallery, broadcast_limit):
+        g = gallery.select(F.col("gallery_id").alias("match_id"),
+                           F.col("embedding").alias("g_embedding"))
+        dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
+        best = (probes.join(F.broadcast(g), dist <= tolerance, "left")
+                .groupBy(*cols).agg(F.min("match_id").alias("gallery_id")))
+        return best.join(F.broadcast(names), "gallery_id", "left")
     pairs = match_embeddings(probes, gallery, tolerance, broadcast_limit)
-    best = (pairs.groupBy(*PROBE_KEYS).agg(F.min("gallery_id").alias("gallery_id"))
-            .join(gallery.select("gallery_id", "name"), "gallery_id"))
-    return probes.join(best, PROBE_KEYS, "left")
+    lowest = pairs.groupBy(*PROBE_KEYS).agg(F.min("gallery_id").alias("gallery_id"))
+    best = probes.select(*cols).distinct().join(lowest, PROBE_KEYS, "left")
+    return best.join(names, "gallery_id", "left")
 
 
 def flag_unknown(identified: DataFrame, unknown: str = UNKNOWN_NAME) -> DataFrame:

@@ -34,6 +34,15 @@ def type_history(history: DataFrame) -> DataFrame:
             .withColumn("usable", F.coalesce(usable, F.lit(False))))
 
 
+def usable_rows(history: DataFrame) -> DataFrame:
+    """Rows usable for modelling: label 0 or 1 and all three features present
+    and not NaN."""
+    cond = F.col("label").isin(0, 1)
+    for c in FEATURES:
+        cond = cond & nan_to_null(F.col(c)).isNotNull()
+    return history.filter(cond)
+
+
 def with_daypart(history: DataFrame, time_col: str = "time") -> DataFrame:
     """Add ``hour`` and ``daypart`` (morning, noon, evening, night)."""
     hour = clock_hour(F.col(time_col))

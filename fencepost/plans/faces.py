@@ -34,10 +34,10 @@ def gallery(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "gallery")
 
 
-def probes(spark: SparkSession, data_dir: str) -> DataFrame:
+def probes(spark: SparkSession, data_dir: str, drop_copies: bool = True) -> DataFrame:
     """Detected faces of camera frames, one per (image_id, face_idx)."""
     return fc.probe_faces(read_table(spark, data_dir, "face_detections"),
-                          read_table(spark, data_dir, "camera_frames"))
+                          read_table(spark, data_dir, "camera_frames"), drop_copies)
 
 
 def face_gallery_matches(spark: SparkSession, data_dir: str,
@@ -48,7 +48,8 @@ def face_gallery_matches(spark: SparkSession, data_dir: str,
 
 def identified(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE
                ) -> DataFrame:
-    return fc.identify(probes(spark, data_dir), gallery(spark, data_dir), tolerance)
+    return fc.identify(probes(spark, data_dir, drop_copies=False), gallery(spark, data_dir),
+                       tolerance)
 
 
 def identify_faces(spark: SparkSession, data_dir: str,
@@ -211,7 +212,8 @@ def face_identification(spark: SparkSession, data_dir: str,
     frames = (read_table(spark, data_dir, "camera_frames").filter(im.decodable())
               .select("image_id", "camera_id", "captured_at").distinct())
     numbered = im.number_frames(frames)
-    faces = fc.probe_faces(read_table(spark, data_dir, "face_detections"), numbered)
+    faces = fc.probe_faces(read_table(spark, data_dir, "face_detections"), numbered,
+                           drop_copies=False)
     named = fc.identify(faces, gallery(spark, data_dir))
     table = named.join(numbered, "image_id").select(
         "image_id", "camera_id", "captured_at", "frame_number", "face_idx", *BOX,

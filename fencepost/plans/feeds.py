@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencepost.functions.scalar import millis_to_timestamp
 from fencepost.operators import frames as fr
 from fencepost.operators import readings as rd
 from fencepost.operators import sequence as sq
@@ -397,7 +398,7 @@ def bound_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = violation_rows(spark, data_dir).filter(
         F.col("time").isNotNull() & F.col("mw_sensor_id").isNotNull()).select(
         "mw_sensor_id",
-        F.to_date(F.timestamp_millis(F.col("time"))).alias("day"),
+        F.to_date(millis_to_timestamp(F.col("time"))).alias("day"),
         "bound_column", "side", "line_no", "value")
     return (drop_copies(rows, ["line_no", "bound_column"]).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min_value"),
@@ -425,7 +426,7 @@ def frame_lines_ingest(spark: SparkSession, data_dir: str,
     rows = _once(parsed_frames(spark, data_dir).withColumn("status", fr.frame_status())
                  .select(*FRAME_INGEST_COLUMNS))
     ok = rows.filter(F.col("status") == "ok").withColumn(
-        "event_date", F.to_date(F.timestamp_millis(F.col("time"))))
+        "event_date", F.to_date(millis_to_timestamp(F.col("time"))))
     ok.write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/frames")
     rows.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/quarantine")
     kept = spark.read.parquet(f"{out}/frames").select(*FRAME_INGEST_COLUMNS)

@@ -19,9 +19,17 @@ from fencepost.sources.tables import drop_copies, read_distinct, read_table
 HISTORY_COLUMNS = ["record_id", "time", "doppler_frequency", "weight", "IR_Sensor", "label"]
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per history record, with the declared types."""
-    return read_distinct(spark, data_dir, "sensor_history")
+def history(spark: SparkSession, data_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """One row per history record, with the declared types.
+
+    ``cols`` (record_id is always kept) are selected before the copies are
+    dropped, so the scan reads only those columns.
+    """
+    if cols is None:
+        return read_distinct(spark, data_dir, "sensor_history")
+    keep = ["record_id"] + [c for c in cols if c != "record_id"]
+    return drop_copies(read_table(spark, data_dir, "sensor_history").select(*keep),
+                       ["record_id"])
 
 
 def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,7 @@ def history_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def history_daypart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's clock hour and part of day."""
-    return hs.with_daypart(history(spark, data_dir).select("record_id", "time")).select(
+    return hs.with_daypart(history(spark, data_dir, ["time"])).select(
         "record_id", "time", "hour", "daypart")
 
 
@@ -53,7 +61,9 @@ def human_movement_rows(spark: SparkSession, data_dir: str, lo: float = 90,
 def movement_by_daypart(spark: SparkSession, data_dir: str, lo: float = 90,
                         hi: float = 120) -> DataFrame:
     """Human-movement readings per part of day: the descriptive job's answer."""
-    return hs.movement_by_daypart(human_movement_rows(spark, data_dir, lo, hi), lo, hi)
+    rows = hs.movement_band(read_table(spark, data_dir, "sensor_history"), lo, hi)
+    rows = drop_copies(rows.select("record_id", "time", "doppler_frequency"), ["record_id"])
+    return hs.movement_by_daypart(rows, lo, hi)
 
 
 def history_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,27 +73,29 @@ def history_column_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact descriptive statistics of the numeric history columns."""
-    return pf.describe_exact(history(spark, data_dir), hs.NUMERIC_COLUMNS)
+    return pf.describe_exact(history(spark, data_dir, hs.NUMERIC_COLUMNS), hs.NUMERIC_COLUMNS)
 
 
 def history_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics with sketch quartiles, for very large histories."""
-    return pf.summary_approx(history(spark, data_dir), hs.NUMERIC_COLUMNS)
+    return pf.summary_approx(history(spark, data_dir, hs.NUMERIC_COLUMNS), hs.NUMERIC_COLUMNS)
 
 
 def history_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of numeric history columns."""
-    return pf.correlation_matrix(history(spark, data_dir), hs.NUMERIC_COLUMNS)
+    return pf.correlation_matrix(history(spark, data_dir, hs.NUMERIC_COLUMNS),
+                                 hs.NUMERIC_COLUMNS)
 
 
 def history_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Ten equal-width bins of each numeric history column."""
-    return pf.histogram(history(spark, data_dir), hs.NUMERIC_COLUMNS, bins)
+    return pf.histogram(history(spark, data_dir, hs.NUMERIC_COLUMNS), hs.NUMERIC_COLUMNS, bins)
 
 
 def history_pair_density(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Two-dimensional bin counts for each pair of numeric history columns."""
-    return pf.pair_density(history(spark, data_dir), hs.NUMERIC_COLUMNS, bins)
+    return pf.pair_density(history(spark, data_dir, hs.NUMERIC_COLUMNS), hs.NUMERIC_COLUMNS,
+                           bins)
 
 
 def _rule_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from fencepost.operators import model as ml
 from fencepost.operators.history import FEATURES
 from fencepost.operators.metrics import confusion_counts, metric_rows, roc_auc
-from fencepost.plans.history import history, typed_history
+from fencepost.operators import history as hs
+from fencepost.plans.history import history
 from fencepost.session import run_folder
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable history records: label 0/1 and all three features present."""
-    return typed_history(spark, data_dir).filter("usable").select(
-        "record_id", *FEATURES, "label")
+    rows = history(spark, data_dir, [*FEATURES, "label"])
+    return hs.usable_rows(rows).select("record_id", *FEATURES, "label")
 
 
 def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +124,8 @@ def sensor_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie-aware ROC AUC of each raw feature used alone as an intrusion score."""
-    rows = history(spark, data_dir).filter(F.col("label").isin(0, 1)).persist()
+    rows = history(spark, data_dir, [*FEATURES, "label"]).filter(
+        F.col("label").isin(0, 1)).persist()
     try:
         out = []
         for c in FEATURES:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fencepost.functions.scalar import millis_to_timestamp
 from fencepost.operators import faces as fc
 from fencepost.operators import model as ml
 from fencepost.plans import feeds as batch
@@ -106,7 +107,7 @@ def intrusion_risk_by_region_hour(spark: SparkSession, data_dir: str) -> DataFra
     """Hourly intrusion risk per consolidated zone from the scored frames."""
     scored = score_frame_stream(spark, data_dir)
     zone = F.regexp_replace(F.col("mw_region_id"), "^mw", "")
-    hour = F.date_trunc("hour", F.timestamp_millis(F.col("time")))
+    hour = F.date_trunc("hour", millis_to_timestamp(F.col("time")))
     return scored.groupBy(zone.alias("zone"), hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_frames"),
         F.count(F.when(F.col("prediction") == 1.0, 1)).alias("n_alerts"),
