@@ -53,11 +53,16 @@ def trailing_stats(df: DataFrame, keys: list[str], seq: str, value: str, n: int,
     if block <= n:
         raise ValueError("block must be larger than n")
     s = F.col(seq)
-    own = df.withColumn("_block", F.floor((s - 1) / block)).withColumn("_ctx", F.lit(False))
-    ctx = (df.filter((s - 1) % block >= block - n)
-           .withColumn("_block", F.floor((s - 1) / block) + 1).withColumn("_ctx", F.lit(True)))
+    home = F.floor((s - 1) / block)
+    copies = F.array_compact(F.array(
+        F.struct(home.alias("b"), F.lit(False).alias("ctx")),
+        F.when((s - 1) % block >= block - n,
+               F.struct((home + 1).alias("b"), F.lit(True).alias("ctx")))))
     w = Window.partitionBy(*keys, "_block").orderBy(seq).rowsBetween(-n, -1)
-    return (own.unionByName(ctx)
+    placed = (df.withColumn("_copy", F.explode(copies))
+              .withColumn("_block", F.col("_copy.b")).withColumn("_ctx", F.col("_copy.ctx"))
+              .drop("_copy"))
+    return (placed
             .withColumn("prev_mean", F.avg(value).over(w))
             .withColumn("prev_count", F.count(value).over(w))
             .filter(~F.col("_ctx")).drop("_block", "_ctx"))

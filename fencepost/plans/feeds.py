@@ -234,7 +234,10 @@ def _once_within(df: DataFrame, keys: list[str]) -> DataFrame:
     Only for fine-grained keys (a short event-time window and a device or
     region): each key then holds a handful of lines even for a busy device.
     """
-    return df.repartition(*keys).dropDuplicates([*keys, "line_no"])
+    missing = [k for k in [*keys, "line_no"] if k not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are needed to drop copies")
+    return df.repartition(*keys).distinct()
 
 
 def device_reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
