@@ -1,7 +1,7 @@
 """Face matching: camera faces (probes) against a watch list (gallery).
 
 Distances are Euclidean between embeddings, computed with built-in array
-functions.  The watch list is a bounded reference table: it is broadcast to
+functions.  The watch list is a bounded lookup table: it is broadcast to
 every task after its size is checked, so a probe table of any size is
 matched with no shuffle.  Beyond the checked size, or for probe-to-probe
 links, an exact blocked join takes over: embeddings are projected onto a few

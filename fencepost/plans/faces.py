@@ -1,7 +1,7 @@
 """Face jobs: camera frames, detected faces and the watch list.
 
 Probes are detected faces of camera frames, one per (image_id, face_idx).
-The watch list is a fixed-size reference table; it is size-checked and
+The watch list is a fixed-size lookup table; it is size-checked and
 broadcast, so matching adds no shuffle on the probe side.  Frame lookups
 (camera, capture time) join on image_id, which the probe deduplication has
 already partitioned by.
@@ -266,7 +266,7 @@ def gallery_enrolment(spark: SparkSession, data_dir: str, watch_list: str | None
     return entries
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements
 
 _PROBES_CTE = """
 probes AS (

@@ -460,7 +460,7 @@ def movement_by_daypart_frames(spark: SparkSession, data_dir: str, lo: float = 9
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements
 #
 # The same results stated as plain SQL over the raw tables (DuckDB dialect),
 # used by the tests as an independent statement of what each job returns.

@@ -116,7 +116,7 @@ def movement_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(confusion_counts(_rule_rows(spark, data_dir)))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements
 
 _HISTORY_CTE = """
 hist AS (SELECT DISTINCT ON (record_id) * FROM sensor_history),

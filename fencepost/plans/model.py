@@ -140,7 +140,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "column_name string, auc double, n_pos bigint, n_neg bigint")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ SQL statements
 
 _MODEL_ROWS_CTE = """
 hist AS (SELECT DISTINCT ON (record_id) * FROM sensor_history),

@@ -8,7 +8,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from fencepost.session import build_session  # noqa: E402
+from fencepost.session import build_session
 
 
 def data_root() -> str:

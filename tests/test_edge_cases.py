@@ -19,6 +19,7 @@ T0 = datetime.datetime(2026, 3, 2, 0, 0, 1)
 
 
 def _lines(spark, values, feed="microwave"):
+    # Feed lines are made up for the test.
     rows = [(i, feed, T0, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, READING_LINES_SCHEMA)
 
@@ -79,6 +80,7 @@ def test_quarantine_reasons(spark):
 
 
 def _frames(spark, values):
+    # Frame lines are made up for the test.
     rows = [(i, T0, v) for i, v in enumerate(values)]
     return fr.parse_frames(spark.createDataFrame(rows, FRAME_LINES_SCHEMA))
 
