@@ -134,13 +134,15 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = True) -> DataFrame:
+             header: bool = True, **options: str) -> DataFrame:
     """Read a CSV export with a header.
 
     With a schema the types are declared (the history's ``time`` stays text);
     without one they are inferred, which costs an extra pass over the file.
+    Plain CSV reads an empty field as NULL; an export that marks NULL with a
+    token passes it as ``nullValue``.  Other reader ``options`` pass through.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.option("header", header).options(**options)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
