@@ -151,10 +151,10 @@ def repair_outliers_stream(spark: SparkSession, data_dir: str, n: int = 5,
                            alpha: float = 0.01) -> DataFrame:
     """Streaming outlier repair with per-device state: the last ``n`` raw values.
 
-    Within a micro-batch a device's readings are taken in time order; the
-    state carries the last ``n`` raw values into the next batch.  A reading
-    that arrives after later ones of its device were processed is judged
-    against the values seen so far.
+    A device's readings are taken in arrival batches, each in time order; the
+    state carries the last ``n`` raw values into the next batch and the next
+    trigger.  A reading that arrives after later ones of its device were
+    processed is judged against the values seen so far.
     """
     limit = NormalDist().inv_cdf(1 - alpha / 2) * math.sqrt(sigma ** 2 + noise_var)
     run = st.new_run(spark, "repair_outliers_stream")
@@ -162,24 +162,27 @@ def repair_outliers_stream(spark: SparkSession, data_dir: str, n: int = 5,
             .select("line_no", "sensor_type", "device_id", "time_ms", "value"))
 
     def repair(key, batches, state):
+        # Arrow batches of one device arrive one at a time; each is taken in
+        # time order and only the last n raw values are kept, so memory stays
+        # bounded however many readings a busy device sends in one trigger.
         history = list(state.get[0]) if state.exists else []
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["time_ms", "line_no"])
-        clean, flags = [], []
-        for x in pdf["value"].tolist():
-            prev = history[-n:]
-            if len(prev) >= min_readings:
-                m = sum(prev) / len(prev)
-                bad = abs(x - noise_mean - m) > limit
-            else:
-                m, bad = None, False
-            clean.append(m if bad else x)
-            flags.append(bad)
-            history = (history + [x])[-n:]
+        for pdf in batches:
+            pdf = pdf.sort_values(["time_ms", "line_no"])
+            clean, flags = [], []
+            for x in pdf["value"].tolist():
+                prev = history[-n:]
+                if len(prev) >= min_readings:
+                    m = sum(prev) / len(prev)
+                    bad = abs(x - noise_mean - m) > limit
+                else:
+                    m, bad = None, False
+                clean.append(m if bad else x)
+                flags.append(bad)
+                history = (history + [x])[-n:]
+            pdf = pdf.assign(clean_value=clean, repaired=flags)
+            yield pdf[["line_no", "sensor_type", "device_id", "time_ms", "value", "clean_value",
+                       "repaired"]]
         state.update((history,))
-        pdf["clean_value"] = clean
-        pdf["repaired"] = flags
-        yield pdf[["line_no", "sensor_type", "device_id", "time_ms", "value", "clean_value",
-                   "repaired"]]
 
     out = rows.groupBy("sensor_type", "device_id").applyInPandasWithState(
         repair, REPAIR_SCHEMA, "recent array<double>", "append", GroupStateTimeout.NoTimeout)

@@ -91,3 +91,16 @@ def test_registered_window_stream_equals_batch(spark, sf001):
     from fencepost.plans import streams
     got = streams.fuse_sensors_stream(spark, sf001)
     assert_same(got, sf001, feeds.FUSED_BY_REGION_SQL)
+
+
+def test_streaming_repair_follows_batch_repair(spark, sf001):
+    from fencepost.plans import streams
+    streamed = streams.repair_outliers_stream(spark, sf001)
+    batch = feeds.repair_outliers(spark, sf001)
+    assert streamed.count() == batch.count() == streamed.select("line_no").distinct().count()
+    joined = streamed.alias("s").join(batch.alias("b"), "line_no")
+    same = joined.filter((F.col("s.repaired") == F.col("b.repaired"))
+                         & (F.abs(F.col("s.clean_value") - F.col("b.clean_value")) < 1e-9)).count()
+    assert same >= 0.98 * batch.count()
+    # A repaired reading always takes a value other than its own.
+    assert streamed.filter(F.col("repaired") & (F.col("clean_value") == F.col("value"))).count() == 0
