@@ -285,9 +285,11 @@ UNION ALL
 SELECT 'accuracy', NULL, NULL, (SELECT CAST(tp + tn AS DOUBLE) / (tp + tn + fp + fn) FROM c),
        (SELECT tp + tn + fp + fn FROM c)
 UNION ALL
-SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM per_f1
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), CAST(sum(support) AS BIGINT)
+FROM per_f1
 UNION ALL
 SELECT 'weighted avg', sum(precision * support) / sum(support),
-       sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)
+       sum(recall * support) / sum(support), sum(f1 * support) / sum(support),
+       CAST(sum(support) AS BIGINT)
 FROM per_f1
 """

@@ -102,8 +102,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Feed and camera times are UTC, and the jobs' days, hours and clock times
+    are UTC days, hours and clock times; Spark derives those from the session
+    time zone, so every raw-table read makes sure it is UTC.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One raw table as stored, with its declared schema."""
+    use_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fencepost.operators import frames as fr
 from fencepost.operators import readings as rd
 from fencepost.session import run_folder
-from fencepost.sources.tables import SCHEMAS
+from fencepost.sources.tables import SCHEMAS, use_utc
 
 DEDUP_DELAY = "1 hour"
 WATERMARK_DELAY = "10 seconds"
@@ -52,6 +52,7 @@ def line_stream(spark: SparkSession, folder: str, schema: T.StructType,
     ``file_pattern`` keeps only matching file names.  ``fmt="text"`` reads
     plain line files as a single ``value`` column.
     """
+    use_utc(spark)
     reader = spark.readStream.format(fmt)
     if fmt != "text":
         reader = reader.schema(schema)
