@@ -121,36 +121,38 @@ def recurring_unknown_faces(spark: SparkSession, data_dir: str,
     the "within tolerance" relation, so chains of close faces link.
 
     Links come from the exact blocked join on principal directions of the
-    unknown faces; each group is named by its smallest member (image_id, then
-    face_idx).
+    unknown faces.  Components run on 64-bit face ids (a hash of image_id and
+    face_idx), whose minimum is a hash aggregate; should two faces ever share
+    an id, the faces' own (image_id, face_idx) pairs are used instead.  Each
+    group is named by its smallest member (image_id, then face_idx).
     """
     p = probes(spark, data_dir)
     matched = fc.match_embeddings(p, gallery(spark, data_dir), tolerance).select(
         *fc.PROBE_KEYS)
+    face = F.struct("image_id", "face_idx")
     unknown = (p.filter(F.col("embedding").isNotNull())
                .join(matched, fc.PROBE_KEYS, "left_anti")
                .join(frames_info(spark, data_dir).select("image_id", "camera_id"), "image_id")
-               .select("image_id", "face_idx", "camera_id", "embedding")
+               .select(F.xxhash64("image_id", "face_idx").alias("node_id"), "image_id",
+                       "face_idx", "camera_id", "embedding")
                .checkpoint())
+    ids_unique = unknown.agg(F.count_distinct("node_id") == F.count(F.lit(1))).first()[0]
+    node = F.col("node_id") if ids_unique else face
     basis = fc.principal_basis(unknown, dims)
-    left = unknown.select(F.col("image_id").alias("a_image"), F.col("face_idx").alias("a_face"),
-                          "embedding")
-    right = unknown.select(F.col("image_id").alias("b_image"),
-                           F.col("face_idx").alias("b_face"), "embedding")
-    links = fc.epsilon_pairs(left, right, ["a_image", "a_face"], ["b_image", "b_face"],
+    keyed = unknown.select(node.alias("node"), "embedding")
+    links = fc.epsilon_pairs(keyed.withColumnRenamed("node", "src"),
+                             keyed.withColumnRenamed("node", "dst"), ["src"], ["dst"],
                              tolerance, basis)
-    a = F.struct(F.col("a_image").alias("image_id"), F.col("a_face").alias("face_idx"))
-    b = F.struct(F.col("b_image").alias("image_id"), F.col("b_face").alias("face_idx"))
-    edges = links.select(a.alias("src"), b.alias("dst")).filter(F.col("src") < F.col("dst"))
-    nodes = unknown.select(F.struct("image_id", "face_idx").alias("node"))
-    labels = fc.connected_components(nodes, edges)
-    members = unknown.select(F.struct("image_id", "face_idx").alias("node"), "image_id",
-                             "face_idx", "camera_id").join(labels, "node")
+    edges = links.select("src", "dst").filter(F.col("src") < F.col("dst"))
+    labels = fc.connected_components(keyed.select("node"), edges)
+    members = unknown.select(node.alias("node"), "image_id", "face_idx", "camera_id").join(
+        labels, "node")
     groups = members.groupBy("label").agg(
-        F.count(F.lit(1)).alias("group_size"), F.count_distinct("camera_id").alias("n_cameras"))
+        F.min(face).alias("first"), F.count(F.lit(1)).alias("group_size"),
+        F.count_distinct("camera_id").alias("n_cameras"))
     return members.join(groups, "label").select(
-        "image_id", "face_idx", F.col("label.image_id").alias("group_image_id"),
-        F.col("label.face_idx").alias("group_face_idx"), "group_size", "n_cameras")
+        "image_id", "face_idx", F.col("first.image_id").alias("group_image_id"),
+        F.col("first.face_idx").alias("group_face_idx"), "group_size", "n_cameras")
 
 
 def watchlist_hits_by_camera_day(spark: SparkSession, data_dir: str) -> DataFrame:
