@@ -20,8 +20,18 @@ def _clean(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def column_info(df: DataFrame) -> DataFrame:
-    """Position, type name and count of non-NULL, non-NaN values per column."""
+    """Position, type name and count of non-NULL, non-NaN values per column.
+
+    A stream has no fixed row count, so for one only the schema is reported
+    (counts NULL).
+    """
     fields = df.schema.fields
+    if df.isStreaming:
+        rows = [(i + 1, f.name, f.dataType.simpleString(), None, None)
+                for i, f in enumerate(fields)]
+        return df.sparkSession.createDataFrame(
+            rows, "position int, column_name string, data_type string, non_null bigint, "
+                  "total_rows bigint")
     counts = []
     for f in fields:
         c = F.col(f.name)

@@ -125,6 +125,13 @@ def classify_readings(readings: DataFrame) -> DataFrame:
             .withColumn("reason", reason))
 
 
+def tumble(readings: DataFrame, duration: str = "5 seconds", time_col: str = "event_time"
+           ) -> DataFrame:
+    """Add ``window_start``: the start of the epoch-aligned tumbling window of
+    ``duration`` that holds each reading's event time."""
+    return readings.withColumn("window_start", F.window(time_col, duration).start)
+
+
 def union_feeds(*readings: DataFrame) -> DataFrame:
     """Bag union of reading feeds by column name; duplicates are kept."""
     out = readings[0]

@@ -209,3 +209,19 @@ def test_encode_parse_round_trip(spark):
             assert b["value"] == r["value"]
         else:
             assert abs(b["value"] - r["value"]) <= 0.005 + 1e-12
+
+
+def test_tumbling_windows(spark):
+    df = spark.createDataFrame([(0,), (4000,), (5000,)], "ms long").select(
+        F.timestamp_millis("ms").alias("event_time"))
+    starts = [r[0] for r in rd.tumble(df).groupBy("window_start").count()
+              .orderBy("window_start").select("count").collect()]
+    assert starts == [2, 1]
+
+
+def test_column_info_of_a_stream(spark, sf001):
+    from fencepost.streaming.feeds import table_stream
+    info = pf.column_info(table_stream(spark, sf001, "sensor_history")).collect()
+    assert [r["column_name"] for r in info] == ["record_id", "time", "doppler_frequency",
+                                               "weight", "IR_Sensor", "label"]
+    assert info[5]["data_type"] == "int" and info[0]["non_null"] is None
