@@ -218,12 +218,18 @@ def feed_quality_report(spark: SparkSession, data_dir: str,
     )
 
 
-def finite_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric readings with a time and a finite value, copies included."""
+def finite_readings(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Numeric readings with a time and a finite value, copies included.
+
+    ``since`` (a timestamp) keeps only readings stamped after it.
+    """
     v = F.col("value")
-    return numeric_lines(spark, data_dir).filter(
+    rows = numeric_lines(spark, data_dir).filter(
         F.col("event_time").isNotNull() & ~F.isnan(v)
         & (v != float("inf")) & (v != float("-inf")))
+    if since is not None:
+        rows = rows.filter(F.col("event_time") > F.lit(since))
+    return rows
 
 
 def _once_within(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -278,11 +284,11 @@ def window_start(ts_col: str, duration: str) -> F.Column:
 
 
 def reading_window_mean(spark: SparkSession, data_dir: str, duration: str = "5 seconds",
-                        min_readings: int = 1) -> DataFrame:
+                        min_readings: int = 1, since=None) -> DataFrame:
     """Mean and count of numeric readings per sensor type, device and
-    tumbling event-time window."""
+    tumbling event-time window (only readings after ``since``, if given)."""
     keys = ["window_start", "sensor_type", "device_id"]
-    rows = finite_readings(spark, data_dir).select(
+    rows = finite_readings(spark, data_dir, since).select(
         window_start("event_time", duration).alias("window_start"),
         "sensor_type", "device_id", "line_no", "value")
     return (_once_within(rows, keys).groupBy(*keys)
@@ -291,11 +297,11 @@ def reading_window_mean(spark: SparkSession, data_dir: str, duration: str = "5 s
 
 
 def fuse_sensors_by_region(spark: SparkSession, data_dir: str,
-                           duration: str = "5 seconds") -> DataFrame:
+                           duration: str = "5 seconds", since=None) -> DataFrame:
     """Microwave and pressure readings fused into one row per region and
     window, with one conditional aggregate per sensor (no stream join)."""
     keys = ["window_start", "region_id"]
-    rows = finite_readings(spark, data_dir).filter(F.col("region_id").isNotNull()).select(
+    rows = finite_readings(spark, data_dir, since).filter(F.col("region_id").isNotNull()).select(
         window_start("event_time", duration).alias("window_start"),
         "region_id", "sensor_type", "line_no", "value")
     mw = F.when(F.col("sensor_type") == "microwave", F.col("value"))

@@ -49,6 +49,14 @@ def fence_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.output)
 
 
+def _seconds(spark: SparkSession, duration: str) -> float:
+    """A Spark interval text such as "5 seconds" in seconds."""
+    row = spark.range(1).select(
+        F.expr(f"unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {duration})")
+    ).first()
+    return row[0] / 1e6
+
+
 def _with_end(df: DataFrame, duration: str) -> DataFrame:
     return df.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {duration}"))
 
@@ -60,9 +68,10 @@ def reading_window_mean_stream(spark: SparkSession, data_dir: str,
     run = st.new_run(spark, "reading_window_mean_stream")
     lines = st.table_stream(spark, data_dir, "reading_lines")
     st._run(st.window_mean_stream(lines, duration, min_readings=min_readings), run)
-    tail = _with_end(batch.reading_window_mean(spark, data_dir, duration, min_readings),
-                     duration)
-    return st.close_open_windows(spark, run, tail)
+    return st.close_open_windows(
+        spark, run, lambda since: _with_end(
+            batch.reading_window_mean(spark, data_dir, duration, min_readings, since), duration),
+        _seconds(spark, duration))
 
 
 def fuse_sensors_stream(spark: SparkSession, data_dir: str, duration: str = "5 seconds"
@@ -70,8 +79,10 @@ def fuse_sensors_stream(spark: SparkSession, data_dir: str, duration: str = "5 s
     """Microwave and pressure fused per region and window, as a stream."""
     run = st.new_run(spark, "fuse_sensors_stream")
     st._run(st.fused_stream(st.table_stream(spark, data_dir, "reading_lines"), duration), run)
-    tail = _with_end(batch.fuse_sensors_by_region(spark, data_dir, duration), duration)
-    return st.close_open_windows(spark, run, tail)
+    return st.close_open_windows(
+        spark, run, lambda since: _with_end(
+            batch.fuse_sensors_by_region(spark, data_dir, duration, since), duration),
+        _seconds(spark, duration))
 
 
 SCORE_COLUMNS = ["line_no", "time", "mw_sensor_id", "mw_region_id", "prediction",

@@ -119,20 +119,24 @@ def final_watermark(query: StreamingQuery) -> datetime.datetime | None:
     return None
 
 
-def close_open_windows(spark: SparkSession, run: StreamRun, batch_windows: DataFrame
-                       ) -> DataFrame:
+def close_open_windows(spark: SparkSession, run: StreamRun, batch_windows,
+                       duration_s: float) -> DataFrame:
     """End of a bounded feed: write the windows the watermark has not passed.
 
-    ``batch_windows`` is the same windowed aggregate computed in batch over
-    the input, with a ``window_end`` column.  Windows ending after the final
-    watermark were never emitted by the stream; they are written once to a
-    sibling table (the stream sink's own folder lists only files its commit
-    log knows), and the feed's final answer is the union of the two.
+    ``batch_windows(since)`` computes the same windowed aggregate in batch,
+    over readings stamped after ``since``, with a ``window_end`` column.
+    Windows ending after the final watermark were never emitted by the
+    stream, and they hold only readings from the last ``duration_s`` before
+    it, so only that tail of the input is aggregated again.  The windows are
+    written once to a sibling table (the stream sink's own folder lists only
+    files its commit log knows); the feed's final answer is the union.
     """
     mark = final_watermark(run.query)
-    tail = batch_windows
-    if mark is not None:
-        tail = tail.filter(F.col("window_end") > F.lit(mark))
+    if mark is None:
+        tail = batch_windows(None)
+    else:
+        since = mark - datetime.timedelta(seconds=duration_s)
+        tail = batch_windows(since).filter(F.col("window_end") > F.lit(mark))
     emitted = spark.read.parquet(run.output)
     closed = f"{run.output}-closed"
     tail.select(*emitted.columns).write.mode("overwrite").parquet(closed)
