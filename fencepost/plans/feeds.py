@@ -359,6 +359,42 @@ def repair_outliers(spark: SparkSession, data_dir: str, n: int = 5, min_readings
         repaired.alias("repaired"))
 
 
+def fence_breach_runs(spark: SparkSession, data_dir: str, duration: str = "5 seconds"
+                      ) -> DataFrame:
+    """Breach episodes per fence: runs of consecutive tumbling windows that
+    each hold at least one breach, with start and end time, the number of
+    windows and breaches, and the distinct beams that reported a breach.
+
+    Windows are numbered per fence in time order (skew-balanced, per day);
+    a window's epoch index minus its number is constant along a run, which
+    names the episode without any ordering across the whole fence.
+    """
+    step = F.expr(f"INTERVAL {duration}")
+    seconds = F.unix_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp") + step)
+    hits = (fence_lines(spark, data_dir).filter(
+        F.col("event_time").isNotNull() & F.col("region_id").isNotNull()
+        & (F.col("status") == "ok") & F.col("breach"))
+        .select("line_no", "region_id", "device_id",
+                window_start("event_time", duration).alias("window_start")))
+    hits = drop_copies(hits, ["line_no"])
+    windows = hits.groupBy("region_id", "window_start").agg(
+        F.count(F.lit(1)).alias("n_breach"))
+    numbered = sq.number_within(windows, ["region_id"], [F.col("window_start")],
+                                F.to_date("window_start"), "seq")
+    episode = (F.floor(F.unix_seconds("window_start") / seconds) - F.col("seq")).alias("episode")
+    runs = numbered.select("region_id", "window_start", "n_breach", episode)
+    beams = hits.join(runs.select("region_id", "window_start", "episode"),
+                      ["region_id", "window_start"])
+    n_beams = beams.groupBy("region_id", "episode").agg(
+        F.count_distinct("device_id").alias("n_beams"))
+    return (runs.groupBy("region_id", "episode").agg(
+        F.min("window_start").alias("start_time"),
+        (F.max("window_start") + step).alias("end_time"),
+        F.count(F.lit(1)).alias("n_windows"), F.sum("n_breach").alias("n_breach"))
+        .join(n_beams, ["region_id", "episode"])
+        .select("region_id", "start_time", "end_time", "n_windows", "n_breach", "n_beams"))
+
+
 # ---------------------------------------------------------------- frames
 
 def parsed_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -750,3 +786,26 @@ SELECT line_no, sensor_type, device_id, time_ms, value,
        k >= 3 AND abs(value - 1 - m) > 2.5758293035489004::DOUBLE * 40 AS repaired
 FROM stats
 """
+
+FENCE_BREACH_RUNS_SQL = f"""WITH {_READINGS_CTE},
+hits AS (
+  SELECT region_id, device_id,
+         make_timestamptz(CAST(floor(epoch_us(event_time) / 5000000) AS BIGINT) * 5000000) AS ws
+  FROM fence_rows
+  WHERE status = 'ok' AND breach AND event_time IS NOT NULL AND region_id IS NOT NULL
+),
+w AS (SELECT region_id, ws, count(*) AS n FROM hits GROUP BY ALL),
+r AS (
+  SELECT *, CAST(floor(epoch_us(ws) / 5000000) AS BIGINT)
+            - row_number() OVER (PARTITION BY region_id ORDER BY ws) AS ep
+  FROM w
+),
+b AS (
+  SELECT r.region_id, r.ep, count(DISTINCT h.device_id) AS n_beams
+  FROM hits h JOIN r USING (region_id, ws) GROUP BY ALL
+)
+SELECT region_id, min(ws) AS start_time, max(ws) + INTERVAL 5 SECOND AS end_time,
+       count(*) AS n_windows, CAST(sum(n) AS BIGINT) AS n_breach, any_value(b.n_beams) AS n_beams
+FROM r JOIN b USING (region_id, ep)
+GROUP BY region_id, ep
+"""

@@ -17,6 +17,7 @@ CASES = [
     (feeds.fuse_sensors_by_region, feeds.FUSED_BY_REGION_SQL),
     (feeds.fence_breach_windows, feeds.FENCE_WINDOWS_SQL),
     (feeds.repair_outliers, feeds.REPAIRED_READINGS_SQL),
+    (feeds.fence_breach_runs, feeds.FENCE_BREACH_RUNS_SQL),
     (feeds.reading_lines_ingest, feeds.READING_INGEST_SQL),
     (feeds.readings_upsert, feeds.UPSERTED_READINGS_SQL),
     (feeds.parse_frame_lines, feeds.PARSED_FRAME_LINES_SQL),
