@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fencepost.functions.scalar import l2_distance
+from fencepost.session import cut_lineage
 
 PROBE_KEYS = ["image_id", "face_idx"]
 TOLERANCE = 0.5
@@ -174,9 +175,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     persisted, and every ``checkpoint_every`` rounds written to the checkpoint
     folder to cut the lineage.  It stops when no label changes.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .checkpoint())
+    both = cut_lineage(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = nodes.select("node", F.col("node").alias("label"))
     held = []
     for round_no in range(1, max_rounds + 1):
@@ -189,7 +189,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = proposed.join(hop, "label", "left").select(
             "node", F.least("label", F.coalesce("label2", "label")).alias("label"), "old")
         if round_no % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
+            jumped = cut_lineage(jumped)
         else:
             jumped = jumped.persist()
             held.append(jumped)

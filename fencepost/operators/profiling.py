@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fencepost.functions.scalar import nan_to_null
+from fencepost.session import cut_lineage
 
 
 def _clean(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -132,13 +133,14 @@ def _bin(x: Column, lo: Column, hi: Column, bins: int) -> Column:
         F.least(F.greatest(k, F.lit(1)), F.lit(bins))).cast("int")
 
 
-def binned(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
+def binned(df: DataFrame, cols: list[str], bins: int = 10,
+           edges: DataFrame | None = None) -> DataFrame:
     """The columns replaced by their equal-width bin numbers 1..bins.
 
     The edges are one row (a global min/max), joined to every row by a
     broadcast of that single row.
     """
-    edges = bin_edges(df, cols)
+    edges = bin_edges(df, cols) if edges is None else edges
     clean = _clean(df, cols)
     joined = clean.crossJoin(F.broadcast(edges))
     return joined.select(*[
@@ -151,12 +153,12 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:
 
     A constant column has one bin holding all values; an empty column none.
     """
-    b = binned(df, cols, bins)
+    edges = cut_lineage(bin_edges(df, cols))
+    b = binned(df, cols, bins, edges)
     items = ", ".join(f"'{c}', `{c}`" for c in cols)
     counts = (b.selectExpr(f"stack({len(cols)}, {items}) AS (column_name, bin)")
               .filter(F.col("bin").isNotNull())
               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n")))
-    edges = bin_edges(df, cols)
     rows = ", ".join(f"'{c}', CAST(lo{i} AS DOUBLE), CAST(hi{i} AS DOUBLE)"
                      for i, c in enumerate(cols))
     grid = (edges.selectExpr(f"stack({len(cols)}, {rows}) AS (column_name, lo, hi)")

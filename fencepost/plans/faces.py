@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fencepost.functions.scalar import l2_distance
 from fencepost.operators import faces as fc
 from fencepost.operators import images as im
-from fencepost.session import run_folder
+from fencepost.session import cut_lineage, run_folder
 from fencepost.sources.tables import read_distinct, read_table
 
 BOX = ["top", "right", "bottom", "left"]
@@ -130,12 +130,12 @@ def recurring_unknown_faces(spark: SparkSession, data_dir: str,
     matched = fc.match_embeddings(p, gallery(spark, data_dir), tolerance).select(
         *fc.PROBE_KEYS)
     face = F.struct("image_id", "face_idx")
-    unknown = (p.filter(F.col("embedding").isNotNull())
-               .join(matched, fc.PROBE_KEYS, "left_anti")
-               .join(frames_info(spark, data_dir).select("image_id", "camera_id"), "image_id")
-               .select(F.xxhash64("image_id", "face_idx").alias("node_id"), "image_id",
-                       "face_idx", "camera_id", "embedding")
-               .checkpoint())
+    unknown = cut_lineage(
+        p.filter(F.col("embedding").isNotNull())
+        .join(matched, fc.PROBE_KEYS, "left_anti")
+        .join(frames_info(spark, data_dir).select("image_id", "camera_id"), "image_id")
+        .select(F.xxhash64("image_id", "face_idx").alias("node_id"), "image_id",
+                "face_idx", "camera_id", "embedding"))
     ids_unique = unknown.agg(F.count_distinct("node_id") == F.count(F.lit(1))).first()[0]
     node = F.col("node_id") if ids_unique else face
     basis = fc.principal_basis(unknown, dims)
@@ -257,13 +257,13 @@ def gallery_enrolment(spark: SparkSession, data_dir: str, watch_list: str | None
     seeded from the gallery table.  Returns the entries built.
     """
     path = watch_list or f"{run_folder(spark, 'watch_list')}/entries"
-    entries = gallery_entries(spark, data_dir).checkpoint()
+    entries = cut_lineage(gallery_entries(spark, data_dir))
     try:
         current = spark.read.parquet(path)
     except AnalysisException:
         current = gallery(spark, data_dir)
-    merged = (current.join(entries.select("gallery_id"), "gallery_id", "left_anti")
-              .unionByName(entries)).checkpoint()
+    merged = cut_lineage(current.join(entries.select("gallery_id"), "gallery_id", "left_anti")
+                         .unionByName(entries))
     merged.write.mode("overwrite").parquet(path)
     return entries
 

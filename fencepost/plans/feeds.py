@@ -21,7 +21,7 @@ from fencepost.functions.scalar import millis_to_timestamp
 from fencepost.operators import frames as fr
 from fencepost.operators import readings as rd
 from fencepost.operators import sequence as sq
-from fencepost.session import run_folder
+from fencepost.session import cut_lineage, run_folder
 from fencepost.sources.tables import drop_copies, read_table
 
 PARSED_COLUMNS = ["line_no", "sensor_type", "time_ms", "event_time", "device_id",
@@ -133,8 +133,8 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, key: str,
         return
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     present = current.filter(F.col(partition_col).isin(touched))
-    merged = (present.join(batch.select(key), key, "left_anti")
-              .unionByName(batch.select(*present.columns))).checkpoint()
+    merged = cut_lineage(present.join(batch.select(key), key, "left_anti")
+                         .unionByName(batch.select(*present.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
 

@@ -67,3 +67,13 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` (eagerly) into the shared work folder.
+
+    Cuts the plan's lineage so later stages and retries after a lost executor
+    start from the written data rather than recomputing it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
