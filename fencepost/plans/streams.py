@@ -31,21 +31,21 @@ from fencepost.streaming import feeds as st
 def merged_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Microwave and pressure feeds parsed, numeric readings kept, merged."""
     run = st.new_run(spark, "merged_reading_feed")
-    st._run(st.merged_feed(st.table_stream(spark, data_dir, "reading_lines")), run)
+    st.run_query(st.merged_feed(st.table_stream(spark, data_dir, "reading_lines")), run)
     return spark.read.parquet(run.output)
 
 
 def clean_frame_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated feed parsed; complete, in-range frames kept."""
     run = st.new_run(spark, "clean_frame_feed")
-    st._run(st.clean_feed(st.table_stream(spark, data_dir, "frame_lines")), run)
+    st.run_query(st.clean_feed(st.table_stream(spark, data_dir, "frame_lines")), run)
     return spark.read.parquet(run.output)
 
 
 def fence_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fence-beam lines decoded into breach flags and statuses as they arrive."""
     run = st.new_run(spark, "fence_status_stream")
-    st._run(st.fence_feed(st.table_stream(spark, data_dir, "reading_lines")), run)
+    st.run_query(st.fence_feed(st.table_stream(spark, data_dir, "reading_lines")), run)
     return spark.read.parquet(run.output)
 
 
@@ -67,7 +67,7 @@ def reading_window_mean_stream(spark: SparkSession, data_dir: str,
     """Windowed reading mean as a stream, each window written once."""
     run = st.new_run(spark, "reading_window_mean_stream")
     lines = st.table_stream(spark, data_dir, "reading_lines")
-    st._run(st.window_mean_stream(lines, duration, min_readings=min_readings), run)
+    st.run_query(st.window_mean_stream(lines, duration, min_readings=min_readings), run)
     return st.close_open_windows(
         spark, run, lambda since: _with_end(
             batch.reading_window_mean(spark, data_dir, duration, min_readings, since), duration),
@@ -78,7 +78,7 @@ def fuse_sensors_stream(spark: SparkSession, data_dir: str, duration: str = "5 s
                         ) -> DataFrame:
     """Microwave and pressure fused per region and window, as a stream."""
     run = st.new_run(spark, "fuse_sensors_stream")
-    st._run(st.fused_stream(st.table_stream(spark, data_dir, "reading_lines"), duration), run)
+    st.run_query(st.fused_stream(st.table_stream(spark, data_dir, "reading_lines"), duration), run)
     return st.close_open_windows(
         spark, run, lambda since: _with_end(
             batch.fuse_sensors_by_region(spark, data_dir, duration, since), duration),
@@ -110,7 +110,7 @@ def score_frame_stream(spark: SparkSession, data_dir: str, model_dir: str | None
     save_model(model, path)
     saved = PipelineModel.load(path)
     frames = st.clean_feed(st.table_stream(spark, data_dir, "frame_lines"))
-    st._run(score_frames(frames, saved), run)
+    st.run_query(score_frames(frames, saved), run)
     return spark.read.parquet(run.output)
 
 
@@ -197,5 +197,5 @@ def repair_outliers_stream(spark: SparkSession, data_dir: str, n: int = 5,
 
     out = rows.groupBy("sensor_type", "device_id").applyInPandasWithState(
         repair, REPAIR_SCHEMA, "recent array<double>", "append", GroupStateTimeout.NoTimeout)
-    st._run(out, run)
+    st.run_query(out, run)
     return spark.read.parquet(run.output)

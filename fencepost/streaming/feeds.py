@@ -12,9 +12,9 @@ window is written once, when the watermark passes its end.  When a bounded
 input ends, the windows still open are closed by :func:`close_open_windows`,
 which writes them from the same rows in one batch pass.
 
-Each ``run_*`` helper starts a query with ``availableNow`` (process what has
+``run_query`` starts a query with ``availableNow`` (process what has
 arrived, then stop), which is how the jobs run on a schedule; pass
-``continuous=True`` to keep them running on a processing-time trigger.
+``continuous=True`` to keep it running on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -98,7 +98,9 @@ def batch_preview(df: DataFrame, n: int = 10, interval: str = "5 seconds") -> St
             .outputMode("append").trigger(processingTime=interval).start())
 
 
-def _run(df: DataFrame, run: StreamRun, continuous: bool = False) -> StreamRun:
+def run_query(df: DataFrame, run: StreamRun, continuous: bool = False) -> StreamRun:
+    """Start ``df`` into the run's sink; with ``availableNow``, wait until it
+    has processed everything that has arrived."""
     run.query = append_sink(df, run.output, run.checkpoint, continuous)
     if not continuous:
         run.query.awaitTermination()
