@@ -116,9 +116,11 @@ def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = f
 
 
 def recurring_unknown_faces(spark: SparkSession, data_dir: str,
-                            tolerance: float = fc.TOLERANCE, dims: int = 3) -> DataFrame:
+                            tolerance: float = fc.TOLERANCE,
+                            link_tolerance: float = fc.TOLERANCE, dims: int = 3) -> DataFrame:
     """Unknown faces grouped into recurring strangers: connected components of
-    the "within tolerance" relation, so chains of close faces link.
+    the "within ``link_tolerance``" relation, so chains of close faces link.
+    A face is unknown when no watch-list entry lies within ``tolerance``.
 
     Links come from the exact blocked join on principal directions of the
     unknown faces.  Components run on 64-bit face ids (a hash of image_id and
@@ -142,7 +144,7 @@ def recurring_unknown_faces(spark: SparkSession, data_dir: str,
     keyed = unknown.select(node.alias("node"), "embedding")
     links = fc.epsilon_pairs(keyed.withColumnRenamed("node", "src"),
                              keyed.withColumnRenamed("node", "dst"), ["src"], ["dst"],
-                             tolerance, basis)
+                             link_tolerance, basis)
     edges = links.select("src", "dst").filter(F.col("src") < F.col("dst"))
     labels = fc.connected_components(keyed.select("node"), edges)
     members = unknown.select(node.alias("node"), "image_id", "face_idx", "camera_id").join(
@@ -344,7 +346,7 @@ links AS (
   SELECT a.node AS src, b.node AS dst FROM unknown a, unknown b
   WHERE len(a.embedding) = len(b.embedding)
     AND sqrt(list_sum(list_transform(list_zip(a.embedding, b.embedding),
-                                     lambda z: (z[1] - z[2]) * (z[1] - z[2])))) <= 0.5
+                                     lambda z: (z[1] - z[2]) * (z[1] - z[2])))) <= 0.5 -- link
 ),
 reach(src, dst) AS (
   SELECT node, node FROM unknown

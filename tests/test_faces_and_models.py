@@ -135,3 +135,11 @@ def test_classifier_quality_and_reload(spark):
     preds = ml.predict(model, mp.split(mp.modelling_rows(spark, d))[1])
     p = preds.agg(F.min("probability"), F.max("probability")).first()
     assert 0.0 <= p[0] <= p[1] <= 1.0
+
+
+def test_recurring_groups_with_looser_links(spark, sf001):
+    got = fp.recurring_unknown_faces(spark, sf001, link_tolerance=0.9)
+    sql = fp.RECURRING_UNKNOWN_SQL.replace("<= 0.5 -- link", "<= 0.9")
+    assert_same(got, sf001, sql)
+    sizes = got.agg(F.max("group_size")).first()[0]
+    assert sizes > fp.recurring_unknown_faces(spark, sf001).agg(F.max("group_size")).first()[0]
