@@ -104,3 +104,15 @@ def test_streaming_repair_follows_batch_repair(spark, sf001):
     assert same >= 0.98 * batch.count()
     # A repaired reading always takes a value other than its own.
     assert streamed.filter(F.col("repaired") & (F.col("clean_value") == F.col("value"))).count() == 0
+
+
+def test_batch_preview_runs_on_a_stream(spark, sf001):
+    lines = st.table_stream(spark, sf001, "reading_lines")
+    query = st.batch_preview(st.merged_feed(lines), n=3, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert query.lastProgress["numInputRows"] >= 0
+    finally:
+        query.stop()
+    assert not query.isActive
