@@ -225,3 +225,49 @@ def test_column_info_of_a_stream(spark, sf001):
     assert [r["column_name"] for r in info] == ["record_id", "time", "doppler_frequency",
                                                "weight", "IR_Sensor", "label"]
     assert info[5]["data_type"] == "int" and info[0]["non_null"] is None
+
+
+def test_union_keeps_duplicates(spark):
+    a = _lines(spark, ["1000,d1,r1,5"])
+    parsed = rd.parse_readings(a)
+    assert rd.union_feeds(parsed, parsed).count() == 2
+
+
+def _faces(spark, rows):
+    # Embeddings are made up for the test.
+    return spark.createDataFrame(
+        [(f"img{i}", 0, 1, 2, 3, 4, e) for i, e in enumerate(rows)],
+        "image_id string, face_idx int, top int, right int, bottom int, left int, "
+        "embedding array<double>")
+
+
+def _gallery(spark, rows):
+    # Watch-list entries are made up for the test.
+    return spark.createDataFrame(rows, "gallery_id bigint, name string, embedding array<double>")
+
+
+def test_lowest_matching_id_wins_even_if_farther(spark):
+    from fencepost.operators import faces as fc
+    probes = _faces(spark, [[0.0, 0.0], [5.0, 5.0], None, [0.0, 0.0, 0.0]])
+    gallery = _gallery(spark, [(1, "far", [0.4, 0.0]), (2, "near", [0.1, 0.0]),
+                               (3, "other", [9.0, 9.0])])
+    got = {r["image_id"]: (r["gallery_id"], r["name"])
+           for r in fc.identify(probes, gallery).collect()}
+    assert got == {"img0": (1, "far"), "img1": (None, None), "img2": (None, None),
+                   "img3": (None, None)}
+    flagged = {r["image_id"]: (r["known"], r["name"])
+               for r in fc.flag_unknown(fc.identify(probes, gallery)).collect()}
+    assert flagged["img0"] == (True, "far") and flagged["img1"] == (False, "Burglar")
+    pairs = sorted((r["image_id"], r["gallery_id"]) for r in
+                   fc.match_embeddings(probes, gallery).collect())
+    assert pairs == [("img0", 1), ("img0", 2)]
+
+
+def test_empty_watch_list(spark):
+    from fencepost.operators import faces as fc
+    probes = _faces(spark, [[0.0, 0.0], None])
+    empty = _gallery(spark, [])
+    named = fc.flag_unknown(fc.identify(probes, empty)).collect()
+    assert len(named) == 2 and all(r["name"] == "Burglar" and r["gallery_id"] is None
+                                   for r in named)
+    assert fc.nearest_entries(probes, empty).count() == 0
