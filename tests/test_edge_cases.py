@@ -271,3 +271,24 @@ def test_empty_watch_list(spark):
     assert len(named) == 2 and all(r["name"] == "Burglar" and r["gallery_id"] is None
                                    for r in named)
     assert fc.nearest_entries(probes, empty).count() == 0
+
+
+def test_scalers_on_a_constant_feature(spark):
+    from fencepost.operators import model as ml
+    df = spark.createDataFrame([(1.0, 7.0, 3), (3.0, 7.0, 5)],
+                               "doppler_frequency double, weight double, IR_Sensor long")
+    assembled = ml.assemble_features(df)
+    std = [r[0] for r in ml.standard_scale(assembled).select(
+        ml.as_array("scaled_features")).collect()]
+    assert all(v[1] == 0.0 for v in std)
+    mm = sorted(r[0] for r in ml.minmax_scale(assembled).select(
+        ml.as_array("features_minmax")).collect())
+    assert mm == [[0.0, 0.5, 0.0], [1.0, 0.5, 1.0]]
+
+
+def test_match_tolerance_is_inclusive(spark):
+    from fencepost.operators import faces as fc
+    probes = _faces(spark, [[0.0, 0.0]])
+    gallery = _gallery(spark, [(1, "a", [0.5, 0.0]), (2, "b", [0.51, 0.0])])
+    got = [(r["gallery_id"], r["distance"]) for r in fc.match_embeddings(probes, gallery).collect()]
+    assert got == [(1, 0.5)]
