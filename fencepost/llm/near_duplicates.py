@@ -9,9 +9,9 @@ full sets confirm a link.
 No list is expanded into all its pairs.  Similar sets share at least half of
 their sketches, so each class is listed only under its rarest values, and a
 passage that many documents quote lists none of them unless it is most of their
-text.  In a list, all members are compared with one of them; those still apart
-from others of the list are compared with the next, until each list is one
-group or all its pairs have been seen.
+text.  In a list, all members are compared with the most central one, which
+links most of them.  Then those outside the list's main group are compared with
+all others, some at a time, until the list is one group or all have had their turn.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -112,8 +112,8 @@ def confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Dat
             .where(both * 100 >= (F.size("set_a") + F.size("set_b") - both) * SIMILARITY).select("a", "b"))
 
 
-def linked_groups(links: DataFrame) -> DataFrame:
-    """``node, root`` for every node of ``links``: the smallest node that can be reached.
+def linked_groups(links: DataFrame) -> DataFrame | None:
+    """``node, root`` for every node of ``links``: the smallest node that can be reached; None without links.
 
     Rounds of two steps hang every neighbour of a node on the smallest node
     around it, first those above the node, then those below; the links end as
@@ -131,46 +131,49 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
     edges = stored(links.select("a", "b").where("a <> b").distinct(), "links")
     before = None
-    while True:
+    while edges.limit(1).count():
         edges = stored(hung(hung(edges, True), False), "links")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select("b", "b").distinct())
         before = state
+    return None
 
 
 def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
     """``node, root`` of the classes that are linked to others, or None if there are no links."""
     lists = stored(rare_value_lists(classes), "value-lists")
-    most_direct = 2 * classes.count()
-    links = groups = None
-    turn = 0
-    while True:
-        sizes = lists.groupBy("value").agg(F.count("*").alias("n"))
-        pairs_left = sizes.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0]
-        if not pairs_left:
-            return groups
-        if turn and pairs_left <= most_direct:  # what is left of all lists is less than the table itself
-            others = lists.select("value", F.col("node").alias("b"), F.col("root").alias("root_b"))
-            pairs = lists.withColumnRenamed("node", "a").join(others, "value").where("a < b AND root <> root_b")
-            rest = lists.where("false")
+    sizes = lists.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    # The text that others were copied from shares the most with them, so it is compared first.
+    central = lists.join(sizes, "value").groupBy("node").agg(F.sum("n").alias("centrality"))
+    lists = stored(lists.join(sizes.select("value"), "value").join(central, "node")
+                   .select("value", "node", "centrality", F.col("node").alias("root")), "value-lists")
+    groups = None
+    chosen = 1
+    while lists.limit(1).count():
+        main = lists.groupBy("value", "root").agg(F.count("*").alias("n"), F.max("centrality").alias("c")).groupBy("value").agg(
+            F.max_by("root", F.struct("n", "c", "root")).alias("main"))
+        # Of two members still apart, one at least is outside the list's main group.
+        # At first every member is a group of its own, and the most central one is the main group.
+        outside = lists.join(main, "value").where("root = main" if groups is None and chosen == 1 else "root <> main")
+        order = Window.partitionBy("value").orderBy(F.desc("centrality"), F.desc("node"))
+        first = stored(outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= chosen)
+                       .select("value", F.col("node").alias("x"), F.col("root").alias("root_x")), "compared")
+        pairs = first.join(lists, "value").where("root <> root_x").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+        found = confirmed(pairs.distinct(), classes, documents)
+        links = found if groups is None else found.union(groups.select("node", "root"))
+        groups = linked_groups(links) or groups
+        rest = lists.join(first.select("value", F.col("x").alias("node")), ["value", "node"], "left_anti").select("value", "node", "centrality")
+        if groups is None:
+            rest = rest.withColumn("root", F.col("node"))
         else:
-            turn += 1
-            chosen = lists.groupBy("value").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("a"))
-            paired = stored(lists.join(chosen, "value"), "compared")
-            pairs = paired.where("node <> a").select(F.least("a", "node").alias("x"), F.greatest("a", "node").alias("y")).toDF("a", "b")
-            rest = paired.where("node <> a").select("value", "node")
-        found = confirmed(pairs.select("a", "b").distinct(), classes, documents)
-        links = stored(found if links is None else links.union(found), "confirmed-links")
-        groups = linked_groups(links) if links.limit(1).count() else None
-        if not rest.limit(1).count():
-            return groups
-        rooted = (rest.select("value", "node").join(groups, "node", "left").select("value", "node", F.coalesce("root", "node").alias("root"))
-                  if groups is not None else rest.select("value", "node", F.col("node").alias("root")))
-        rooted = stored(rooted, "value-lists")
-        apart = rooted.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        lists = stored(rooted.join(apart.select("value"), "value", "left_semi"), "value-lists")
+            rest = rest.join(groups, "node", "left").select("value", "node", "centrality", F.coalesce("root", "node").alias("root"))
+        rest = stored(rest, "value-lists")
+        apart = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        lists = stored(rest.join(apart.select("value"), "value", "left_semi"), "value-lists")
+        chosen *= 8
+    return groups
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
