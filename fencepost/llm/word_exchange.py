@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 #: Characters in one block, give or take a document.
-BLOCK = 24_000_000
+BLOCK = 40_000_000
 #: Rows hold a block's own texts, or its requests to one bucket and the answers.
 SCHEMA = "bucket int, block bigint, texts boolean, payload binary"
 ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("texts", pa.bool_()), ("payload", pa.binary())])
@@ -55,7 +55,7 @@ class Ragged(NamedTuple):
 
 
 def pack(*parts) -> bytes:
-    return pa.Codec("zstd").compress(data := pickle.dumps(parts, 5), asbytes=True) + len(data).to_bytes(8, "little")
+    return pa.Codec("zstd", 9).compress(data := pickle.dumps(parts, 5), asbytes=True) + len(data).to_bytes(8, "little")
 
 
 def unpack(packed: bytes) -> tuple:
