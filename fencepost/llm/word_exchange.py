@@ -129,10 +129,13 @@ def request_pieces(docs: DataFrame, cut: Callable[[str], list[str]], buckets: in
     return docs.select("doc_id", "text", "counted").mapInArrow(blocks, SCHEMA)
 
 
-def answer_requests(requests: DataFrame, look_up: Callable[[list[str], np.ndarray], list]) -> DataFrame:
+def answer_requests(requests: DataFrame, look_up: Callable[[list[str], np.ndarray], list],
+                    summary: Callable[[Ragged, np.ndarray], tuple] | None = None) -> DataFrame:
     """The requests with their answers: ``look_up(pieces, counts)`` gives a list of numbers for each piece.
 
     Each distinct piece is looked up once, with its count in the whole corpus.
+    ``summary(answers, counts)``, if given, adds what it returns for each bucket
+    as a packed row without a block.
     """
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches, "bucket"):
@@ -150,6 +153,8 @@ def answer_requests(requests: DataFrame, look_up: Callable[[list[str], np.ndarra
             for *_, own, counts in asked:
                 totals[own] += counts
             found = Ragged.of(look_up(list(numbers), totals))
+            if summary:
+                yield rows_of([(asked[0][0], None, False, pack(*summary(found, totals)))])
             for bucket, block, gaps, own, _ in asked:
                 answers = found.take(own)
                 yield rows_of([(bucket, block, False, pack(gaps, planes(answers.values), planes(np.diff(answers.starts)), planes(totals[own])))])
