@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 # Numbers as the feeds write them, matching what Python's float() accepts:
 # an optional sign, digit runs with single underscores between digits, an
 # optional point, an optional exponent; or nan / inf / infinity in any case.
-_DIGITS = "[0-9](?:_?[0-9])*"
-NUMBER_PATTERN = (
-    rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?[0-9]+)?\z"
-)
+# Underscores are checked first and then left out, so neither pattern repeats
+# a group: Java's engine would need a stack frame for each repeat, and a line
+# of thousands of digits would overflow the stack.
+MISPLACED_UNDERSCORE = r"(^|[^0-9])_|_([^0-9]|\z)|[eE].*_"
+NUMBER_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 SPECIAL_PATTERN = r"^[+-]?(?i:nan|inf|infinity)\z"
 
 # White space trimmed around a feed value: space, tab, carriage return, line feed.
@@ -29,10 +30,14 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
+def _is_plain_number(s: Column) -> Column:
+    return ~s.rlike(MISPLACED_UNDERSCORE) & F.replace(s, F.lit("_"), F.lit("")).rlike(NUMBER_PATTERN)
+
+
 def is_numeric(c: Column) -> Column:
     """True when the text is a number by :data:`NUMBER_PATTERN`; NULL stays NULL."""
     s = _strip(c)
-    return s.rlike(NUMBER_PATTERN) | s.rlike(SPECIAL_PATTERN)
+    return _is_plain_number(s) | s.rlike(SPECIAL_PATTERN)
 
 
 def parse_float(c: Column) -> Column:
@@ -47,8 +52,7 @@ def parse_float(c: Column) -> Column:
         .when(low.rlike(r"^[+]?inf(inity)?\z"), F.lit(float("inf")))
         .when(low.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")))
     )
-    plain = F.when(s.rlike(NUMBER_PATTERN),
-                   F.regexp_replace(s, "_", "").try_cast("double"))
+    plain = F.when(_is_plain_number(s), F.replace(s, F.lit("_"), F.lit("")).try_cast("double"))
     return F.coalesce(special, plain)
 
 

@@ -57,7 +57,9 @@ def _pairs_broadcast(probes: DataFrame, gallery: DataFrame, tolerance: float) ->
 
 def principal_basis(df: DataFrame, dims: int = 3, col: str = "embedding") -> list[list[float]]:
     """``dims`` orthonormal principal directions of the embeddings (MLlib PCA)."""
-    vecs = df.filter(F.col(col).isNotNull()).select(array_to_vector(col).alias("v"))
+    size = F.size(col)
+    usual = df.filter(F.col(col).isNotNull()).groupBy(size.alias("n")).count().orderBy(F.desc("count"), "n").first()
+    vecs = df.filter(size == (usual["n"] if usual else 0)).select(array_to_vector(col).alias("v"))
     model = PCA(k=dims, inputCol="v").fit(vecs)
     pc = model.pc.toArray()
     return [list(map(float, pc[:, j])) for j in range(pc.shape[1])]
@@ -67,7 +69,7 @@ def _cells(emb: Column, basis: list[list[float]], tolerance: float) -> list[Colu
     out = []
     for direction in basis:
         vec = F.array(*[F.lit(x) for x in direction])
-        dot = F.aggregate(F.zip_with(emb, vec, lambda a, b: a * b), F.lit(0.0),
+        dot = F.aggregate(F.zip_with(emb, vec, lambda a, b: F.coalesce(a * b, F.lit(0.0))), F.lit(0.0),
                           lambda acc, x: acc + x)
         out.append(F.floor(dot / tolerance))
     return out

@@ -55,7 +55,8 @@ def number_frames(frames: DataFrame, camera: str = "camera_id", time: str = "cap
     frames with no capture time come last.  Balanced for a busy camera: the
     numbering is done per capture hour with running offsets."""
     order = [F.col(time).asc_nulls_last(), F.col("image_id")]
-    return number_within(frames, [camera], order, F.date_trunc("hour", F.col(time)), out)
+    numbered = number_within(frames, [camera], order, F.date_trunc("hour", F.col(time)), out)
+    return numbered.withColumn(out, F.col(out).cast("int"))
 
 
 FACE_SCHEMA = T.StructType([

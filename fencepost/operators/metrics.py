@@ -61,9 +61,9 @@ def classification_report(confusion: DataFrame) -> DataFrame:
                     total.alias("support"))
     weighted = per.agg(
         F.lit("weighted avg").alias("class_name"),
-        (F.sum(F.col("precision") * F.col("support")) / total).alias("precision"),
-        (F.sum(F.col("recall") * F.col("support")) / total).alias("recall"),
-        (F.sum(F.col("f1") * F.col("support")) / total).alias("f1"),
+        F.try_divide(F.sum(F.col("precision") * F.col("support")), total).alias("precision"),
+        F.try_divide(F.sum(F.col("recall") * F.col("support")), total).alias("recall"),
+        F.try_divide(F.sum(F.col("f1") * F.col("support")), total).alias("f1"),
         total.alias("support"))
     n = F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")
     accuracy = counts.select(

@@ -37,7 +37,7 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column], chunk: Co
         cond = cond & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
     return (chunked.join(o, cond)
             .drop(*[f"_o_{k}" for k in keys], "_o_chunk")
-            .withColumn(out, (F.row_number().over(within) + F.col("_offset")).cast("int"))
+            .withColumn(out, (F.row_number().over(within) + F.col("_offset")).cast("bigint"))
             .drop("_chunk", "_offset"))
 
 

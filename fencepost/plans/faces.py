@@ -9,7 +9,8 @@ already partitioned by.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from functools import reduce
+
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from fencepost.functions.scalar import l2_distance
 from fencepost.operators import faces as fc
 from fencepost.operators import images as im
+from fencepost.plans.feeds import existing_table
 from fencepost.session import cut_lineage, run_folder
 from fencepost.sources.tables import read_distinct, read_table
 
@@ -98,8 +100,20 @@ def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = f
     """Face-to-watch-list matches for watch lists too large to compare every
     pair: random-projection LSH proposes candidates, the exact distance keeps
     only true matches (no false matches; a true match may be missed)."""
-    p = probes(spark, data_dir).filter(F.col("embedding").isNotNull())
-    g = gallery(spark, data_dir)
+    g = gallery(spark, data_dir).filter(F.col("embedding").isNotNull())
+    # Embeddings of different lengths have no distance, so each length is hashed by itself.
+    sizes = [r["n"] for r in g.select(F.size("embedding").alias("n")).distinct().collect()]
+    p = probes(spark, data_dir).filter(F.size("embedding").isin(sizes))
+    parts = [_hashed_matches(p.filter(F.size("embedding") == n), g.filter(F.size("embedding") == n),
+                             tolerance, bucket_length, num_tables, seed) for n in sizes]
+    if not parts:
+        parts = [fc.match_embeddings(p, g, tolerance)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _hashed_matches(p: DataFrame, g: DataFrame, tolerance: float, bucket_length: float,
+                    num_tables: int, seed: int) -> DataFrame:
+    """Matches among embeddings of one length."""
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=num_tables, seed=seed)
     gv = g.select("gallery_id", F.col("embedding").alias("g_embedding"),
@@ -260,9 +274,8 @@ def gallery_enrolment(spark: SparkSession, data_dir: str, watch_list: str | None
     """
     path = watch_list or f"{run_folder(spark, 'watch_list')}/entries"
     entries = cut_lineage(gallery_entries(spark, data_dir))
-    try:
-        current = spark.read.parquet(path)
-    except AnalysisException:
+    current = existing_table(spark, path, entries.schema)
+    if current is None:
         current = gallery(spark, data_dir)
     merged = cut_lineage(current.join(entries.select("gallery_id"), "gallery_id", "left_anti")
                          .unionByName(entries))

@@ -16,6 +16,7 @@ from statistics import NormalDist
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fencepost.functions.scalar import millis_to_timestamp
 from fencepost.operators import frames as fr
@@ -87,22 +88,26 @@ def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         *INGEST_COLUMNS)
 
 
+def replace_table(rows: DataFrame, table: str, partition_col: str) -> None:
+    """Write ``rows`` as the whole of ``table``, with about one file per partition."""
+    (rows.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(table))
+
+
 def reading_lines_ingest(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Batch ingest of the three feeds.
 
     Usable readings are written partitioned by event date and unusable lines
-    to a quarantine table with their reason.  Both writes overwrite (dynamic
-    partition overwrite for the readings), so a re-run replaces its output
-    rather than adding to it.  Returns every line with its reason, read back
-    from the two written tables.
+    to a quarantine table with their reason.  A re-run replaces both tables
+    whole, also dates that it no longer has.  Returns every line with its
+    reason, read back from the two written tables.
     """
     out = out_dir or run_folder(spark, "reading_lines_ingest")
-    rows = _once(classified_lines(spark, data_dir))
+    rows = cut_lineage(_once(classified_lines(spark, data_dir)))
     readings = rows.filter(F.col("reason").isNull()).withColumn(
         "event_date", F.to_date("event_time"))
-    (readings.write.mode("overwrite").partitionBy("event_date")
-     .parquet(f"{out}/readings"))
+    replace_table(readings, f"{out}/readings", "event_date")
     rows.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
         f"{out}/quarantine")
     kept = spark.read.parquet(f"{out}/readings").select(*INGEST_COLUMNS)
@@ -114,6 +119,17 @@ UPSERT_COLUMNS = ["line_no", "sensor_type", "event_time", "device_id", "region_i
                   "breach"]
 
 
+def existing_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame | None:
+    """The Parquet table at ``table``, or None if there is none yet."""
+    try:
+        spark.read.parquet(table)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.schema(schema).parquet(table)
+
+
 def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, key: str,
                  partition_col: str) -> None:
     """Merge ``incoming`` into the Parquet table at ``table`` by ``key``.
@@ -125,14 +141,14 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, key: str,
     A key's partition value must not change between versions (true for feed
     lines, whose date comes from their own timestamp).
     """
-    batch = incoming.dropDuplicates([key])
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:
-        batch.write.mode("overwrite").partitionBy(partition_col).parquet(table)
+    batch = cut_lineage(incoming.dropDuplicates([key]))
+    current = existing_table(spark, table, batch.schema)
+    if current is None:
+        replace_table(batch, table, partition_col)
         return
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    present = current.filter(F.col(partition_col).isin(touched))
+    # One row per date; dates without a value have a partition of their own.
+    touched = F.broadcast(batch.select(F.col(partition_col).alias("touched")).distinct())
+    present = current.join(touched, F.col(partition_col).eqNullSafe(F.col("touched")), "left_semi")
     merged = cut_lineage(present.join(batch.select(key), key, "left_anti")
                          .unionByName(batch.select(*present.columns)))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -155,7 +171,7 @@ def readings_upsert(spark: SparkSession, data_dir: str, table: str | None = None
         batch = rows.filter(cond).select(
             *UPSERT_COLUMNS, F.to_date("event_time").alias("event_date"))
         merge_by_key(spark, path, batch, "line_no", "event_date")
-    return spark.read.parquet(path).select(*UPSERT_COLUMNS)
+    return existing_table(spark, path, batch.schema).select(*UPSERT_COLUMNS)
 
 
 def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,17 +359,28 @@ def repair_outliers(spark: SparkSession, data_dir: str, n: int = 5, min_readings
     time, then line number; the numbering and the trailing window are split
     into time chunks and blocks so a busy device never lands in one task.
     """
-    keys = ["sensor_type", "device_id"]
     rows = _once(finite_readings(spark, data_dir).select(
         "line_no", "sensor_type", "device_id", "time_ms", "event_time", "value"))
-    numbered = sq.number_within(rows, keys, [F.col("time_ms"), F.col("line_no")],
-                                F.date_trunc("hour", F.col("event_time")))
+    return repair_rows(rows.withColumn("earlier", F.lit(False)), n, min_readings, sigma, noise_mean,
+                       noise_var, alpha)
+
+
+def repair_rows(rows: DataFrame, n: int, min_readings: int, sigma: float, noise_mean: float,
+                noise_var: float, alpha: float) -> DataFrame:
+    """Repair ``rows`` as :func:`repair_outliers` does.
+
+    Rows marked ``earlier`` come before all others of their device and are only
+    judged against, not returned.
+    """
+    keys = ["sensor_type", "device_id"]
+    hour = F.when(F.col("earlier"), F.lit("0001-01-01").cast("timestamp")).otherwise(F.date_trunc("hour", "event_time"))
+    numbered = sq.number_within(rows, keys, [F.desc("earlier"), F.col("time_ms"), F.col("line_no")], hour)
     stats = sq.trailing_stats(numbered, keys, "seq", "value", n)
     limit = NormalDist().inv_cdf(1 - alpha / 2) * math.sqrt(sigma ** 2 + noise_var)
     m = F.col("prev_mean")
     repaired = (F.col("prev_count") >= min_readings) & (
         F.abs(F.col("value") - noise_mean - m) > limit)
-    return stats.select(
+    return stats.filter(~F.col("earlier")).select(
         "line_no", "sensor_type", "device_id", "time_ms", "value",
         F.when(repaired, m).otherwise(F.col("value")).alias("clean_value"),
         repaired.alias("repaired"))
@@ -468,11 +495,11 @@ def frame_lines_ingest(spark: SparkSession, data_dir: str,
     status.  Returns every frame with its status, read back from both.
     """
     out = out_dir or run_folder(spark, "frame_lines_ingest")
-    rows = _once(parsed_frames(spark, data_dir).withColumn("status", fr.frame_status())
-                 .select(*FRAME_INGEST_COLUMNS))
+    rows = cut_lineage(_once(parsed_frames(spark, data_dir).withColumn("status", fr.frame_status())
+                             .select(*FRAME_INGEST_COLUMNS)))
     ok = rows.filter(F.col("status") == "ok").withColumn(
         "event_date", F.to_date(millis_to_timestamp(F.col("time"))))
-    ok.write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/frames")
+    replace_table(ok, f"{out}/frames", "event_date")
     rows.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/quarantine")
     kept = spark.read.parquet(f"{out}/frames").select(*FRAME_INGEST_COLUMNS)
     held = spark.read.parquet(f"{out}/quarantine").select(*FRAME_INGEST_COLUMNS)

@@ -9,44 +9,41 @@ is the feed's final answer.
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
-import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fencepost.functions.scalar import millis_to_timestamp
 from fencepost.operators import faces as fc
 from fencepost.operators import model as ml
-from fencepost.plans import feeds as batch
+from fencepost.operators import readings as rd
+from fencepost.plans import feeds as batch_jobs
 from fencepost.plans.model import save_model, train_model
-from fencepost.session import run_folder
+from fencepost.session import cut_lineage, run_folder
 from fencepost.sources.tables import read_table
 from fencepost.streaming import feeds as st
 
 
-def merged_reading_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_reading_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Microwave and pressure feeds parsed, numeric readings kept, merged."""
-    run = st.new_run(spark, "merged_reading_feed")
-    st.run_query(st.merged_feed(st.table_stream(spark, data_dir, "reading_lines")), run)
-    return spark.read.parquet(run.output)
+    run = st.new_run(spark, "merged_reading_feed", out_dir)
+    rows = st.merged_feed(st.table_stream(spark, data_dir, "reading_lines"))
+    return st.write_new_rows(rows, run).select(*rd.READING_COLUMNS, "value")
 
 
-def clean_frame_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_frame_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consolidated feed parsed; complete, in-range frames kept."""
-    run = st.new_run(spark, "clean_frame_feed")
-    st.run_query(st.clean_feed(st.table_stream(spark, data_dir, "frame_lines")), run)
-    return spark.read.parquet(run.output)
+    run = st.new_run(spark, "clean_frame_feed", out_dir)
+    rows = st.clean_feed(st.table_stream(spark, data_dir, "frame_lines"))
+    return st.write_new_rows(rows, run).select(*rows.columns)
 
 
-def fence_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fence_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fence-beam lines decoded into breach flags and statuses as they arrive."""
-    run = st.new_run(spark, "fence_status_stream")
-    st.run_query(st.fence_feed(st.table_stream(spark, data_dir, "reading_lines")), run)
-    return spark.read.parquet(run.output)
+    run = st.new_run(spark, "fence_status_stream", out_dir)
+    rows = st.fence_feed(st.table_stream(spark, data_dir, "reading_lines"))
+    return st.write_new_rows(rows, run).select(*rd.READING_COLUMNS, "breach", "status")
 
 
 def _seconds(spark: SparkSession, duration: str) -> float:
@@ -70,7 +67,7 @@ def reading_window_mean_stream(spark: SparkSession, data_dir: str,
     st.run_query(st.window_mean_stream(lines, duration, min_readings=min_readings), run)
     return st.close_open_windows(
         spark, run, lambda since: _with_end(
-            batch.reading_window_mean(spark, data_dir, duration, min_readings, since), duration),
+            batch_jobs.reading_window_mean(spark, data_dir, duration, min_readings, since), duration),
         _seconds(spark, duration))
 
 
@@ -81,7 +78,7 @@ def fuse_sensors_stream(spark: SparkSession, data_dir: str, duration: str = "5 s
     st.run_query(st.fused_stream(st.table_stream(spark, data_dir, "reading_lines"), duration), run)
     return st.close_open_windows(
         spark, run, lambda since: _with_end(
-            batch.fuse_sensors_by_region(spark, data_dir, duration, since), duration),
+            batch_jobs.fuse_sensors_by_region(spark, data_dir, duration, since), duration),
         _seconds(spark, duration))
 
 
@@ -94,24 +91,27 @@ def score_frames(frames: DataFrame, model: PipelineModel) -> DataFrame:
     renamed = (frames.withColumn("doppler_frequency", F.col("mw_value"))
                .withColumn("weight", F.col("pressure_value"))
                .withColumn("IR_Sensor", F.col("ir_fence_value")))
-    return ml.predict(model, renamed).select(*SCORE_COLUMNS)
+    return ml.predict(model, renamed).select("received_at", *SCORE_COLUMNS)
 
 
-def score_frame_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None
-                       ) -> DataFrame:
+def score_frame_stream(spark: SparkSession, data_dir: str, model_dir: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
     """Score each clean consolidated frame with the saved classifier.
 
-    The classifier is trained on the labelled history and saved; the stream
-    loads the saved model once and appends scored frames with a checkpoint.
+    ``model_dir`` holds a saved classifier, which is used as it is; without
+    one, a classifier is trained on the labelled history and saved there.
     """
-    run = st.new_run(spark, "score_frame_stream")
+    run = st.new_run(spark, "score_frame_stream", out_dir)
     path = model_dir or f"{run.output}-model"
-    model, _, _ = train_model(spark, data_dir)
-    save_model(model, path)
-    saved = PipelineModel.load(path)
+    try:
+        saved = PipelineModel.load(path)
+    except Py4JJavaError as error:
+        if "does not exist" not in str(error.java_exception):
+            raise
+        save_model(train_model(spark, data_dir)[0], path)
+        saved = PipelineModel.load(path)
     frames = st.clean_feed(st.table_stream(spark, data_dir, "frame_lines"))
-    st.run_query(score_frames(frames, saved), run)
-    return spark.read.parquet(run.output)
+    return st.write_new_rows(score_frames(frames, saved), run).select(*SCORE_COLUMNS)
 
 
 def intrusion_risk_by_region_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,50 +152,42 @@ def identify_faces_stream(spark: SparkSession, data_dir: str,
     return spark.read.parquet(out).drop("batch")
 
 
-REPAIR_SCHEMA = ("line_no long, sensor_type string, device_id string, time_ms long, "
-                 "value double, clean_value double, repaired boolean")
-
-
 def repair_outliers_stream(spark: SparkSession, data_dir: str, n: int = 5,
                            min_readings: int = 3, sigma: float = 40.0,
                            noise_mean: float = 1.0, noise_var: float = 0.0,
-                           alpha: float = 0.01) -> DataFrame:
-    """Streaming outlier repair with per-device state: the last ``n`` raw values.
+                           alpha: float = 0.01, out_dir: str | None = None) -> DataFrame:
+    """Streaming outlier repair: each device's previous ``n`` raw values carry over.
 
-    A device's readings are taken in arrival batches, each in time order; the
-    state carries the last ``n`` raw values into the next batch and the next
-    trigger.  A reading that arrives after later ones of its device were
-    processed is judged against the values seen so far.
+    A micro-batch is repaired by the batch job, with the last ``n`` readings of
+    each device from earlier batches put before its own.  A reading that arrives
+    after later ones of its device is judged against those; none is dropped.
     """
-    limit = NormalDist().inv_cdf(1 - alpha / 2) * math.sqrt(sigma ** 2 + noise_var)
-    run = st.new_run(spark, "repair_outliers_stream")
-    rows = (st.finite_reading_stream(st.table_stream(spark, data_dir, "reading_lines"))
-            .select("line_no", "sensor_type", "device_id", "time_ms", "value"))
-
-    def repair(key, batches, state):
-        # Arrow batches of one device arrive one at a time; each is taken in
-        # time order and only the last n raw values are kept, so memory stays
-        # bounded however many readings a busy device sends in one trigger.
-        history = list(state.get[0]) if state.exists else []
-        for pdf in batches:
-            pdf = pdf.sort_values(["time_ms", "line_no"])
-            clean, flags = [], []
-            for x in pdf["value"].tolist():
-                prev = history[-n:]
-                if len(prev) >= min_readings:
-                    m = sum(prev) / len(prev)
-                    bad = abs(x - noise_mean - m) > limit
-                else:
-                    m, bad = None, False
-                clean.append(m if bad else x)
-                flags.append(bad)
-                history = (history + [x])[-n:]
-            pdf = pdf.assign(clean_value=clean, repaired=flags)
-            yield pdf[["line_no", "sensor_type", "device_id", "time_ms", "value", "clean_value",
-                       "repaired"]]
-        state.update((history,))
-
-    out = rows.groupBy("sensor_type", "device_id").applyInPandasWithState(
-        repair, REPAIR_SCHEMA, "recent array<double>", "append", GroupStateTimeout.NoTimeout)
-    st.run_query(out, run)
-    return spark.read.parquet(run.output)
+    run = st.new_run(spark, "repair_outliers_stream", out_dir)
+    recent = f"{run.output}-recent"
+    value = F.col("value")
+    rows = st.merged_feed(st.table_stream(spark, data_dir, "reading_lines")).filter(
+        F.col("event_time").isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf")))
+    kept = ["line_no", "sensor_type", "device_id", "time_ms", "event_time", "value"]
+
+    def repair(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        fresh = batch.dropDuplicates(["line_no"])
+        if number:
+            seen = session.read.parquet(run.output).filter(F.col("batch") < number).select("line_no")
+            fresh = fresh.join(seen, "line_no", "left_anti")
+        fresh = cut_lineage(fresh.select(*kept, F.lit(False).alias("earlier")))
+        together = fresh
+        if number:
+            last = session.read.parquet(f"{recent}/batch={number - 1}")
+            together = fresh.unionByName(last.withColumn("earlier", F.lit(True)))
+        (batch_jobs.repair_rows(together, n, min_readings, sigma, noise_mean, noise_var, alpha)
+         .write.mode("overwrite").parquet(f"{run.output}/batch={number}"))
+        # The latest n of each device; the window keeps no more than these per task.
+        latest = Window.partitionBy("sensor_type", "device_id").orderBy(F.desc("time_ms"), F.desc("line_no"))
+        (together.withColumn("place", F.row_number().over(latest)).filter(F.col("place") <= n)
+         .select(*kept).write.mode("overwrite").parquet(f"{recent}/batch={number}"))
+
+    run.query = (rows.writeStream.foreachBatch(repair).option("checkpointLocation", run.checkpoint)
+                 .trigger(availableNow=True).start())
+    run.query.awaitTermination()
+    return spark.read.parquet(run.output).drop("batch")

@@ -2,10 +2,12 @@
 
 Sources are folders that receive files of raw lines (replayable, unlike a
 socket) or a socket for live tests; sinks are Parquet tables written with a
-checkpoint, so a restarted query resumes where it stopped and the file sink's
-commit log writes each micro-batch exactly once.  Replayed lines (the same
-``line_no`` delivered twice, as an exact copy) are dropped with a dedup whose
-state the watermark on arrival time bounds.
+checkpoint, so a restarted query resumes where it stopped.
+
+Line by line jobs keep every line, however late, and write each once:
+:func:`write_new_rows` compares a micro-batch with what earlier ones wrote for
+the same arrival dates.  Copies of a line arrive under the same time, so this
+is exact and keeps no state but the table itself.
 
 Windowed aggregates use event time with a watermark and append mode: each
 window is written once, when the watermark passes its end.  When a bounded
@@ -32,7 +34,6 @@ from fencepost.operators import readings as rd
 from fencepost.session import run_folder
 from fencepost.sources.tables import SCHEMAS, use_utc
 
-DEDUP_DELAY = "1 hour"
 WATERMARK_DELAY = "10 seconds"
 
 
@@ -69,14 +70,54 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table of ``data_dir`` read as a stream of its files."""
-    return line_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet")
+    """A raw table of ``data_dir`` read as a stream of its files.
+
+    The table is one file, or a folder that further files arrive in.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    if files and files[0].endswith(f"/{name}.parquet"):
+        return line_stream(spark, data_dir, SCHEMAS[name], f"{name}.parquet")
+    return line_stream(spark, path, SCHEMAS[name])
+
+
+def written_rows(spark: SparkSession, run: StreamRun, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`write_new_rows` has written, with their ``arrival_date`` and ``batch``."""
+    whole = T.StructType([*schema.fields, T.StructField("arrival_date", T.DateType()),
+                          T.StructField("batch", T.LongType())])
+    return spark.read.schema(whole).parquet(run.output)
 
 
-def once_per_line(df: DataFrame, key: list[str] | None = None, time_col: str = "received_at",
-                  delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop replayed copies; state is kept only for ``delay`` of arrival time."""
-    return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(key or ["line_no"])
+def write_new_rows(rows: DataFrame, run: StreamRun, key: str = "line_no",
+                   arrived: str = "received_at", continuous: bool = False) -> DataFrame:
+    """Append each row once by ``key``, whatever its time; return the table.
+
+    A micro-batch drops its own copies and those of rows that earlier batches
+    wrote under the same arrival date.  It writes partitions named by its
+    number, so a batch that is run again replaces its own output.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    partitions = ["arrival_date", "batch"]
+
+    def write(batch: DataFrame, number: int) -> None:
+        fresh = batch.dropDuplicates([key]).withColumn("arrival_date", F.to_date(arrived))
+        dates = fresh.select(F.col("arrival_date").alias("date")).distinct()
+        earlier = (written_rows(batch.sparkSession, run, schema).filter(F.col("batch") < number)
+                   .join(F.broadcast(dates), F.col("arrival_date").eqNullSafe(F.col("date")), "left_semi")
+                   .select(F.col(key).alias("seen")))
+        (fresh.join(earlier, F.col(key) == F.col("seen"), "left_anti")
+         .withColumn("batch", F.lit(number).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(run.output))
+
+    # An empty table to begin with, so the first batch and an empty feed need no case of their own.
+    spark.createDataFrame([], schema).select(
+        "*", F.lit(None).cast("date").alias(partitions[0]), F.lit(0).cast("bigint").alias(partitions[1])
+    ).write.mode("append").partitionBy(*partitions).parquet(run.output)
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", run.checkpoint)
+    run.query = (writer.trigger(processingTime="5 seconds") if continuous else writer.trigger(availableNow=True)).start()
+    if not continuous:
+        run.query.awaitTermination()
+    return written_rows(spark, run, schema)
 
 
 def append_sink(df: DataFrame, output: str, checkpoint: str, continuous: bool = False,
@@ -107,8 +148,9 @@ def run_query(df: DataFrame, run: StreamRun, continuous: bool = False) -> Stream
     return run
 
 
-def new_run(spark: SparkSession, job: str) -> StreamRun:
-    base = run_folder(spark, job)
+def new_run(spark: SparkSession, job: str, folder: str | None = None) -> StreamRun:
+    """Where a job writes: ``folder``, to go on where a run there stopped, or a new one."""
+    base = folder or run_folder(spark, job)
     return StreamRun(output=f"{base}/out", checkpoint=f"{base}/checkpoint")
 
 
@@ -155,19 +197,19 @@ def numeric_reading_stream(lines: DataFrame) -> DataFrame:
 
 def merged_feed(lines: DataFrame) -> DataFrame:
     """Parse the microwave and pressure feeds, keep numeric readings, merge."""
-    return once_per_line(numeric_reading_stream(lines)).select(*rd.READING_COLUMNS, "value")
+    return numeric_reading_stream(lines).select("received_at", *rd.READING_COLUMNS, "value")
 
 
 def clean_feed(lines: DataFrame, bounds=fr.DEFAULT_BOUNDS) -> DataFrame:
     """Parse the consolidated feed; keep complete frames within bounds."""
     frames = fr.clean_frames(fr.parse_frames(lines), bounds)
-    return once_per_line(frames).select("line_no", "received_at", *fr.FRAME_COLUMNS)
+    return frames.select("line_no", "received_at", *fr.FRAME_COLUMNS)
 
 
 def fence_feed(lines: DataFrame) -> DataFrame:
     """Decode fence-beam lines into breach flags and statuses."""
     fence = rd.decode_fence(rd.parse_readings(lines.filter(F.col("feed") == rd.FENCE_FEED)))
-    return once_per_line(fence).select(*rd.READING_COLUMNS, "breach", "status")
+    return fence.select("received_at", *rd.READING_COLUMNS, "breach", "status")
 
 
 def finite_reading_stream(lines: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:

@@ -24,29 +24,33 @@ def _split_table(spark, data_dir, name, folder, cut):
         os.path.join(folder, "part3"))
 
 
-def _run_twice(spark, build, schema, folder, out, ck):
+def _run_twice(spark, build, schema, folder, out, ck, each_once=True):
+    """Three runs over arriving files, the second with a later file and replays."""
     files = sorted(os.path.join(folder, d, f) for d in ("part1", "part2", "part3")
                    for f in os.listdir(os.path.join(folder, d)) if f.endswith(".parquet"))
     src = tempfile.mkdtemp(prefix="src-")
     os.symlink(files[0], os.path.join(src, "a.parquet"))
-    q = st.append_sink(build(st.line_stream(spark, src, schema)), out, ck)
-    q.awaitTermination()
-    first = spark.read.parquet(out).count()
+
+    def run():
+        rows = build(st.line_stream(spark, src, schema))
+        if each_once:
+            return st.write_new_rows(rows, st.StreamRun(out, ck)).select(*rows.columns)
+        st.append_sink(rows, out, ck).awaitTermination()
+        return spark.read.parquet(out)
+
+    first = run().count()
     os.symlink(files[1], os.path.join(src, "b.parquet"))
     os.symlink(files[2], os.path.join(src, "c.parquet"))
-    q = st.append_sink(build(st.line_stream(spark, src, schema)), out, ck)
-    q.awaitTermination()
-    q = st.append_sink(build(st.line_stream(spark, src, schema)), out, ck)
-    q.awaitTermination()
-    return first
+    run()
+    return first, run()
 
 
 def test_merged_feed_restart(spark, sf001):
     folder = tempfile.mkdtemp(prefix="feed-")
     _split_table(spark, sf001, "reading_lines", folder, "2026-03-15 00:00:00")
     out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
-    first = _run_twice(spark, st.merged_feed, READING_LINES_SCHEMA, folder, out, ck)
-    result = spark.read.parquet(out)
+    first, result = _run_twice(spark, st.merged_feed, READING_LINES_SCHEMA, folder, out, ck)
+    result = result.drop("received_at")
     assert 0 < first < result.count()
     assert result.count() == result.select("line_no").distinct().count()
     assert_same(result, sf001, feeds.NUMERIC_READINGS_SQL)
@@ -56,16 +60,16 @@ def test_clean_feed_restart(spark, sf001):
     folder = tempfile.mkdtemp(prefix="frames-")
     _split_table(spark, sf001, "frame_lines", folder, "2026-03-15 00:00:00")
     out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
-    _run_twice(spark, st.clean_feed, FRAME_LINES_SCHEMA, folder, out, ck)
-    assert_same(spark.read.parquet(out), sf001, feeds.CLEAN_FRAMES_SQL)
+    _, result = _run_twice(spark, st.clean_feed, FRAME_LINES_SCHEMA, folder, out, ck)
+    assert_same(result, sf001, feeds.CLEAN_FRAMES_SQL)
 
 
 def test_fence_feed_restart(spark, sf001):
     folder = tempfile.mkdtemp(prefix="fence-")
     _split_table(spark, sf001, "reading_lines", folder, "2026-03-10 00:00:00")
     out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
-    _run_twice(spark, st.fence_feed, READING_LINES_SCHEMA, folder, out, ck)
-    assert_same(spark.read.parquet(out), sf001, feeds.FENCE_STATUS_SQL)
+    _, result = _run_twice(spark, st.fence_feed, READING_LINES_SCHEMA, folder, out, ck)
+    assert_same(result.drop("received_at"), sf001, feeds.FENCE_STATUS_SQL)
 
 
 def test_window_stream_in_arrival_batches(spark, sf001):
@@ -74,7 +78,7 @@ def test_window_stream_in_arrival_batches(spark, sf001):
     folder = tempfile.mkdtemp(prefix="win-")
     _split_table(spark, sf001, "reading_lines", folder, "2026-03-15 00:00:00")
     out, ck = os.path.join(folder, "out"), os.path.join(folder, "ck")
-    _run_twice(spark, st.window_mean_stream, READING_LINES_SCHEMA, folder, out, ck)
+    _run_twice(spark, st.window_mean_stream, READING_LINES_SCHEMA, folder, out, ck, each_once=False)
     streamed = spark.read.parquet(out)
     keys = ["window_start", "sensor_type", "device_id"]
     assert streamed.count() == streamed.select(*keys).distinct().count()
@@ -97,13 +101,25 @@ def test_streaming_repair_follows_batch_repair(spark, sf001):
     from fencepost.plans import streams
     streamed = streams.repair_outliers_stream(spark, sf001)
     batch = feeds.repair_outliers(spark, sf001)
-    assert streamed.count() == batch.count() == streamed.select("line_no").distinct().count()
-    joined = streamed.alias("s").join(batch.alias("b"), "line_no")
-    same = joined.filter((F.col("s.repaired") == F.col("b.repaired"))
-                         & (F.abs(F.col("s.clean_value") - F.col("b.clean_value")) < 1e-9)).count()
-    assert same >= 0.98 * batch.count()
-    # A repaired reading always takes a value other than its own.
-    assert streamed.filter(F.col("repaired") & (F.col("clean_value") == F.col("value"))).count() == 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_older_file_landing_second_loses_nothing(spark, sf0001):
+    from fencepost.plans import streams
+    lines = read_table(spark, sf0001, "reading_lines")
+    cut = F.lit("2026-03-15 00:00:00")
+    folder = tempfile.mkdtemp(prefix="late-")
+    source, out = os.path.join(folder, "in"), os.path.join(folder, "run")
+    repaired = os.path.join(folder, "repaired")
+    for newer in (True, False):
+        # The job reads one table; here it is a folder of files that arrive in turn.
+        kept = lines.filter((F.col("received_at") >= cut) == F.lit(newer))
+        kept.coalesce(1).write.mode("append").parquet(os.path.join(source, "reading_lines.parquet"))
+        merged = streams.merged_reading_feed(spark, source, out)
+        clean = streams.repair_outliers_stream(spark, source, out_dir=repaired)
+    assert_same(merged, sf0001, feeds.NUMERIC_READINGS_SQL)
+    batch = feeds.repair_outliers(spark, sf0001)
+    assert clean.count() == batch.count() == clean.select("line_no").distinct().count()
 
 
 def test_batch_preview_runs_on_a_stream(spark, sf001):
