@@ -35,13 +35,20 @@ SIMILARITY = 75
 #: At similarity 0.75, 40 retained values share 30 on average, with a deviation
 #: of 2.7.  Fewer than this (four deviations less) means no link.
 LEAST_SHARED = 19
+ROWS_PER_TASK = 50_000
 #: Tables of at most so many rows of one or two numbers are broadcast.
 MOST_BROADCAST = 1_000_000
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written to the shared work folder and read back."""
+def stored(table: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+    """``table`` written to the shared work folder and read back.
+
+    ``rows``, about as many as there are, keeps small tables from being spread
+    over many small files and tasks.
+    """
     folder = run_folder(table.sparkSession, name)
+    if rows is not None:
+        table = table.coalesce(rows // ROWS_PER_TASK + 1)
     table.write.parquet(folder)
     return table.sparkSession.read.parquet(folder)
 
@@ -131,8 +138,8 @@ def linked_groups(links: DataFrame) -> DataFrame | None:
 
     edges = stored(links.select("a", "b").where("a <> b").distinct(), "links")
     before = None
-    while edges.limit(1).count():
-        edges = stored(hung(hung(edges, True), False), "links")
+    while count := edges.count():
+        edges = stored(hung(hung(edges, True), False), "links", count)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
@@ -151,7 +158,7 @@ def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
                    .select("value", "node", "centrality", F.col("node").alias("root")), "value-lists")
     groups = None
     chosen = 1
-    while lists.limit(1).count():
+    while rows := lists.count():
         main = lists.groupBy("value", "root").agg(F.count("*").alias("n"), F.max("centrality").alias("c")).groupBy("value").agg(
             F.max_by("root", F.struct("n", "c", "root")).alias("main"))
         # Of two members still apart, one at least is outside the list's main group.
@@ -159,7 +166,7 @@ def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
         outside = lists.join(main, "value").where("root = main" if groups is None and chosen == 1 else "root <> main")
         order = Window.partitionBy("value").orderBy(F.desc("centrality"), F.desc("node"))
         first = stored(outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= chosen)
-                       .select("value", F.col("node").alias("x"), F.col("root").alias("root_x")), "compared")
+                       .select("value", F.col("node").alias("x"), F.col("root").alias("root_x")), "compared", rows)
         pairs = first.join(lists, "value").where("root <> root_x").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
         found = confirmed(pairs.distinct(), classes, documents)
         links = found if groups is None else found.union(groups.select("node", "root"))
@@ -169,9 +176,9 @@ def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
             rest = rest.withColumn("root", F.col("node"))
         else:
             rest = rest.join(groups, "node", "left").select("value", "node", "centrality", F.coalesce("root", "node").alias("root"))
-        rest = stored(rest, "value-lists")
+        rest = stored(rest, "value-lists", rows)
         apart = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        lists = stored(rest.join(apart.select("value"), "value", "left_semi"), "value-lists")
+        lists = stored(rest.join(apart.select("value"), "value", "left_semi"), "value-lists", rows)
         chosen *= 8
     return groups
 
