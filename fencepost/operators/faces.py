@@ -13,6 +13,7 @@ faces within the tolerance always share or neighbour a grid cell of side
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -25,7 +26,7 @@ from fencepost.session import cut_lineage
 PROBE_KEYS = ["image_id", "face_idx"]
 TOLERANCE = 0.5
 UNKNOWN_NAME = "Burglar"
-# Largest watch list that is broadcast; 128 doubles per entry is about 1 KiB,
+# Watch-list entries broadcast at a time; 128 doubles per entry is about 1 KiB,
 # so this bounds the broadcast near 100 MiB.
 MAX_BROADCAST_GALLERY = 100_000
 
@@ -43,9 +44,16 @@ def probe_faces(detections: DataFrame, frames: DataFrame, drop_copies: bool = Tr
     return faces.distinct() if drop_copies else faces
 
 
-def gallery_fits_broadcast(gallery: DataFrame, limit: int = MAX_BROADCAST_GALLERY) -> bool:
-    """True when the watch list is small enough to send to every task."""
-    return gallery.limit(limit + 1).count() <= limit
+def gallery_slices(gallery: DataFrame, most: int = MAX_BROADCAST_GALLERY) -> list[DataFrame]:
+    """The watch list in as many parts as its size needs, each of about ``most`` entries at most.
+
+    Every part is small enough to send to every task, whatever the list's size.
+    """
+    parts = max(1, -(-gallery.count() // most))
+    if parts == 1:
+        return [gallery]
+    part = F.pmod(F.xxhash64("gallery_id"), F.lit(parts))
+    return [gallery.filter(part == i) for i in range(parts)]
 
 
 def _pairs_broadcast(probes: DataFrame, gallery: DataFrame, tolerance: float) -> DataFrame:
@@ -109,13 +117,8 @@ def match_embeddings(probes: DataFrame, gallery: DataFrame, tolerance: float = T
     A NULL embedding, or one whose length differs from the entry's, matches
     nothing.
     """
-    if gallery_fits_broadcast(gallery, broadcast_limit):
-        return _pairs_broadcast(probes, gallery, tolerance)
-    basis = principal_basis(gallery)
-    g = gallery.select("gallery_id", "embedding")
-    return epsilon_pairs(probes.select(*PROBE_KEYS, "embedding"), g, PROBE_KEYS,
-                         ["gallery_id"], tolerance, basis).select(
-        *PROBE_KEYS, "gallery_id", "distance")
+    return reduce(DataFrame.unionByName, [
+        _pairs_broadcast(probes, part, tolerance) for part in gallery_slices(gallery, broadcast_limit)])
 
 
 def identify(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE,
@@ -130,18 +133,13 @@ def identify(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE
     columns carried to the output.
     """
     cols = PROBE_KEYS + [c for c in keep if c in probes.columns]
-    names = gallery.select("gallery_id", "name")
-    if gallery_fits_broadcast(gallery, broadcast_limit):
-        g = gallery.select(F.col("gallery_id").alias("match_id"),
-                           F.col("embedding").alias("g_embedding"))
-        dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
-        best = (probes.join(F.broadcast(g), dist <= tolerance, "left")
-                .groupBy(*cols).agg(F.min("match_id").alias("gallery_id")))
-        return best.join(F.broadcast(names), "gallery_id", "left")
-    pairs = match_embeddings(probes, gallery, tolerance, broadcast_limit)
-    lowest = pairs.groupBy(*PROBE_KEYS).agg(F.min("gallery_id").alias("gallery_id"))
-    best = probes.select(*cols).distinct().join(lowest, PROBE_KEYS, "left")
-    return best.join(names, "gallery_id", "left")
+    dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
+    matched = [
+        probes.join(F.broadcast(part.select(F.col("gallery_id").alias("match_id"),
+                                            F.col("embedding").alias("g_embedding"))), dist <= tolerance, "left")
+        .select(*cols, "match_id") for part in gallery_slices(gallery, broadcast_limit)]
+    best = reduce(DataFrame.unionByName, matched).groupBy(*cols).agg(F.min("match_id").alias("gallery_id"))
+    return best.join(gallery.select("gallery_id", "name"), "gallery_id", "left")
 
 
 def flag_unknown(identified: DataFrame, unknown: str = UNKNOWN_NAME) -> DataFrame:
@@ -150,16 +148,17 @@ def flag_unknown(identified: DataFrame, unknown: str = UNKNOWN_NAME) -> DataFram
             .withColumn("name", F.when(F.col("known"), F.col("name")).otherwise(F.lit(unknown))))
 
 
-def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3) -> DataFrame:
+def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3,
+                    broadcast_limit: int = MAX_BROADCAST_GALLERY) -> DataFrame:
     """The ``k`` nearest watch-list entries of each probe (ties: lower id).
 
-    The watch list is broadcast (size checked by the caller); the ranking
-    window runs per probe on the probe side's partitioning.
+    The watch list is broadcast part by part.  The ranking keeps ``k`` entries
+    of each probe before its shuffle.
     """
-    g = gallery.select("gallery_id", F.col("embedding").alias("g_embedding"))
     dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
-    pairs = (probes.join(F.broadcast(g), dist.isNotNull())
-             .select(*PROBE_KEYS, "gallery_id", dist.alias("distance")))
+    pairs = reduce(DataFrame.unionByName, [
+        probes.join(F.broadcast(part.select("gallery_id", F.col("embedding").alias("g_embedding"))), dist.isNotNull())
+        .select(*PROBE_KEYS, "gallery_id", dist.alias("distance")) for part in gallery_slices(gallery, broadcast_limit)])
     w = Window.partitionBy(*PROBE_KEYS).orderBy("distance", "gallery_id")
     return (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select(*PROBE_KEYS, "rank", "gallery_id", "distance"))

@@ -88,10 +88,7 @@ def labelled_face_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_gallery_entries(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k nearest watch-list entries of every camera face, whatever the
     tolerance."""
-    g = gallery(spark, data_dir)
-    if not fc.gallery_fits_broadcast(g):
-        raise ValueError("watch list too large to rank every entry per face")
-    return fc.nearest_entries(probes(spark, data_dir), g, k)
+    return fc.nearest_entries(probes(spark, data_dir), gallery(spark, data_dir), k)
 
 
 def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE,

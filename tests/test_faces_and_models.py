@@ -101,12 +101,12 @@ def test_approx_matches_precise_and_recall(spark):
     assert approx.select("image_id", "face_idx").distinct().count() >= 0.9 * probes
 
 
-def test_large_watch_list_takes_the_blocked_join(spark, sf001):
+def test_large_watch_list_in_parts(spark, sf001):
     from fencepost.operators import faces as fc
     probes = fp.probes(spark, sf001)
     gallery = fp.gallery(spark, sf001)
-    blocked = fc.match_embeddings(probes, gallery, 1.2, broadcast_limit=2)
-    assert_same(blocked, sf001,
+    found = fc.match_embeddings(probes, gallery, 1.2, broadcast_limit=2)
+    assert_same(found, sf001,
                 fp.FACE_MATCHES_SQL.replace("distance <= 0.5", "distance <= 1.2"))
 
 
@@ -143,3 +143,14 @@ def test_recurring_groups_with_looser_links(spark, sf001):
     assert_same(got, sf001, sql)
     sizes = got.agg(F.max("group_size")).first()[0]
     assert sizes > fp.recurring_unknown_faces(spark, sf001).agg(F.max("group_size")).first()[0]
+
+
+def test_parts_of_the_watch_list_change_nothing(spark, sf0001):
+    from fencepost.operators import faces as fc
+    detections = spark.read.parquet(f"{sf0001}/face_detections.parquet")
+    probes = detections.select(*fc.PROBE_KEYS, "top", "embedding").limit(60)
+    gallery = spark.read.parquet(f"{sf0001}/gallery.parquet")
+    for job in (fc.match_embeddings, fc.identify, fc.nearest_entries):
+        whole = job(probes, gallery)
+        parts = job(probes, gallery, broadcast_limit=3)
+        assert whole.count() == parts.count() and whole.exceptAll(parts).count() == 0
