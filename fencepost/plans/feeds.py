@@ -14,7 +14,7 @@ import math
 from statistics import NormalDist
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -202,6 +202,25 @@ def late_readings(spark: SparkSession, data_dir: str, delay_s: float = 10.0) ->
                  .filter(F.col("lateness_s") > delay_s))
 
 
+def sensor_outages(spark: SparkSession, data_dir: str, longest_gap_s: int = 3600) -> DataFrame:
+    """Periods of more than ``longest_gap_s`` seconds in which a sensor sent nothing.
+
+    A sensor that is still silent when the feed ends has an outage without an
+    end.  Readings are first reduced to the earliest and latest of each stretch
+    of ``longest_gap_s`` seconds, within which no gap can be too long; so only a
+    few rows of each sensor are put in order, however much it sends.
+    """
+    sensor = ["sensor_type", "region_id", "device_id"]
+    readings = parsed_readings(spark, data_dir).filter(F.col("event_time").isNotNull() & F.col("device_id").isNotNull())
+    stretches = readings.groupBy(*sensor, F.floor(F.unix_micros("event_time") / (longest_gap_s * 1_000_000)).alias("stretch")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    end = read_table(spark, data_dir, "reading_lines").agg(F.max("received_at")).first()[0]
+    following = F.lead("first").over(Window.partitionBy(*sensor).orderBy("stretch"))
+    silent = (F.unix_micros(F.coalesce("outage_end", F.lit(end))) - F.unix_micros("outage_start")) / 1e6
+    return (stretches.select(*sensor, F.col("last").alias("outage_start"), following.alias("outage_end"))
+            .withColumn("silent_seconds", silent).filter(F.col("silent_seconds") > longest_gap_s))
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str,
                         delay_s: float = 10.0) -> DataFrame:
     """Daily data-quality counts per feed.
@@ -647,6 +666,20 @@ FROM ingested
 WHERE event_time IS NOT NULL AND (epoch_us(received_at) - epoch_us(event_time)) / 1e6 > 10
 """
 
+SENSOR_OUTAGES_SQL = f"""WITH {_READINGS_CTE},
+stamps AS (
+  SELECT sensor_type, region_id, device_id, event_time AS outage_start,
+         lead(event_time) OVER (PARTITION BY sensor_type, region_id, device_id ORDER BY event_time) AS outage_end
+  FROM ingested WHERE event_time IS NOT NULL AND device_id IS NOT NULL
+),
+spans AS (
+  SELECT *, (epoch_us(coalesce(outage_end, (SELECT max(received_at) FROM reading_lines)))
+             - epoch_us(outage_start)) / 1e6 AS silent_seconds
+  FROM stamps
+)
+SELECT * FROM spans WHERE silent_seconds > 3600
+"""
+
 FEED_QUALITY_SQL = f"""WITH {_READINGS_CTE},
 delivered AS (
   SELECT feed AS sensor_type, CAST(received_at AS DATE) AS day, count(*) AS delivered

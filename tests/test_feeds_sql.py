@@ -11,6 +11,7 @@ CASES = [
     (feeds.fence_status, feeds.FENCE_STATUS_SQL),
     (feeds.encode_reading_lines, feeds.ENCODED_READING_LINES_SQL),
     (feeds.late_readings, feeds.LATE_READINGS_SQL),
+    (feeds.sensor_outages, feeds.SENSOR_OUTAGES_SQL),
     (feeds.feed_quality_report, feeds.FEED_QUALITY_SQL),
     (feeds.device_reading_profile, feeds.DEVICE_PROFILE_SQL),
     (feeds.reading_window_mean, feeds.READING_WINDOW_MEAN_SQL),
