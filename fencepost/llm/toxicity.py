@@ -16,7 +16,7 @@ is scored once by a worker.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,8 @@ DECAY = 0.4
 LONGEST = 24
 LANDMARKS = 200
 ROUNDS = 4
+#: Words whose subsequences are in memory at a time.
+AT_ONCE = 20_000
 #: Words whose scores one worker remembers before it starts over.
 REMEMBERED = 400_000
 EDGES = "".join(map(chr, range(33, 65))) + "[]\\^_`{|}~«»“”„‘’…¡¿"
@@ -90,6 +92,8 @@ class Machine(NamedTuple):
     shares: np.ndarray
 
     def margins(self, words: list[str]) -> np.ndarray:
+        if len(words) > AT_ONCE:
+            return np.concatenate([self.margins(words[at:at + AT_ONCE]) for at in range(0, len(words), AT_ONCE)])
         parts, owner = [], []
         for i, word in enumerate(words):
             bare = word.strip(EDGES) or word[:LONGEST]
@@ -109,15 +113,21 @@ def kernel(words: Subsequences, landmarks: np.ndarray) -> np.ndarray:
     return np.stack([words.dot(column) for column in landmarks], 1)
 
 
-def separate(features: np.ndarray, label: np.ndarray, weight: np.ndarray, cost: float = 1e-3) -> np.ndarray:
-    """A linear machine with squared hinge loss, by Newton steps on the rows inside the margin."""
-    x = np.hstack([features, np.ones((len(features), 1))])
+def separate(features: np.ndarray, rows: np.ndarray, label: np.ndarray, weight: np.ndarray, cost: float = 1e-3) -> np.ndarray:
+    """A linear machine on some ``rows`` of ``features``: squared hinge loss, by Newton steps on those inside the margin."""
     sign = 2.0 * label - 1
-    line = np.zeros(x.shape[1])
+    size = features.shape[1] + 1
+    line = np.zeros(size)
     for _ in range(20):
-        inside = sign * (x @ line) < 1
-        own = x[inside] * weight[inside, None]
-        then = np.linalg.solve(own.T @ x[inside] + cost * len(x) * np.eye(x.shape[1]) / x.shape[1], own.T @ sign[inside])
+        left, right = cost * len(rows) / size * np.eye(size), np.zeros(size)
+        for at in range(0, len(rows), AT_ONCE):
+            own = slice(at, at + AT_ONCE)
+            x = np.hstack([features[rows[own]], np.ones((len(rows[own]), 1), np.float32)]).astype(float)
+            inside = sign[own] * (x @ line) < 1
+            weighted = x[inside] * weight[own][inside, None]
+            left += weighted.T @ x[inside]
+            right += weighted.T @ sign[own][inside]
+        then = np.linalg.solve(left, right)
         if np.allclose(then, line, atol=1e-6):
             break
         line = then
@@ -129,9 +139,9 @@ def calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.nda
 
     Neighbours out of order are pooled until the shares rise.  Each pool is
     smoothed by half a text of either sort.  Examples lie at a margin of about 1,
-    so all texts from 0.9 on count as one; beyond, the score rises half-way to 1.
+    so all texts from 0.95 on count as one; beyond, the score rises half-way to 1.
     """
-    margin = np.minimum(margin, 0.9)
+    margin = np.minimum(margin, 0.95)
     pools: list[list[float]] = []  # toxic texts, all texts, sum of margins
     for i in np.argsort(margin, kind="stable"):
         pools.append([float(label[i]), 1.0, float(margin[i])])
@@ -155,32 +165,34 @@ def suspicion(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     return np.where(own > usual, ratio, 0) - np.log(len(texts))
 
 
-def train(texts: list[tuple[bool, list[str]]], seed: int = 11) -> Machine:
+def train(texts: Iterable[tuple[bool, list[str]]], seed: int = 11) -> Machine:
     """A machine from labelled texts, each given by its distinct words.
 
     With one label only there is nothing to tell apart: every text then gets the
     smoothed share of toxic texts.
     """
     random = np.random.default_rng(seed)
-    bags = [(toxic, sorted({w.strip(EDGES)[:LONGEST] for w in words} - {""})) for toxic, words in texts]
-    bags = [bag for bag in bags if bag[1]]
-    label = np.array([toxic for toxic, _ in bags], bool)
-    words = list(dict.fromkeys(w for _, bag in bags for w in bag))
-    number = {w: i for i, w in enumerate(words)}
-    members = [np.array([number[w] for w in bag]) for _, bag in bags]
-    learned = np.arange(len(bags)) % 4 != 0  # the rest calibrates
+    number: dict[str, int] = {}
+    labels, members, count = [], [], 0
+    for toxic, found in texts:
+        count += 1
+        if own := {number.setdefault(bare, len(number)) for w in found if (bare := w.strip(EDGES)[:LONGEST])}:
+            labels.append(toxic)
+            members.append(np.array(sorted(own)))
+    label = np.array(labels, bool)
+    words = list(number)
+    learned = np.arange(len(members)) % 4 != 0  # the rest calibrates
     if not (label & ~learned).any():
         learned[:] = True
 
     def texts_with(wanted: np.ndarray) -> np.ndarray:
         return np.bincount(np.concatenate([own for own, use in zip(members, wanted) if use] or [np.zeros(0, np.int64)]), minlength=len(words))
 
-    vectors = Subsequences.of(words)
     in_toxic, in_clean = texts_with(label & learned), texts_with(~label & learned)
     telling = suspicion(in_toxic, in_clean) if in_toxic.any() and in_clean.any() else np.full(len(words), -1.0)
     known = np.flatnonzero(telling > 0)
     if not len(known):
-        share = (sum(toxic for toxic, _ in texts) + 1) / (len(texts) + 20)
+        share = (label.sum() + 1) / (count + 20)
         return Machine(np.zeros(WEIGHTS), 0.0, np.zeros(1), np.array([share]))
     harmless = np.flatnonzero(in_clean)
     plain = random.permutation(harmless)[:4000]
@@ -198,12 +210,14 @@ def train(texts: list[tuple[bool, list[str]]], seed: int = 11) -> Machine:
         chosen = np.concatenate([worst, negative])
         new = np.unique(chosen[~described[chosen]])
         described[new] = True
-        features[new] = kernel(Subsequences.of([words[i] for i in new]), landmarks) @ nystrom
+        for part in np.array_split(new, len(new) // AT_ONCE + 1):
+            features[part] = kernel(Subsequences.of([words[i] for i in part]), landmarks) @ nystrom
         target = np.repeat([1.0, 0.0], [len(worst), len(negative)])
         weight = np.repeat([len(negative) / len(worst), 1.0], [len(worst), len(negative)])
-        line = separate(features[chosen], target, weight)
+        line = separate(features, chosen, target, weight)
         weights, bias = landmarks.T @ (nystrom @ line[:-1]), float(line[-1])
-        margins = vectors.dot(weights) + bias
+        margins = bias + np.concatenate([
+            Subsequences.of(words[at:at + AT_ONCE]).dot(weights) for at in range(0, len(words), AT_ONCE)])
         top = np.array([own[np.argmax(margins[own])] for own in members])
         # A toxic text without a word on the toxic side teaches nothing; words of
         # harmless texts that come near the line are counterexamples from now on.
@@ -248,7 +262,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labelled: int = 6_000)
         return pa.array([sorted(set(text_words(text.as_py()))) for text in texts], pa.list_(pa.string()))
 
     found = whole_texts(docs).join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", distinct_words("text").alias("words"))
-    return train([(bool(r["toxic"]), r["words"]) for r in sorted(found.toLocalIterator(), key=lambda r: r["doc_id"])])
+    return train((bool(r["toxic"]), r["words"]) for r in found.orderBy("doc_id").toLocalIterator())
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, threshold: float = 0.7) -> DataFrame:
