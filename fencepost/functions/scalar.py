@@ -34,12 +34,6 @@ def _is_plain_number(s: Column) -> Column:
     return ~s.rlike(MISPLACED_UNDERSCORE) & F.replace(s, F.lit("_"), F.lit("")).rlike(NUMBER_PATTERN)
 
 
-def is_numeric(c: Column) -> Column:
-    """True when the text is a number by :data:`NUMBER_PATTERN`; NULL stays NULL."""
-    s = _strip(c)
-    return _is_plain_number(s) | s.rlike(SPECIAL_PATTERN)
-
-
 def parse_float(c: Column) -> Column:
     """The text as a double when it is numeric, else NULL.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from fencepost.functions.scalar import (
     digits_to_long,
-    is_numeric,
     millis_to_timestamp,
     parse_float,
     with_once,
@@ -91,14 +90,6 @@ def decode_fence(readings: DataFrame) -> DataFrame:
             .withColumn("status", fence_status(raw)))
 
 
-def numeric_status(raw: Column) -> Column:
-    """Status of a microwave or pressure value: ok, missing (no value or None)
-    or corrupt."""
-    return (F.when(is_numeric(raw), "ok")
-            .when(raw.isNull() | (raw == "None"), "missing")
-            .otherwise("corrupt"))
-
-
 def classify_readings(readings: DataFrame) -> DataFrame:
     """Type every reading of all three feeds and give unusable ones a reason.
 

@@ -174,11 +174,6 @@ def readings_upsert(spark: SparkSession, data_dir: str, table: str | None = None
     return existing_table(spark, path, batch.schema).select(*UPSERT_COLUMNS)
 
 
-def usable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings of all three feeds that need no quarantine, one per line."""
-    return _once(classified_lines(spark, data_dir).filter(F.col("reason").isNull()))
-
-
 def encode_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric and fence readings written back to the four-field wire format."""
     numeric = numeric_lines(spark, data_dir).select(

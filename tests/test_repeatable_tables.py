@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from fencepost.functions.scalar import is_numeric, parse_float
+from fencepost.functions.scalar import parse_float
 from fencepost.plans import feeds
 from fencepost.sources.tables import READING_LINES_SCHEMA
 
@@ -14,13 +14,13 @@ from fencepost.sources.tables import READING_LINES_SCHEMA
 def test_long_numbers_are_parsed(spark):
     texts = ["9" * 100_000, "1_" * 50_000 + "1", "0." + "1" * 100_000, "1__0", "_1", "1_", "1e_5", "1_.5", "1_000.5", "5.", ".5e3", "."]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    found = [r for r in rows.select("i", parse_float(F.col("t")).alias("v"), is_numeric(F.col("t")).alias("n")).orderBy("i").collect()]
+    found = [r for r in rows.select("i", parse_float(F.col("t")).alias("v")).orderBy("i").collect()]
     for row, text in zip(found, texts):
         try:
             want = float(text)
         except ValueError:
             want = None
-        assert row["v"] == want and row["n"] == (want is not None), text[:20]
+        assert row["v"] == want, text[:20]
 
 
 def lines(spark, folder, stamps):
