@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fencepost.llm.expressions import bind
 from fencepost.session import run_folder
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -36,12 +37,11 @@ RECORD_DDL = ("record_type string, record_id string, concurrent_to string, targe
 
 def base32_sha1(payload: Column) -> Column:
     """SHA-1 in upper-case base32: each 5 hexadecimal digits give 4 letters."""
-    digest = F.sha1(payload)
-    letters = [
-        F.substring(F.lit(BASE32), F.shiftright(part, shift).bitwiseAND(31) + 1, F.lit(1))
-        for part in (F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int") for k in range(8))
-        for shift in (15, 10, 5, 0)]
-    return F.concat(*letters)
+    def letters(digest: Column) -> Column:
+        parts = (F.conv(F.substring(digest, 5 * k + 1, 5), 16, 10).cast("int") for k in range(8))
+        return F.concat(*[F.substring(F.lit(BASE32), F.shiftright(part, shift).bitwiseAND(31) + 1, F.lit(1))
+                          for part in parts for shift in (15, 10, 5, 0)])
+    return bind(F.sha1(payload), letters)
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
