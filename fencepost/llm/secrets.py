@@ -26,8 +26,9 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 
 #: A credential name and its value, wider than ASSIGNED: more names, any printable value.
+#: A name starts a word, or with a capital after a small letter, as in dbPassword.
 CREDENTIAL = re.compile(
-    r"""(?<![A-Za-z])(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private)[_-]?key)"""
+    r"""(?:(?<![A-Za-z])|(?<=(?-i:[a-z]))(?=(?-i:[A-Z])))(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private)[_-]?key)"""
     r"""["']?[\x20\t]*(?:[:=]|=>)[\x20\t]*["']?([^\s"'<>]{6,})""", re.I | re.A)
 #: No credential can occur in a text that has none of these.
 HINTS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key")
@@ -106,12 +107,15 @@ def secret_spans(text: str, least_cost: float) -> tuple[list, list]:
         formats += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     formats += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     if hinted:
-        covered = iter(sorted((start, end) for _, start, end in formats))
-        span = next(covered, None)
+        # Of the spans that start no later than a value, the one that reaches furthest tells whether it is covered.
+        known = sorted((start, end) for _, start, end in formats)
+        at = reached = 0
         for m in CREDENTIAL.finditer(text):
-            while span and span[1] <= m.start(1):
-                span = next(covered, None)
-            if not (span and span[0] < m.end(1)) and guess_cost(m[1]) >= least_cost:
+            while at < len(known) and known[at][0] <= m.start(1):
+                reached = max(reached, known[at][1])
+                at += 1
+            # Closing signs after a known span belong to the text around it.
+            if reached < m.start(1) + len(m[1].rstrip(",;)]}")) and guess_cost(m[1]) >= least_cost:
                 guessed.append(("guess", *m.span(1)))
     return formats, guessed
 
