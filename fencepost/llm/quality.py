@@ -18,11 +18,19 @@ SYMBOLS = "#*$%&|<>"
 #: Marks that prose has few of: the symbols, shouting and code.
 MARKS = SYMBOLS + "!?=~^_{}[]\\/@+"
 #: Signs between the links of a navigation bar.
-LINK_BARS = r"(?:\S+\s+[|»›•·>]\s+){2}"
+BARS = "|»›•·>"
+#: Single words between such signs, or a line of nothing but short groups of words between them.
+#: Groups around ">" start with a capital, which comparisons seldom do.
+GROUP = r"[^\s|»›•·]++(?:\s++[^\s|»›•·]++){0,3}"
+STEP = r"\p{Lu}[^\s>]*+(?:\s++[^\s>]++){0,3}"
+LINK_BARS = (r"(?:\S+\s+[|»›•·>]\s+){2}"
+             rf"|^\W*(?:{GROUP}(?:\s*\|\s*|\s+[»›•·]\s+)){{2,}}(?:{GROUP})?\s*$|^\W*(?:{STEP}\s+>\s+){{2,}}(?:{STEP})?\s*$")
+#: Phrases that mark a short line wherever they stand, and those that prose may mention: they must start a line or a part of it.
 BOILERPLATE = (
-    r"(?i)^\W*(?:licen[sc]ed under|all rights reserved|copyright (?:\(c\)|©|\d{4})|©|(?:read|accept) our (?:cookie|privacy)"
-    r"|we use cookies|this (?:site|website) uses cookies|terms of (?:use|service)\b|privacy policy\b|cookie policy\b"
-    r"|please enable javascript|javascript is (?:disabled|required)|sign up for our newsletter|subscribe to our|click here to)")
+    r"(?i)licen[sc]ed under|all rights reserved|copyright (?:\(c\)|©|\d{4})|© ?\d{4}|we use cookies|this (?:site|website) uses cookies"
+    r"|please enable javascript|javascript is (?:disabled|required)|sign up for our newsletter"
+    r"|(?:^|[.|»›•·–—-]\s)\W*(?:©|(?:read|accept) our (?:cookie|privacy)|terms of (?:use|service)\b|privacy policy\b|cookie policy\b"
+    r"|subscribe to our|click here to)")
 #: Longer lines are prose that mentions such a phrase, not boilerplate.
 LONGEST_BOILERPLATE = 200
 
@@ -45,8 +53,14 @@ def repeated_words(windows: Column, size: int) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line is worth keeping: the punctuation, navigation and boilerplate rules."""
     length = F.length(line)
-    marks = length - F.length(F.translate(line, MARKS, ""))
-    return ~((marks * 12 > length) | ((marks > 1) & line.rlike(LINK_BARS))
+
+    def count(signs: str) -> Column:
+        return length - F.length(F.translate(line, signs, ""))
+
+    marks = count(MARKS)
+    # One or two marks are the end of a question or the start of a list item, unless there is little else.
+    marked = (marks * 12 > length) & ((marks > 2) | (marks * 2 > length))
+    return ~(marked | ((count(BARS) > 1) & line.rlike(LINK_BARS))
              | ((length <= LONGEST_BOILERPLATE) & line.rlike(BOILERPLATE)))
 
 
