@@ -146,9 +146,10 @@ def time_of_day(millis: Column) -> Column:
     return F.date_format(millis_to_timestamp(millis), "HH:mm:ss")
 
 
-def frames_as_history(frames: DataFrame) -> DataFrame:
-    """Clean frames in the labelled history's layout, with no label."""
+def frames_as_history(frames: DataFrame, *more: str) -> DataFrame:
+    """Clean frames in the labelled history's layout, with no label, and with the columns ``more``."""
     return frames.select(
+        *more,
         F.col("line_no").alias("record_id"),
         time_of_day(F.col("time")).alias("time"),
         F.col("mw_value").alias("doppler_frequency"),

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fencepost.operators import model as ml
+from fencepost.operators.drift import largest_difference
+from fencepost.operators.frames import frames_as_history
 from fencepost.operators.history import FEATURES
 from fencepost.operators.metrics import confusion_counts, metric_rows, roc_auc
 from fencepost.operators import history as hs
+from fencepost.plans.feeds import CLEAN_FRAMES_SQL, clean_frame_rows
 from fencepost.plans.history import history
-from fencepost.session import run_folder
+from fencepost.session import cut_lineage, run_folder
 
 
 def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +143,80 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "column_name string, auc double, n_pos bigint, n_neg bigint")
 
 
+def feature_values(rows: DataFrame, *keys: str) -> DataFrame:
+    """``keys, feature, value``: one row for each feature of each row."""
+    pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in FEATURES]
+    return rows.select(*keys, F.inline(F.array(*pairs)))
+
+
+def live_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's live frames lie from the classifier's training data.
+
+    One row for each day and feature: the means of both, and ``drift``, the
+    largest difference between the shares of values up to any limit (0 for equal
+    distributions, 1 for ones that don't overlap).  A classifier that sees other
+    values than it learned from is due for retraining.
+    """
+    train = feature_values(split(modelling_rows(spark, data_dir))[0])
+    frames = frames_as_history(clean_frame_rows(spark, data_dir).withColumn("day", F.to_date(F.timestamp_millis("time"))), "day")
+    live = cut_lineage(feature_values(frames, "day"))
+    drift = largest_difference(live.withColumnRenamed("day", "sample"), train).withColumnRenamed("sample", "day")
+    means = train.groupBy("feature").agg(F.avg("value").alias("train_mean"))
+    return (live.groupBy("day", "feature").agg(F.count("*").alias("n_frames"), F.avg("value").alias("live_mean"))
+            .join(means, "feature", "left").join(drift, ["day", "feature"], "left")
+            .select("day", "feature", "n_frames", "live_mean", "train_mean", "drift"))
+
+
+def both_labels(rows: DataFrame) -> bool:
+    return rows.select("label").distinct().count() == 2
+
+
+def cross_validated_auc(train: DataFrame, depths: list[int], folds: int = 5) -> dict[int, float | None]:
+    """The mean area under the ROC curve of each tree depth over the folds of ``train``.
+
+    Fold k holds the rows with ``record_id % folds = k``; its rows take part in
+    neither the forest nor the scaling that score it.  Folds in which either
+    side lacks a label are left out.
+    """
+    found: dict[int, list[float]] = {depth: [] for depth in depths}
+    fold = F.col("record_id") % folds
+    for k in range(1, folds):
+        rest, held_out = train.filter(fold != k).persist(), train.filter(fold == k).persist()
+        try:
+            if both_labels(rest) and both_labels(held_out):
+                for depth in depths:
+                    model = ml.fit_classifier(rest, max_depth=depth)
+                    found[depth].append(roc_auc(ml.predict(model, held_out), "probability"))
+        finally:
+            rest.unpersist()
+            held_out.unpersist()
+    return {depth: sum(areas) / len(areas) if areas else None for depth, areas in found.items()}
+
+
+def intrusion_model_selection(spark: SparkSession, data_dir: str, depths: tuple[int, ...] = (3, 5, 10),
+                              model_dir: str | None = None) -> DataFrame:
+    """Choose the classifier's tree depth by cross-validation on the training rows.
+
+    The best depth (of equally good ones, the smallest) is fitted again to all
+    training rows, saved with its scaling in ``model_dir``, and measured on the
+    test rows, which had no part in the choice.
+    """
+    train, test = split(modelling_rows(spark, data_dir))
+    train = train.persist()
+    try:
+        areas = cross_validated_auc(train, sorted(depths))
+        best = max((d for d in areas if areas[d] is not None), key=lambda d: (areas[d], -d), default=None)
+        test_auc = None
+        if best is not None:
+            model = ml.fit_classifier(train, max_depth=best)
+            save_model(model, model_dir or f"{run_folder(spark, 'selected_model')}/model")
+            test_auc = roc_auc(ml.predict(model, test), "probability")
+    finally:
+        train.unpersist()
+    rows = [(depth, area, depth == best, test_auc if depth == best else None) for depth, area in areas.items()]
+    return spark.createDataFrame(rows, "max_depth int, mean_auc double, selected boolean, test_auc double")
+
+
 # ------------------------------------------------------------ SQL statements
 
 _MODEL_ROWS_CTE = """
@@ -197,3 +274,29 @@ SELECT column_name,
        n_pos, n_neg
 FROM agg
 """
+
+LIVE_DRIFT_SQL = f"""WITH {_MODEL_ROWS_CTE},
+train AS (SELECT doppler_frequency, weight, ir FROM model_rows WHERE record_id % 5 <> 0),
+frames AS (SELECT CAST(make_timestamp(time * 1000) AS DATE) AS day, * FROM ({CLEAN_FRAMES_SQL})),
+trained AS (
+  SELECT 'doppler_frequency' AS feature, doppler_frequency AS value FROM train
+  UNION ALL SELECT 'weight', weight FROM train UNION ALL SELECT 'IR_Sensor', ir FROM train
+),
+live AS (
+  SELECT day, 'doppler_frequency' AS feature, mw_value AS value FROM frames
+  UNION ALL SELECT day, 'weight', pressure_value FROM frames UNION ALL SELECT day, 'IR_Sensor', ir_fence_value FROM frames
+),
+days AS (SELECT day, feature, count(*) AS n_frames, avg(value) AS live_mean FROM live GROUP BY ALL),
+means AS (SELECT feature, count(*) AS n_train, avg(value) AS train_mean FROM trained GROUP BY ALL),
+-- Every day against all training values: the shares of both up to each value.
+both_sides AS (
+  SELECT day, feature, value, 0 AS trained, 1 AS seen FROM live
+  UNION ALL SELECT day, feature, value, 1, 0 FROM days JOIN trained USING (feature)
+),
+shares AS (
+  SELECT day, feature, sum(trained) OVER w AS trained, sum(seen) OVER w AS seen
+  FROM both_sides WINDOW w AS (PARTITION BY day, feature ORDER BY value)
+)
+SELECT day, feature, n_frames, live_mean, train_mean, max(abs(trained / n_train - seen / n_frames)) AS drift
+FROM shares JOIN days USING (day, feature) LEFT JOIN means USING (feature) GROUP BY ALL
+"""
