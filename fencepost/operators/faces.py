@@ -8,20 +8,26 @@ links, an exact blocked join takes over: embeddings are projected onto a few
 orthonormal principal directions, which never lengthens a distance, so two
 faces within the tolerance always share or neighbour a grid cell of side
 ``tolerance`` there; only such pairs are compared.
+
+Where a few missed matches are acceptable, :func:`bucketed` names buckets that
+close faces tend to share and others don't.
 """
 
 from __future__ import annotations
 
 import itertools
-from functools import reduce
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from fencepost.functions.scalar import l2_distance
-from fencepost.session import cut_lineage
+from fencepost.session import cut_lineage, run_folder
 
 PROBE_KEYS = ["image_id", "face_idx"]
 TOLERANCE = 0.5
@@ -56,6 +62,24 @@ def gallery_slices(gallery: DataFrame, most: int = MAX_BROADCAST_GALLERY) -> lis
     return [gallery.filter(part == i) for i in range(parts)]
 
 
+def part_by_part(gallery: DataFrame, match: Callable[[DataFrame, bool], DataFrame], most: int,
+                 merge: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
+    """What ``match`` finds in the watch list, taken in parts of about ``most`` entries.
+
+    ``match`` takes a part and whether it is the first.  The parts of a long list
+    are worked off one after the other, each result being written to the shared
+    work folder, so only one of them is in memory at any time; ``merge`` makes
+    one result of theirs.
+    """
+    first, *others = gallery_slices(gallery, most)
+    if not others:
+        return match(first, True)
+    folder = run_folder(gallery.sparkSession, "watch-list-matches")
+    for part in [first, *others]:
+        match(part, part is first).write.mode("append").parquet(folder)
+    return merge(gallery.sparkSession.read.parquet(folder))
+
+
 def _pairs_broadcast(probes: DataFrame, gallery: DataFrame, tolerance: float) -> DataFrame:
     g = gallery.select("gallery_id", F.col("embedding").alias("g_embedding"))
     dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
@@ -117,8 +141,7 @@ def match_embeddings(probes: DataFrame, gallery: DataFrame, tolerance: float = T
     A NULL embedding, or one whose length differs from the entry's, matches
     nothing.
     """
-    return reduce(DataFrame.unionByName, [
-        _pairs_broadcast(probes, part, tolerance) for part in gallery_slices(gallery, broadcast_limit)])
+    return part_by_part(gallery, lambda part, _: _pairs_broadcast(probes, part, tolerance), broadcast_limit)
 
 
 def identify(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE,
@@ -134,11 +157,16 @@ def identify(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE
     """
     cols = PROBE_KEYS + [c for c in keep if c in probes.columns]
     dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
-    matched = [
-        probes.join(F.broadcast(part.select(F.col("gallery_id").alias("match_id"),
-                                            F.col("embedding").alias("g_embedding"))), dist <= tolerance, "left")
-        .select(*cols, "match_id") for part in gallery_slices(gallery, broadcast_limit)]
-    best = reduce(DataFrame.unionByName, matched).groupBy(*cols).agg(F.min("match_id").alias("gallery_id"))
+
+    def lowest(matched: DataFrame) -> DataFrame:
+        return matched.groupBy(*cols).agg(F.min("gallery_id").alias("gallery_id"))
+
+    def match(part: DataFrame, first: bool) -> DataFrame:
+        entries = part.select("gallery_id", F.col("embedding").alias("g_embedding"))
+        # Faces without a match come from the first part alone.
+        return lowest(probes.select(*cols, "embedding").join(F.broadcast(entries), dist <= tolerance, "left" if first else "inner"))
+
+    best = part_by_part(gallery, match, broadcast_limit, lowest)
     return best.join(gallery.select("gallery_id", "name"), "gallery_id", "left")
 
 
@@ -156,12 +184,49 @@ def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3,
     of each probe before its shuffle.
     """
     dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
-    pairs = reduce(DataFrame.unionByName, [
-        probes.join(F.broadcast(part.select("gallery_id", F.col("embedding").alias("g_embedding"))), dist.isNotNull())
-        .select(*PROBE_KEYS, "gallery_id", dist.alias("distance")) for part in gallery_slices(gallery, broadcast_limit)])
-    w = Window.partitionBy(*PROBE_KEYS).orderBy("distance", "gallery_id")
-    return (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select(*PROBE_KEYS, "rank", "gallery_id", "distance"))
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*PROBE_KEYS).orderBy("distance", "gallery_id")
+        return (pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+                .select(*PROBE_KEYS, "rank", "gallery_id", "distance"))
+
+    def match(part: DataFrame, first: bool) -> DataFrame:
+        entries = part.select("gallery_id", F.col("embedding").alias("g_embedding"))
+        return closest(probes.join(F.broadcast(entries), dist.isNotNull())
+                       .select(*PROBE_KEYS, "gallery_id", dist.alias("distance")))
+
+    return part_by_part(gallery, match, broadcast_limit, closest)
+
+
+def bucketed(faces: DataFrame, tolerance: float, projections: int, tables: int, seed: int = 7) -> DataFrame:
+    """``faces`` with ``buckets``: one bucket of each table, as numbers.
+
+    A bucket is a cell of side ``4 * tolerance`` in the space of ``projections``
+    random projections taken together.  Faces within the tolerance share it in
+    about every tenth table or more often; the share of others that do falls by
+    about 0.6 with each projection, so use more of them for more faces.  Faces
+    of different embedding lengths share none.  A missing embedding has no
+    buckets.
+    """
+    side = 4 * tolerance
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def buckets(embeddings: pd.Series) -> pd.Series:
+        found = pd.Series([None] * len(embeddings), dtype=object)
+        sizes = np.array([-1 if e is None else len(e) for e in embeddings])
+        for size in set(sizes) - {-1}:
+            places = np.flatnonzero(sizes == size)
+            vectors = np.nan_to_num(np.stack([np.asarray(embeddings.iloc[i], float) for i in places]), posinf=0, neginf=0)
+            chance = np.random.default_rng([seed, size])
+            directions = chance.normal(size=(size, tables * projections))
+            cells = np.floor((vectors @ directions + chance.uniform(0, side, tables * projections)) / side)
+            names = chance.integers(1, 2 ** 63, (tables, projections))
+            numbers = (cells.astype(np.int64).reshape(-1, tables, projections) * names).sum(2) + names[:, 0]
+            for place, row in zip(places, numbers):
+                found[place] = row
+        return found
+
+    return faces.withColumn("buckets", buckets("embedding"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,

@@ -9,11 +9,7 @@ already partitioned by.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.feature import BucketedRandomProjectionLSH
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fencepost.functions.scalar import l2_distance
@@ -92,38 +88,34 @@ def nearest_gallery_entries(spark: SparkSession, data_dir: str, k: int = 3) -> D
 
 
 def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE,
-                        bucket_length: float = 1.0, num_tables: int = 10,
-                        seed: int = 7) -> DataFrame:
+                        projections: int = 12, tables: int = 30) -> DataFrame:
     """Face-to-watch-list matches for watch lists too large to compare every
-    pair: random-projection LSH proposes candidates, the exact distance keeps
-    only true matches (no false matches; a true match may be missed)."""
-    g = gallery(spark, data_dir).filter(F.col("embedding").isNotNull())
-    # Embeddings of different lengths have no distance, so each length is hashed by itself.
-    sizes = [r["n"] for r in g.select(F.size("embedding").alias("n")).distinct().collect()]
-    p = probes(spark, data_dir).filter(F.size("embedding").isin(sizes))
-    parts = [_hashed_matches(p.filter(F.size("embedding") == n), g.filter(F.size("embedding") == n),
-                             tolerance, bucket_length, num_tables, seed) for n in sizes]
-    if not parts:
-        parts = [fc.match_embeddings(p, g, tolerance)]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _hashed_matches(p: DataFrame, g: DataFrame, tolerance: float, bucket_length: float,
-                    num_tables: int, seed: int) -> DataFrame:
-    """Matches among embeddings of one length."""
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=seed)
-    gv = g.select("gallery_id", F.col("embedding").alias("g_embedding"),
-                  array_to_vector("embedding").alias("v"))
-    pv = p.select(*fc.PROBE_KEYS, "embedding", array_to_vector("embedding").alias("v"))
-    model = lsh.fit(gv)
-    joined = model.approxSimilarityJoin(pv, gv, tolerance * 1.001, distCol="lsh_distance")
-    dist = l2_distance(F.col("datasetA.embedding"), F.col("datasetB.g_embedding"))
-    return (joined.select(F.col("datasetA.image_id").alias("image_id"),
-                          F.col("datasetA.face_idx").alias("face_idx"),
-                          F.col("datasetB.gallery_id").alias("gallery_id"),
-                          dist.alias("distance"))
-            .filter(F.col("distance") <= tolerance))
+    pair: faces meet the entries that share a bucket of random projections, and
+    the exact distance keeps only true matches (a true match may be missed)."""
+    entries = gallery(spark, data_dir).select("gallery_id", F.col("embedding"))
+    seen = probes(spark, data_dir).select(*fc.PROBE_KEYS, "embedding")
+    listed = fc.bucketed(entries, tolerance, projections, tables).select("gallery_id", F.explode("buckets").alias("bucket"))
+    met = fc.bucketed(seen, tolerance, projections, tables).select(*fc.PROBE_KEYS, F.explode("buckets").alias("bucket"))
+    pairs = met.join(listed, "bucket").select(*fc.PROBE_KEYS, "gallery_id").distinct()
+    dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
+    return (pairs.join(entries.withColumnRenamed("embedding", "g_embedding"), "gallery_id").join(seen, fc.PROBE_KEYS)
+            .select(*fc.PROBE_KEYS, "gallery_id", dist.alias("distance")).filter(F.col("distance") <= tolerance))
+
+
+def unknown_embeddings(spark: SparkSession, data_dir: str, tolerance: float) -> DataFrame:
+    """Faces that match nobody, each with a ``node`` of its own: a 64-bit hash of
+    image_id and face_idx or, should two faces ever share one, that pair itself."""
+    p = probes(spark, data_dir)
+    matched = fc.match_embeddings(p, gallery(spark, data_dir), tolerance).select(*fc.PROBE_KEYS)
+    unknown = cut_lineage(
+        p.filter(F.col("embedding").isNotNull())
+        .join(matched, fc.PROBE_KEYS, "left_anti")
+        .join(frames_info(spark, data_dir), "image_id")
+        .select(F.xxhash64("image_id", "face_idx").alias("node"), "image_id", "face_idx", "camera_id",
+                "captured_at", "embedding"))
+    if unknown.agg(F.count_distinct("node") == F.count(F.lit(1))).first()[0]:
+        return unknown
+    return unknown.withColumn("node", F.struct("image_id", "face_idx"))
 
 
 def recurring_unknown_faces(spark: SparkSession, data_dir: str,
@@ -134,32 +126,19 @@ def recurring_unknown_faces(spark: SparkSession, data_dir: str,
     A face is unknown when no watch-list entry lies within ``tolerance``.
 
     Links come from the exact blocked join on principal directions of the
-    unknown faces.  Components run on 64-bit face ids (a hash of image_id and
-    face_idx), whose minimum is a hash aggregate; should two faces ever share
-    an id, the faces' own (image_id, face_idx) pairs are used instead.  Each
-    group is named by its smallest member (image_id, then face_idx).
+    unknown faces.  Each group is named by its smallest member (image_id, then
+    face_idx).
     """
-    p = probes(spark, data_dir)
-    matched = fc.match_embeddings(p, gallery(spark, data_dir), tolerance).select(
-        *fc.PROBE_KEYS)
     face = F.struct("image_id", "face_idx")
-    unknown = cut_lineage(
-        p.filter(F.col("embedding").isNotNull())
-        .join(matched, fc.PROBE_KEYS, "left_anti")
-        .join(frames_info(spark, data_dir).select("image_id", "camera_id"), "image_id")
-        .select(F.xxhash64("image_id", "face_idx").alias("node_id"), "image_id",
-                "face_idx", "camera_id", "embedding"))
-    ids_unique = unknown.agg(F.count_distinct("node_id") == F.count(F.lit(1))).first()[0]
-    node = F.col("node_id") if ids_unique else face
+    unknown = unknown_embeddings(spark, data_dir, tolerance)
     basis = fc.principal_basis(unknown, dims)
-    keyed = unknown.select(node.alias("node"), "embedding")
+    keyed = unknown.select("node", "embedding")
     links = fc.epsilon_pairs(keyed.withColumnRenamed("node", "src"),
                              keyed.withColumnRenamed("node", "dst"), ["src"], ["dst"],
                              link_tolerance, basis)
     edges = links.select("src", "dst").filter(F.col("src") < F.col("dst"))
     labels = fc.connected_components(keyed.select("node"), edges)
-    members = unknown.select(node.alias("node"), "image_id", "face_idx", "camera_id").join(
-        labels, "node")
+    members = unknown.select("node", "image_id", "face_idx", "camera_id").join(labels, "node")
     groups = members.groupBy("label").agg(
         F.min(face).alias("first"), F.count(F.lit(1)).alias("group_size"),
         F.count_distinct("camera_id").alias("n_cameras"))
@@ -168,6 +147,49 @@ def recurring_unknown_faces(spark: SparkSession, data_dir: str,
         F.col("first.face_idx").alias("group_face_idx"), "group_size", "n_cameras")
 
 
+def stranger_groups(unknown: DataFrame, tolerance: float = fc.TOLERANCE, projections: int = 14,
+                    tables: int = 20) -> DataFrame:
+    """``node, label``: the group of each face of ``unknown`` (``node, embedding``).
+
+    Faces of a group are linked by chains of distances within ``tolerance``; a
+    group may be split where links are missed.  In each bucket of random
+    projections, faces are compared with its first and last face only, so a
+    stranger seen very often costs no more for each sighting than others.
+    """
+    faces = unknown.select("node", "embedding")
+    placed = fc.bucketed(faces, tolerance, projections, tables).select("node", F.explode("buckets").alias("bucket"))
+    ends = placed.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    pairs = (placed.join(ends, "bucket").select("node", F.explode(F.array("low", "high")).alias("other"))
+             .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
+             .where("src < dst").distinct())
+    left, right = (faces.select(F.col("node").alias(side), F.col("embedding").alias(f"{side}_emb")) for side in ("src", "dst"))
+    close = l2_distance(F.col("src_emb"), F.col("dst_emb")) <= tolerance
+    return fc.connected_components(faces.select("node"), pairs.join(left, "src").join(right, "dst").where(close).select("src", "dst"))
+
+
+def recurring_unknown_faces_by_day(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE) -> DataFrame:
+    """Sightings of each recurring stranger per camera and day, with the number
+    of days on which they came and their rank by it.
+
+    A stranger is a group of :func:`stranger_groups`, named by its smallest
+    face.  Faces without a capture time are not counted.
+    """
+    unknown = unknown_embeddings(spark, data_dir, tolerance)
+    labels = stranger_groups(unknown, tolerance)
+    members = unknown.drop("embedding").join(labels, "node")
+    names = members.groupBy("label").agg(F.min(F.struct("image_id", "face_idx")).alias("first"))
+    sightings = members.where("captured_at IS NOT NULL").groupBy("label", "camera_id", F.to_date("captured_at").alias("day")).agg(
+        F.count("*").alias("n_faces"), F.count_distinct("image_id").alias("n_frames"))
+    days = cut_lineage(sightings.groupBy("label").agg(F.count_distinct("day").alias("group_days")))
+    # Ranks need one row for each number of days only.
+    more = Window.orderBy(F.desc("group_days")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = days.groupBy("group_days").agg(F.count("*").alias("groups")).select(
+        "group_days", (F.coalesce(F.sum("groups").over(more), F.lit(0)) + 1).alias("return_rank"))
+    return (sightings.join(days, "label").join(ranks, "group_days").join(names, "label")
+            .select(F.col("first.image_id").alias("group_image_id"), F.col("first.face_idx").alias("group_face_idx"),
+                    "camera_id", "day", "n_faces", "n_frames", "group_days", "return_rank"))
+
+
 def watchlist_hits_by_camera_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sightings of each watch-listed name per camera, first and last seen."""
     named = identified(spark, data_dir).filter(F.col("name").isNotNull())
