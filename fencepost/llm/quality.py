@@ -20,11 +20,16 @@ MARKS = SYMBOLS + "!?=~^_{}[]\\/@+"
 #: Signs between the links of a navigation bar.
 BARS = "|»›•·>"
 #: Single words between such signs, or a line of nothing but short groups of words between them.
-#: Groups around ">" start with a capital, which comparisons seldom do.
-GROUP = r"[^\s|»›•·]++(?:\s++[^\s|»›•·]++){0,3}"
-STEP = r"\p{Lu}[^\s>]*+(?:\s++[^\s>]++){0,3}"
-LINK_BARS = (r"(?:\S+\s+[|»›•·>]\s+){2}"
-             rf"|^\W*(?:{GROUP}(?:\s*\|\s*|\s+[»›•·]\s+)){{2,}}(?:{GROUP})?\s*$|^\W*(?:{STEP}\s+>\s+){{2,}}(?:{STEP})?\s*$")
+#: Groups around ">" start with a capital, which comparisons seldom do.  Possessive
+#: repeats keep long lines from costing more than their length.
+GROUP = r"[^\s|»›•·]++(?:\s++[^\s|»›•·]++){0,3}+"
+STEP = r"\p{Lu}[^\s>]*+(?:\s++[^\s>]++){0,3}+"
+START = r"^[^\p{L}\p{N}_]*+"
+LINK_BARS = (r"(?<!\S)(?:[^\s]++\s++[|»›•·>]\s++){2}+"
+             rf"|{START}(?:{GROUP}(?:\s*+\|\s*+|\s++[»›•·]\s++)){{2,}}+(?:{GROUP})?+\s*+$|{START}(?:{STEP}\s++>\s++){{2,}}+(?:{STEP})?+\s*+$")
+#: Rows of tables start with a bar, navigation doesn't.
+TABLE_ROW = r"^\s*+\|"
+WEB_ADDRESS = r"(?<![\p{L}\p{N}])(?:https?://|www\.)\S++"
 #: Phrases that mark a short line wherever they stand, and those that prose may mention: they must start a line or a part of it.
 BOILERPLATE = (
     r"(?i)licen[sc]ed under|all rights reserved|copyright (?:\(c\)|©|\d{4})|© ?\d{4}|we use cookies|this (?:site|website) uses cookies"
@@ -54,13 +59,13 @@ def line_passes(line: Column) -> Column:
     """Whether a line is worth keeping: the punctuation, navigation and boilerplate rules."""
     length = F.length(line)
 
-    def count(signs: str) -> Column:
-        return length - F.length(F.translate(line, signs, ""))
+    def count(signs: str, text: Column = line) -> Column:
+        return F.length(text) - F.length(F.translate(text, signs, ""))
 
-    marks = count(MARKS)
-    # One or two marks are the end of a question or the start of a list item, unless there is little else.
-    marked = (marks * 12 > length) & ((marks > 2) | (marks * 2 > length))
-    return ~(marked | ((count(BARS) > 1) & line.rlike(LINK_BARS))
+    # Headings, links, emphasis and code have marks as well, but other characters outnumber them.
+    plain = F.when(F.contains(line, F.lit("://")) | F.contains(line, F.lit("www.")), F.regexp_replace(line, WEB_ADDRESS, "address")).otherwise(line)
+    marked = (count(MARKS) * 4 > length) & (count(MARKS, plain) * 2 >= F.length(F.translate(plain, " \t\r", ""))) & (length > 0)
+    return ~(marked | ((count(BARS) > 1) & ~line.rlike(TABLE_ROW) & line.rlike(LINK_BARS))
              | ((length <= LONGEST_BOILERPLATE) & line.rlike(BOILERPLATE)))
 
 
