@@ -10,8 +10,12 @@ No list is expanded into all its pairs.  Similar sets share at least half of
 their sketches, so each class is listed only under its rarest values, and a
 passage that many documents quote lists none of them unless it is most of their
 text.  In a list, all members are compared with the most central one, which
-links most of them.  Then those outside the list's main group are compared with
-all others, some at a time, until the list is one group or all have had their turn.
+links most of them, and so are the next most central ones outside its main group.
+What then remains in a list is mostly unlinked texts that almost resemble each
+other.  Counting what each shares with the central text, and what else with any
+other, bounds how much two members can share; those that can't be linked leave
+the list, and the others are compared, some at a time, until the list is one
+group or all have had their turn.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -148,6 +152,41 @@ def linked_groups(links: DataFrame) -> DataFrame | None:
     return None
 
 
+def linkable(common: Column, size: Column, other: Column) -> Column:
+    """Whether sets of these sizes can be similar if they share at most ``common`` shingles."""
+    return common * (100 + SIMILARITY) >= (size + other) * SIMILARITY
+
+
+def bounded(lists: DataFrame, centers: DataFrame, documents: DataFrame) -> DataFrame:
+    """``lists`` with bounds on what its members share, without those that can't be linked in their list.
+
+    ``size`` counts a member's shingles, ``inside`` those of the list's central
+    text (``centers``: ``value, center``), and ``outside`` the others that any
+    member of any list has, too.
+    """
+    near = stored(lists.join(centers, "value").select("center", "node").distinct(), "centered")
+    nodes = near.select("node").union(near.select("center")).distinct()
+    sets = stored(documents.select(F.col("row_id").alias("node"), "document.text").join(nodes, "node", "left_semi")
+                  .select("node", full_sets("text").alias("set")), "full-sets")
+    each = sets.select("node", F.explode("set").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
+    common = each.join(shared, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("common"))
+    sized = stored(sets.select("node", F.size("set").alias("size")).join(common, "node"), "shared-shingles")
+    inside = F.size(F.array_intersect("common", "set"))
+    counted = stored(near.join(sized, "node").join(sets.select(F.col("node").alias("center"), "set"), "center")
+                     .select("center", "node", "size", inside.alias("inside"), (F.size("common") - inside).alias("outside")), "bounds")
+    entries = lists.join(centers, "value").join(counted, ["center", "node"]).drop("center")
+    smallest = entries.groupBy("value").agg(F.min("size").alias("smallest"))
+    return (entries.join(smallest, "value").where(linkable(F.col("inside") + F.col("outside"), F.col("size"), F.col("smallest")))
+            .drop("smallest"))
+
+
+def apart(lists: DataFrame) -> DataFrame:
+    """The lists whose members are not all of one group."""
+    several = lists.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return lists.join(several.select("value"), "value", "left_semi")
+
+
 def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
     """``node, root`` of the classes that are linked to others, or None if there are no links."""
     lists = stored(rare_value_lists(classes), "value-lists")
@@ -156,29 +195,39 @@ def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
     central = lists.join(sizes, "value").groupBy("node").agg(F.sum("n").alias("centrality"))
     lists = stored(lists.join(sizes.select("value"), "value").join(central, "node")
                    .select("value", "node", "centrality", F.col("node").alias("root")), "value-lists")
-    groups = None
+    groups = centers = None
+    bounds: list[str] = []
     chosen = 1
     while rows := lists.count():
         main = lists.groupBy("value", "root").agg(F.count("*").alias("n"), F.max("centrality").alias("c")).groupBy("value").agg(
             F.max_by("root", F.struct("n", "c", "root")).alias("main"))
         # Of two members still apart, one at least is outside the list's main group.
         # At first every member is a group of its own, and the most central one is the main group.
-        outside = lists.join(main, "value").where("root = main" if groups is None and chosen == 1 else "root <> main")
+        outside = lists.join(main, "value").where("root = main" if centers is None else "root <> main")
         order = Window.partitionBy("value").orderBy(F.desc("centrality"), F.desc("node"))
         first = stored(outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= chosen)
-                       .select("value", F.col("node").alias("x"), F.col("root").alias("root_x")), "compared", rows)
-        pairs = first.join(lists, "value").where("root <> root_x").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
+                       .select("value", F.col("node").alias("x"), F.col("root").alias("root_x"),
+                               *[F.col(c).alias(f"{c}_x") for c in bounds]), "compared", rows)
+        if centers is None:
+            centers = first.select("value", F.col("x").alias("center"))
+        possible = F.col("root") != F.col("root_x")
+        if bounds:
+            common = F.least("inside", "inside_x") + F.least("outside", "outside_x")
+            possible = possible & linkable(common, F.col("size"), F.col("size_x"))
+        pairs = first.withColumnRenamed("value", "met").join(lists, (F.col("met") == F.col("value")) & possible).select(
+            F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
         found = confirmed(pairs.distinct(), classes, documents)
         links = found if groups is None else found.union(groups.select("node", "root"))
         groups = linked_groups(links) or groups
-        rest = lists.join(first.select("value", F.col("x").alias("node")), ["value", "node"], "left_anti").select("value", "node", "centrality")
+        rest = lists.join(first.select("value", F.col("x").alias("node")), ["value", "node"], "left_anti").drop("root")
         if groups is None:
             rest = rest.withColumn("root", F.col("node"))
         else:
-            rest = rest.join(groups, "node", "left").select("value", "node", "centrality", F.coalesce("root", "node").alias("root"))
-        rest = stored(rest, "value-lists", rows)
-        apart = rest.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        lists = stored(rest.join(apart.select("value"), "value", "left_semi"), "value-lists", rows)
+            rest = rest.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        lists = stored(apart(stored(rest, "value-lists", rows)), "value-lists", rows)
+        if chosen == 8:
+            bounds = ["size", "inside", "outside"]
+            lists = stored(apart(stored(bounded(lists, centers, documents), "value-lists", rows)), "value-lists", rows)
         chosen *= 8
     return groups
 
