@@ -10,12 +10,12 @@ No list is expanded into all its pairs.  Similar sets share at least half of
 their sketches, so each class is listed only under its rarest values, and a
 passage that many documents quote lists none of them unless it is most of their
 text.  In a list, all members are compared with the most central one, which
-links most of them, and so are the next most central ones outside its main group.
-What then remains in a list is mostly unlinked texts that almost resemble each
-other.  Counting what each shares with the central text, and what else with any
-other, bounds how much two members can share; those that can't be linked leave
-the list, and the others are compared, some at a time, until the list is one
-group or all have had their turn.
+links most of them.  What then remains in a list is mostly unlinked texts that
+almost resemble each other.  What each shares with the central text, and what
+else with any other, bounds how much two members can share; those that can't be
+linked leave the list.  Of the others, each group sends some members at a time
+to be compared, first with the most central ones of other groups, then with all
+that the bounds allow, until the list is one group or all have had their turn.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ SIMILARITY = 75
 #: of 2.7.  Fewer than this (four deviations less) means no link.
 LEAST_SHARED = 19
 ROWS_PER_TASK = 50_000
+#: So many central members of each group are tried before all others.
+TRIED_FIRST = 32
 #: Tables of at most so many rows of one or two numbers are broadcast.
 MOST_BROADCAST = 1_000_000
 
@@ -160,8 +162,8 @@ def linkable(common: Column, size: Column, other: Column) -> Column:
 def bounded(lists: DataFrame, centers: DataFrame, documents: DataFrame) -> DataFrame:
     """``lists`` with bounds on what its members share, without those that can't be linked in their list.
 
-    ``size`` counts a member's shingles, ``inside`` those of the list's central
-    text (``centers``: ``value, center``), and ``outside`` the others that any
+    ``size`` counts a member's shingles and ``inside`` those of the list's central
+    text (``centers``: ``value, center``); ``outside`` holds the others that any
     member of any list has, too.
     """
     near = stored(lists.join(centers, "value").select("center", "node").distinct(), "centered")
@@ -172,12 +174,12 @@ def bounded(lists: DataFrame, centers: DataFrame, documents: DataFrame) -> DataF
     shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     common = each.join(shared, "shingle").groupBy("node").agg(F.collect_list("shingle").alias("common"))
     sized = stored(sets.select("node", F.size("set").alias("size")).join(common, "node"), "shared-shingles")
-    inside = F.size(F.array_intersect("common", "set"))
+    outside = F.array_except("common", "set")
     counted = stored(near.join(sized, "node").join(sets.select(F.col("node").alias("center"), "set"), "center")
-                     .select("center", "node", "size", inside.alias("inside"), (F.size("common") - inside).alias("outside")), "bounds")
+                     .select("center", "node", "size", (F.size("common") - F.size(outside)).alias("inside"), outside.alias("outside")), "bounds")
     entries = lists.join(centers, "value").join(counted, ["center", "node"]).drop("center")
     smallest = entries.groupBy("value").agg(F.min("size").alias("smallest"))
-    return (entries.join(smallest, "value").where(linkable(F.col("inside") + F.col("outside"), F.col("size"), F.col("smallest")))
+    return (entries.join(smallest, "value").where(linkable(F.col("inside") + F.size("outside"), F.col("size"), F.col("smallest")))
             .drop("smallest"))
 
 
@@ -197,14 +199,15 @@ def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
                    .select("value", "node", "centrality", F.col("node").alias("root")), "value-lists")
     groups = centers = None
     bounds: list[str] = []
-    chosen = 1
+    chosen, trial = 1, False
     while rows := lists.count():
         main = lists.groupBy("value", "root").agg(F.count("*").alias("n"), F.max("centrality").alias("c")).groupBy("value").agg(
             F.max_by("root", F.struct("n", "c", "root")).alias("main"))
         # Of two members still apart, one at least is outside the list's main group.
         # At first every member is a group of its own, and the most central one is the main group.
         outside = lists.join(main, "value").where("root = main" if centers is None else "root <> main")
-        order = Window.partitionBy("value").orderBy(F.desc("centrality"), F.desc("node"))
+        # Once bounds leave few pairs, each other group sends its most central members.
+        order = Window.partitionBy("value", *(["root"] if bounds else [])).orderBy(F.desc("centrality"), F.desc("node"))
         first = stored(outside.withColumn("place", F.row_number().over(order)).where(F.col("place") <= chosen)
                        .select("value", F.col("node").alias("x"), F.col("root").alias("root_x"),
                                *[F.col(c).alias(f"{c}_x") for c in bounds]), "compared", rows)
@@ -212,23 +215,32 @@ def link_classes(classes: DataFrame, documents: DataFrame) -> DataFrame | None:
             centers = first.select("value", F.col("x").alias("center"))
         possible = F.col("root") != F.col("root_x")
         if bounds:
-            common = F.least("inside", "inside_x") + F.least("outside", "outside_x")
-            possible = possible & linkable(common, F.col("size"), F.col("size_x"))
-        pairs = first.withColumnRenamed("value", "met").join(lists, (F.col("met") == F.col("value")) & possible).select(
+            for both_outside in (F.least(F.size("outside"), F.size("outside_x")), F.size(F.array_intersect("outside", "outside_x"))):
+                possible = possible & linkable(F.least("inside", "inside_x") + both_outside, F.col("size"), F.col("size_x"))
+        partners = lists
+        if trial:
+            partners = lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= TRIED_FIRST).drop("place")
+        pairs = first.withColumnRenamed("value", "met").join(partners, (F.col("met") == F.col("value")) & possible).select(
             F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
         found = confirmed(pairs.distinct(), classes, documents)
         links = found if groups is None else found.union(groups.select("node", "root"))
         groups = linked_groups(links) or groups
-        rest = lists.join(first.select("value", F.col("x").alias("node")), ["value", "node"], "left_anti").drop("root")
+        # Those compared with all others have had their turn.
+        rest = lists if trial else lists.join(first.select("value", F.col("x").alias("node")), ["value", "node"], "left_anti")
+        rest = rest.drop("root")
         if groups is None:
             rest = rest.withColumn("root", F.col("node"))
         else:
             rest = rest.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
         lists = stored(apart(stored(rest, "value-lists", rows)), "value-lists", rows)
-        if chosen == 8:
+        if not bounds:
             bounds = ["size", "inside", "outside"]
             lists = stored(apart(stored(bounded(lists, centers, documents), "value-lists", rows)), "value-lists", rows)
-        chosen *= 8
+            trial = True
+        elif trial:
+            trial = False
+        else:
+            chosen *= 8
     return groups
 
 

@@ -52,6 +52,37 @@ def shingle_set(text):
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
+def test_large_groups_need_few_comparisons(spark, monkeypatch):
+    """Copies edited up to and beyond the limit, and texts that share a passage, made up for the test."""
+    chance = random.Random(21)
+    base, passage = words(chance, 150), words(chance, 90)
+    texts = [edited(chance, base, chance.randint(0, 6)) for _ in range(700)]
+    texts += [words(chance, 25) + passage + words(chance, 25) for _ in range(700)]
+    sets = [shingle_set(" ".join(t)) for t in texts]
+    numbers = {s: i for i, s in enumerate(set().union(*sets))}
+    table = np.zeros((len(sets), len(numbers)), np.float32)
+    for i, found in enumerate(sets):
+        table[i, [numbers[s] for s in found]] = 1
+    both, sizes = table @ table.T, table.sum(1)
+    linked = 100 * both >= 75 * (sizes[:, None] + sizes - both)
+    group = np.arange(len(sets))
+    for i in range(len(sets)):
+        group[np.isin(group, group[linked[i]])] = group[linked[i]].min()
+    compared = []
+
+    def counted(pairs, *tables):
+        compared.append(pairs.count())
+        return confirmed(pairs, *tables)
+
+    confirmed = near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {row.document.doc_id: row.component_id for row in near_duplicates.group_near_duplicates(docs).collect()}
+    assert found == {i: int(g) for i, g in enumerate(group)}
+    assert 1 < np.unique(group[:700]).size < 600 and np.unique(group[700:]).size == 700
+    assert sum(compared) < 60 * len(texts)
+
+
 def test_near_duplicates_equal_brute_force(spark, corpus):
     sets = {i: shingle_set(t) for i, t, *_ in corpus}
     group = {i: i for i in sets}
