@@ -18,13 +18,10 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import PCA
+from pyspark.ml.feature import PCA, BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from fencepost.functions.scalar import l2_distance
 from fencepost.session import cut_lineage, run_folder
@@ -208,25 +205,19 @@ def bucketed(faces: DataFrame, tolerance: float, projections: int, tables: int,
     of different embedding lengths share none.  A missing embedding has no
     buckets.
     """
-    side = 4 * tolerance
-
-    @F.pandas_udf(ArrayType(LongType()))
-    def buckets(embeddings: pd.Series) -> pd.Series:
-        found = pd.Series([None] * len(embeddings), dtype=object)
-        sizes = np.array([-1 if e is None else len(e) for e in embeddings])
-        for size in set(sizes) - {-1}:
-            places = np.flatnonzero(sizes == size)
-            vectors = np.nan_to_num(np.stack([np.asarray(embeddings.iloc[i], float) for i in places]), posinf=0, neginf=0)
-            chance = np.random.default_rng([seed, size])
-            directions = chance.normal(size=(size, tables * projections))
-            cells = np.floor((vectors @ directions + chance.uniform(0, side, tables * projections)) / side)
-            names = chance.integers(1, 2 ** 63, (tables, projections))
-            numbers = (cells.astype(np.int64).reshape(-1, tables, projections) * names).sum(2) + names[:, 0]
-            for place, row in zip(places, numbers):
-                found[place] = row
-        return found
-
-    return faces.withColumn("buckets", buckets("embedding"))
+    size = F.coalesce(F.size("embedding"), F.lit(-1))
+    whole = F.transform("embedding", lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))
+    placed = faces.filter(size <= 0).withColumn("buckets", F.lit(None).cast("array<bigint>"))
+    for n in sorted(row["n"] for row in faces.select(size.alias("n")).distinct().collect() if row["n"] > 0):
+        # Spark may hash a row before it filters by length, so all rows get vectors of this length.
+        vector = array_to_vector(F.when(size == n, whole).otherwise(F.array_repeat(F.lit(0.0), n)))
+        rows = faces.filter(size == n).withColumn("_vector", vector)
+        # Directions have length 1; divided by the root of n, sides fit distances whatever the length.
+        cells = BucketedRandomProjectionLSH(inputCol="_vector", outputCol="_cells", seed=seed, bucketLength=4 * tolerance / n ** 0.5,
+                                            numHashTables=projections * tables).fit(rows).transform(rows)
+        names = [F.xxhash64(F.lit(t), F.lit(n), F.slice("_cells", t * projections + 1, projections)) for t in range(tables)]
+        placed = placed.unionByName(cells.withColumn("buckets", F.array(*names)).drop("_vector", "_cells"))
+    return placed
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000,

@@ -88,7 +88,7 @@ def nearest_gallery_entries(spark: SparkSession, data_dir: str, k: int = 3) -> D
 
 
 def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE,
-                        projections: int = 12, tables: int = 30) -> DataFrame:
+                        projections: int = 10, tables: int = 30) -> DataFrame:
     """Face-to-watch-list matches for watch lists too large to compare every
     pair: faces meet the entries that share a bucket of random projections, and
     the exact distance keeps only true matches (a true match may be missed)."""
@@ -102,7 +102,7 @@ def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = f
             .select(*fc.PROBE_KEYS, "gallery_id", dist.alias("distance")).filter(F.col("distance") <= tolerance))
 
 
-def unknown_embeddings(spark: SparkSession, data_dir: str, tolerance: float) -> DataFrame:
+def unknown_embeddings(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE) -> DataFrame:
     """Faces that match nobody, each with a ``node`` of its own: a 64-bit hash of
     image_id and face_idx or, should two faces ever share one, that pair itself."""
     p = probes(spark, data_dir)
