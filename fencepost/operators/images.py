@@ -1,9 +1,8 @@
 """Camera frames in Spark's image layout, and distributed face inference.
 
 Frames arrive as the image struct (origin, height, width, nChannels, mode,
-data) with row-major pixels in BGR order.  Channel reordering is a byte
-rewrite expressed with built-in hex and regex functions, so it stays in the
-JVM.  Face detection and encoding need a model: the caller supplies one, and
+data) with row-major pixels in BGR order.  Channels are reordered by array
+slices, in Arrow batches that Spark keeps below a size in bytes.  Face detection and encoding need a model: the caller supplies one, and
 ``detect_faces`` runs it with ``mapInPandas``, loading it once per task, in
 the same pass that reads the pixels, so pixels are never shuffled.
 """
@@ -38,15 +37,21 @@ def decodable(image: str = "image") -> Column:
             & (F.octet_length(F.col(f"{image}.data")) == size))
 
 
+@F.pandas_udf(T.BinaryType())
+def _rgb_bytes(data: pd.Series, channels: pd.Series) -> pd.Series:
+    def rewritten(pixels: bytes | None, c: float) -> bytes | None:
+        if pixels is None or c not in (1, 3, 4) or len(pixels) % c:
+            return None
+        rows = np.frombuffer(pixels, np.uint8).reshape(-1, int(c))
+        return (rows.repeat(3, axis=1) if c == 1 else rows[:, 2::-1]).tobytes()
+
+    return pd.Series([rewritten(*image) for image in zip(data, channels)], dtype=object)
+
+
 def to_rgb(image: str = "image") -> Column:
     """Pixels as RGB bytes: BGR reversed per pixel, grey repeated three times,
     BGRA with alpha dropped and reversed.  NULL for other channel counts."""
-    hx = F.hex(F.col(f"{image}.data"))
-    c = F.col(f"{image}.nChannels")
-    rewritten = (F.when(c == 3, F.regexp_replace(hx, "(..)(..)(..)", "$3$2$1"))
-                 .when(c == 1, F.regexp_replace(hx, "(..)", "$1$1$1"))
-                 .when(c == 4, F.regexp_replace(hx, "(..)(..)(..)(..)", "$3$2$1")))
-    return F.unhex(rewritten)
+    return _rgb_bytes(F.col(f"{image}.data"), F.col(f"{image}.nChannels"))
 
 
 def number_frames(frames: DataFrame, camera: str = "camera_id", time: str = "captured_at",

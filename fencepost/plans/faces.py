@@ -209,12 +209,6 @@ def unknown_faces_by_camera_hour(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- frames
 
-def decodable_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decodable camera frames, one per image_id, numbered per camera."""
-    frames = read_distinct(spark, data_dir, "camera_frames").filter(im.decodable())
-    return im.number_frames(frames)
-
-
 def number_camera_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each camera's decodable frames numbered from 1 in capture order."""
     frames = (read_table(spark, data_dir, "camera_frames").filter(im.decodable())
@@ -226,16 +220,26 @@ def number_camera_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 FRAME_TABLE = ["image_id", "camera_id", "captured_at", "frame_number", "height", "width", "rgb"]
 
 
+def frames_with_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decodable camera frames, numbered per camera, with their RGB pixels.
+
+    Frames are numbered without their pixels, which are dealt by image once:
+    there copies of a frame go and the others meet their number.
+    """
+    pixels = (read_table(spark, data_dir, "camera_frames").filter(im.decodable()).select("image_id", "image")
+              .repartition("image_id").dropDuplicates(["image_id"]))
+    return pixels.join(number_camera_frames(spark, data_dir).hint("merge"), "image_id").select(
+        "image_id", "camera_id", "captured_at", "frame_number",
+        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
+        im.to_rgb().alias("rgb"))
+
+
 def camera_frame_ingest(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Load camera stills, drop undecodable ones, number frames per camera and
     convert pixels to RGB; writes the frame table."""
     out = out_dir or run_folder(spark, "camera_frame_ingest")
-    frames = decodable_frames(spark, data_dir).select(
-        "image_id", "camera_id", "captured_at", "frame_number",
-        F.col("image.height").alias("height"), F.col("image.width").alias("width"),
-        im.to_rgb().alias("rgb"))
-    frames.write.mode("overwrite").parquet(out)
+    frames_with_pixels(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -2,9 +2,12 @@
 
 Each job starts its streaming query over the table's file in ``data_dir``
 (``availableNow``: process everything that has arrived, then stop), appends
-to a Parquet table with a checkpoint, and returns that table.  Windowed jobs
-close the windows still open at the end of the input, so the returned table
-is the feed's final answer.
+to a Parquet table with a checkpoint, and returns that table.  With ``out_dir``,
+a job goes on where its last run in that folder stopped.
+
+Windowed jobs take a run without ``out_dir`` for the whole feed and close its
+last windows; with one, those stay open for later lines until a run is told
+that the feed has ended.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from fencepost.operators import model as ml
 from fencepost.operators import readings as rd
 from fencepost.plans import feeds as batch_jobs
 from fencepost.plans.model import save_model, train_model
-from fencepost.session import cut_lineage, run_folder
+from fencepost.session import cut_lineage
 from fencepost.sources.tables import read_table
 from fencepost.streaming import feeds as st
 
@@ -46,40 +49,23 @@ def fence_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return st.write_new_rows(rows, run).select(*rd.READING_COLUMNS, "breach", "status")
 
 
-def _seconds(spark: SparkSession, duration: str) -> float:
-    """A Spark interval text such as "5 seconds" in seconds."""
-    row = spark.range(1).select(
-        F.expr(f"unix_micros(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {duration})")
-    ).first()
-    return row[0] / 1e6
-
-
-def _with_end(df: DataFrame, duration: str) -> DataFrame:
-    return df.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {duration}"))
-
-
 def reading_window_mean_stream(spark: SparkSession, data_dir: str,
-                               duration: str = "5 seconds", min_readings: int = 1
-                               ) -> DataFrame:
+                               duration: str = "5 seconds", min_readings: int = 1,
+                               out_dir: str | None = None, ended: bool | None = None) -> DataFrame:
     """Windowed reading mean as a stream, each window written once."""
-    run = st.new_run(spark, "reading_window_mean_stream")
-    lines = st.table_stream(spark, data_dir, "reading_lines")
-    st.run_query(st.window_mean_stream(lines, duration, min_readings=min_readings), run)
-    return st.close_open_windows(
-        spark, run, lambda since: _with_end(
-            batch_jobs.reading_window_mean(spark, data_dir, duration, min_readings, since), duration),
-        _seconds(spark, duration))
+    return st.run_windows(
+        st.table_stream(spark, data_dir, "reading_lines"), st.new_run(spark, "reading_window_mean_stream", out_dir),
+        lambda lines, beats: st.window_mean_stream(lines, duration, min_readings=min_readings, heartbeats=beats),
+        out_dir is None if ended is None else ended)
 
 
-def fuse_sensors_stream(spark: SparkSession, data_dir: str, duration: str = "5 seconds"
-                        ) -> DataFrame:
+def fuse_sensors_stream(spark: SparkSession, data_dir: str, duration: str = "5 seconds",
+                        out_dir: str | None = None, ended: bool | None = None) -> DataFrame:
     """Microwave and pressure fused per region and window, as a stream."""
-    run = st.new_run(spark, "fuse_sensors_stream")
-    st.run_query(st.fused_stream(st.table_stream(spark, data_dir, "reading_lines"), duration), run)
-    return st.close_open_windows(
-        spark, run, lambda since: _with_end(
-            batch_jobs.fuse_sensors_by_region(spark, data_dir, duration, since), duration),
-        _seconds(spark, duration))
+    return st.run_windows(
+        st.table_stream(spark, data_dir, "reading_lines"), st.new_run(spark, "fuse_sensors_stream", out_dir),
+        lambda lines, beats: st.fused_stream(lines, duration, heartbeats=beats),
+        out_dir is None if ended is None else ended)
 
 
 SCORE_COLUMNS = ["line_no", "time", "mw_sensor_id", "mw_region_id", "prediction",
@@ -125,31 +111,35 @@ def intrusion_risk_by_region_hour(spark: SparkSession, data_dir: str) -> DataFra
         F.avg("probability").alias("mean_probability"))
 
 
-def identify_faces_stream(spark: SparkSession, data_dir: str,
-                          tolerance: float = fc.TOLERANCE) -> DataFrame:
+def identify_faces_stream(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE,
+                          out_dir: str | None = None) -> DataFrame:
     """Identify faces as detections arrive, against the current watch list.
 
     Each micro-batch runs the batch identification (camera frames and watch
-    list are static tables) and writes to a folder named by its batch id, so
-    a retried batch overwrites its own output and a restart never duplicates.
+    list are static tables) on the faces that earlier ones haven't written, and
+    writes to a folder named by its number, so a batch that is run again
+    replaces its own output.
     """
-    base = run_folder(spark, "identify_faces_stream")
-    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    run = st.new_run(spark, "identify_faces_stream", out_dir)
     frames = read_table(spark, data_dir, "camera_frames").select("image_id")
     gallery = read_table(spark, data_dir, "gallery")
-    detections = (st.table_stream(spark, data_dir, "face_detections")
-                  .dropDuplicates(fc.PROBE_KEYS))
+    detections = st.table_stream(spark, data_dir, "face_detections")
 
-    def write_batch(batch_df: DataFrame, batch_id: int) -> None:
-        probes = batch_df.join(frames, "image_id", "left_semi")
-        named = fc.identify(probes, gallery, tolerance).select(
-            "image_id", "face_idx", "gallery_id", "name")
-        named.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    def write_batch(batch: DataFrame, number: int) -> None:
+        faces = batch.join(frames, "image_id", "left_semi").dropDuplicates(fc.PROBE_KEYS).persist()
+        earlier = batch.sparkSession.read.parquet(run.output).filter(F.col("batch") < number)
+        (fc.identify(st.unwritten(faces, earlier, fc.PROBE_KEYS), gallery, tolerance)
+         .select("image_id", "face_idx", "gallery_id", "name")
+         .write.mode("overwrite").parquet(f"{run.output}/batch={number}"))
+        faces.unpersist()
 
-    query = (detections.writeStream.foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out).drop("batch")
+    # An empty table to begin with, so the first batch and an empty feed need no case of their own.
+    nobody = spark.createDataFrame([], "image_id string, face_idx int, gallery_id bigint, name string")
+    nobody.write.mode("overwrite").parquet(f"{run.output}/batch=-1")
+    run.query = (detections.writeStream.foreachBatch(write_batch)
+                 .option("checkpointLocation", run.checkpoint).trigger(availableNow=True).start())
+    run.query.awaitTermination()
+    return spark.read.parquet(run.output).drop("batch")
 
 
 def repair_outliers_stream(spark: SparkSession, data_dir: str, n: int = 5,
@@ -171,11 +161,12 @@ def repair_outliers_stream(spark: SparkSession, data_dir: str, n: int = 5,
 
     def repair(batch: DataFrame, number: int) -> None:
         session = batch.sparkSession
-        fresh = batch.dropDuplicates(["line_no"])
+        arrived = batch.dropDuplicates(["line_no"]).persist()
+        fresh = arrived
         if number:
-            seen = session.read.parquet(run.output).filter(F.col("batch") < number).select("line_no")
-            fresh = fresh.join(seen, "line_no", "left_anti")
+            fresh = st.unwritten(arrived, session.read.parquet(run.output).filter(F.col("batch") < number), ["line_no"])
         fresh = cut_lineage(fresh.select(*kept, F.lit(False).alias("earlier")))
+        arrived.unpersist()
         together = fresh
         if number:
             last = session.read.parquet(f"{recent}/batch={number - 1}")

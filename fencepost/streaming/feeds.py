@@ -6,13 +6,13 @@ checkpoint, so a restarted query resumes where it stopped.
 
 Line by line jobs keep every line, however late, and write each once:
 :func:`write_new_rows` compares a micro-batch with what earlier ones wrote for
-the same arrival dates.  Copies of a line arrive under the same time, so this
-is exact and keeps no state but the table itself.
+the same arrival dates and line numbers.  Copies of a line arrive under the same
+time, so this is exact and keeps no state but the table itself.
 
 Windowed aggregates use event time with a watermark and append mode: each
-window is written once, when the watermark passes its end.  When a bounded
-input ends, the windows still open are closed by :func:`close_open_windows`,
-which writes them from the same rows in one batch pass.
+window is written once, when the watermark passes its end.  When a feed ends,
+no reading is left to move the watermark, so :func:`run_windows` sends a
+heartbeat, which closes the windows still open.
 
 ``run_query`` starts a query with ``availableNow`` (process what has
 arrived, then stop), which is how the jobs run on a schedule; pass
@@ -21,7 +21,7 @@ arrived, then stop), which is how the jobs run on a schedule; pass
 
 from __future__ import annotations
 
-import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,8 @@ from fencepost.session import run_folder
 from fencepost.sources.tables import SCHEMAS, use_utc
 
 WATERMARK_DELAY = "10 seconds"
+#: The time of the heartbeat that ends a feed: later than any window's end.
+END_OF_FEED = "9999-01-01 00:00:00"
 
 
 @dataclass
@@ -88,26 +90,39 @@ def written_rows(spark: SparkSession, run: StreamRun, schema: T.StructType) -> D
     return spark.read.schema(whole).parquet(run.output)
 
 
+def unwritten(rows: DataFrame, written: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` the table ``written`` doesn't hold.
+
+    Of that table only the range of the first key that ``rows`` span is read:
+    the scan skips files and row groups outside it.  ``rows`` are read twice.
+    """
+    first = F.col(keys[0])
+    low, high = rows.agg(F.min(first), F.max(first)).first()
+    near = written.filter(first.between(F.lit(low), F.lit(high)))
+    return rows.join(near.select(*keys), keys, "left_anti")
+
+
 def write_new_rows(rows: DataFrame, run: StreamRun, key: str = "line_no",
                    arrived: str = "received_at", continuous: bool = False) -> DataFrame:
     """Append each row once by ``key``, whatever its time; return the table.
 
     A micro-batch drops its own copies and those of rows that earlier batches
-    wrote under the same arrival date.  It writes partitions named by its
+    wrote under the same arrival date; of those it reads only the files whose
+    keys lie in the range of its own.  It writes partitions named by its
     number, so a batch that is run again replaces its own output.
     """
     spark, schema = rows.sparkSession, rows.schema
     partitions = ["arrival_date", "batch"]
 
     def write(batch: DataFrame, number: int) -> None:
-        fresh = batch.dropDuplicates([key]).withColumn("arrival_date", F.to_date(arrived))
+        fresh = batch.dropDuplicates([key]).withColumn("arrival_date", F.to_date(arrived)).persist()
         dates = fresh.select(F.col("arrival_date").alias("date")).distinct()
         earlier = (written_rows(batch.sparkSession, run, schema).filter(F.col("batch") < number)
-                   .join(F.broadcast(dates), F.col("arrival_date").eqNullSafe(F.col("date")), "left_semi")
-                   .select(F.col(key).alias("seen")))
-        (fresh.join(earlier, F.col(key) == F.col("seen"), "left_anti")
+                   .join(F.broadcast(dates), F.col("arrival_date").eqNullSafe(F.col("date")), "left_semi"))
+        (unwritten(fresh, earlier, [key])
          .withColumn("batch", F.lit(number).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(run.output))
+        fresh.unpersist()
 
     # An empty table to begin with, so the first batch and an empty feed need no case of their own.
     spark.createDataFrame([], schema).select(
@@ -154,37 +169,25 @@ def new_run(spark: SparkSession, job: str, folder: str | None = None) -> StreamR
     return StreamRun(output=f"{base}/out", checkpoint=f"{base}/checkpoint")
 
 
-def final_watermark(query: StreamingQuery) -> datetime.datetime | None:
-    """The event-time watermark a stopped query reached."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return datetime.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None
+def run_windows(lines: DataFrame, run: StreamRun, windows: Callable[[DataFrame, DataFrame], DataFrame],
+                ended: bool) -> DataFrame:
+    """Append the finished windows of ``windows(lines, heartbeats)``; return the table.
 
-
-def close_open_windows(spark: SparkSession, run: StreamRun, batch_windows,
-                       duration_s: float) -> DataFrame:
-    """End of a bounded feed: write the windows the watermark has not passed.
-
-    ``batch_windows(since)`` computes the same windowed aggregate in batch,
-    over readings stamped after ``since``, with a ``window_end`` column.
-    Windows ending after the final watermark were never emitted by the
-    stream, and they hold only readings from the last ``duration_s`` before
-    it, so only that tail of the input is aggregated again.  The windows are
-    written once to a sibling table (the stream sink's own folder lists only
-    files its commit log knows); the feed's final answer is the union.
+    ``ended`` says that the feed is over: once all lines are read, a heartbeat
+    moves the watermark past every window, so that the open ones are written,
+    too.  Lines that arrive in a later run then count no more.  Otherwise open
+    windows stay in the checkpoint, for the next run with the same folder.
     """
-    mark = final_watermark(run.query)
-    if mark is None:
-        tail = batch_windows(None)
-    else:
-        since = mark - datetime.timedelta(seconds=duration_s)
-        tail = batch_windows(since).filter(F.col("window_end") > F.lit(mark))
-    emitted = spark.read.parquet(run.output)
-    closed = f"{run.output}-closed"
-    tail.select(*emitted.columns).write.mode("overwrite").parquet(closed)
-    return emitted.unionByName(spark.read.parquet(closed))
+    spark = lines.sparkSession
+    folder = f"{run.output}-heartbeats"
+    beat = spark.range(1).select(F.lit(END_OF_FEED).cast("timestamp").alias("event_time"))
+    beat.limit(0).write.mode("ignore").parquet(folder)
+    rows = windows(lines, line_stream(spark, folder, beat.schema))
+    run_query(rows, run)
+    if ended:
+        beat.write.mode("append").parquet(folder)
+        run_query(rows, run)
+    return spark.read.schema(rows.schema).parquet(run.output)
 
 
 # ---------------------------------------------------------------- feeds
@@ -212,22 +215,30 @@ def fence_feed(lines: DataFrame) -> DataFrame:
     return fence.select("received_at", *rd.READING_COLUMNS, "breach", "status")
 
 
-def finite_reading_stream(lines: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def finite_reading_stream(lines: DataFrame, delay: str = WATERMARK_DELAY,
+                          heartbeats: DataFrame | None = None) -> DataFrame:
     """Numeric readings with a time and a finite value, event-time watermarked,
-    replays dropped (copies share line_no and event time)."""
+    replays dropped (copies share line_no and event time).
+
+    ``heartbeats`` (``event_time``) move the watermark like readings.  They have
+    no value, and theirs is a window that no watermark passes.
+    """
     v = F.col("value")
     rows = numeric_reading_stream(lines).filter(
         F.col("event_time").isNotNull() & ~F.isnan(v)
         & (v != float("inf")) & (v != float("-inf")))
+    if heartbeats is not None:
+        rows = rows.unionByName(heartbeats.withColumn("region_id", F.lit("")), allowMissingColumns=True)
     return (rows.withWatermark("event_time", delay)
             .dropDuplicates(["line_no", "event_time"]))
 
 
 def window_mean_stream(lines: DataFrame, duration: str = "5 seconds",
-                       delay: str = WATERMARK_DELAY, min_readings: int = 1) -> DataFrame:
+                       delay: str = WATERMARK_DELAY, min_readings: int = 1,
+                       heartbeats: DataFrame | None = None) -> DataFrame:
     """Windowed mean and count per sensor type and device, emitted once."""
     w = F.window("event_time", duration)
-    return (finite_reading_stream(lines, delay)
+    return (finite_reading_stream(lines, delay, heartbeats)
             .groupBy(w.alias("w"), "sensor_type", "device_id")
             .agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
             .filter(F.col("n") >= min_readings)
@@ -236,9 +247,9 @@ def window_mean_stream(lines: DataFrame, duration: str = "5 seconds",
 
 
 def fused_stream(lines: DataFrame, duration: str = "5 seconds",
-                 delay: str = WATERMARK_DELAY) -> DataFrame:
+                 delay: str = WATERMARK_DELAY, heartbeats: DataFrame | None = None) -> DataFrame:
     """Microwave and pressure fused per region and window, emitted once."""
-    rows = finite_reading_stream(lines, delay).filter(F.col("region_id").isNotNull())
+    rows = finite_reading_stream(lines, delay, heartbeats).filter(F.col("region_id").isNotNull())
     mw = F.when(F.col("sensor_type") == "microwave", F.col("value"))
     pr = F.when(F.col("sensor_type") == "pressure", F.col("value"))
     return (rows.groupBy(F.window("event_time", duration).alias("w"), "region_id")

@@ -1,10 +1,12 @@
 """Plan shape: batch jobs stay in the JVM, and scans read only what they need."""
 
 import inspect
+import tempfile
 
 import pytest
 
 from fencepost.plans import faces, feeds, history, model
+from fencepost.streaming import feeds as streaming
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -21,7 +23,8 @@ def _jobs():
                 yield f"{module.__name__.rsplit('.', 1)[1]}.{name}", fn
 
 
-JOBS = dict(_jobs())
+# Pixels are rewritten by array slices; everything else stays in the JVM.
+JOBS = {name: job for name, job in _jobs() if name != "faces.frames_with_pixels"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -35,3 +38,25 @@ def test_feed_scan_is_pruned_and_filtered(spark, sf0001):
     plan = feeds.numeric_readings(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "received_at" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PushedFilters: [In(feed" in plan or "feed IN (microwave,pressure)" in plan
+
+
+def test_pixels_are_shuffled_once(spark, sf0001):
+    df = faces.frames_with_pixels(spark, sf0001)
+
+    def with_pixels(node):
+        children = node.children()
+        own = "Exchange" in node.nodeName() and "image#" in node.output().mkString(",")
+        return own + sum(with_pixels(children.apply(i)) for i in range(children.size()))
+
+    plan = df._jdf.queryExecution().executedPlan().initialPlan()
+    assert with_pixels(plan) == 1, plan.treeString()
+
+
+def test_earlier_rows_are_read_by_key_range(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="keys-")
+    spark.range(1000).withColumnRenamed("id", "line_no").write.mode("overwrite").parquet(folder)
+    fresh = spark.range(990, 1010).withColumnRenamed("id", "line_no")
+    left = streaming.unwritten(fresh, spark.read.parquet(folder), ["line_no"])
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(line_no,990), LessThanOrEqual(line_no,1009)" in plan
+    assert sorted(row["line_no"] for row in left.collect()) == list(range(1000, 1010))

@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from fencepost.plans import feeds
+from fencepost.plans import feeds, streams
+from fencepost.plans.faces import IDENTIFIED_FACES_SQL
 from fencepost.sources.tables import FRAME_LINES_SCHEMA, READING_LINES_SCHEMA, read_table
 from fencepost.streaming import feeds as st
 from tests.compare import assert_same
@@ -92,20 +93,58 @@ def test_window_stream_in_arrival_batches(spark, sf001):
 
 
 def test_registered_window_stream_equals_batch(spark, sf001):
-    from fencepost.plans import streams
     got = streams.fuse_sensors_stream(spark, sf001)
     assert_same(got, sf001, feeds.FUSED_BY_REGION_SQL)
 
 
+def _arriving(spark, data_dir, name, source, kept):
+    """Add a file with the ``kept`` rows to a table that is a folder of arriving files."""
+    read_table(spark, data_dir, name).filter(kept).coalesce(1).write.mode("append").parquet(
+        os.path.join(source, f"{name}.parquet"))
+
+
+def test_window_jobs_resume_and_close_each_window_once(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="resume-")
+    source = os.path.join(folder, "in")
+    cut = F.lit("2026-03-15 00:00:00")
+    jobs = [(streams.reading_window_mean_stream, feeds.reading_window_mean, ["window_start", "sensor_type", "device_id"], ["n"]),
+            (streams.fuse_sensors_stream, feeds.fuse_sensors_by_region, ["window_start", "region_id"], ["mw_n", "pressure_n"])]
+    for kept, ended in ((F.col("received_at") < cut, False), (F.col("received_at") >= cut, False), (F.lit(False), True)):
+        _arriving(spark, sf0001, "reading_lines", source, kept)
+        got = [job(spark, source, out_dir=os.path.join(folder, job.__name__), ended=ended) for job, *_ in jobs]
+    for table, (_, batch, keys, counts) in zip(got, jobs):
+        assert table.count() == table.select(*keys).distinct().count()
+        full = batch(spark, sf0001)
+        together = full.join(table.select(*keys, *[F.col(c).alias(f"got_{c}") for c in counts]), keys, "full")
+        # Lines from before the cut may be too late in the second file; all others count.
+        for c in counts:
+            assert together.filter(F.col(f"got_{c}") > F.col(c)).count() == 0
+        on_time = together.filter(F.col("window_start") < F.lit("2026-03-14 00:00:00"))
+        on_time = on_time.unionByName(together.filter(F.col("window_start") > F.lit("2026-03-15 00:01:00")))
+        assert on_time.count() > 0
+        for c in counts:
+            assert on_time.filter(~F.col(c).eqNullSafe(F.col(f"got_{c}"))).count() == 0
+
+
+def test_identified_faces_resume_without_copies(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="faces-")
+    source, out = os.path.join(folder, "in"), os.path.join(folder, "run")
+    for name in ("camera_frames", "gallery"):
+        _arriving(spark, sf0001, name, source, F.lit(True))
+    early = F.crc32("image_id") % 2 == 0
+    for kept in (early, F.lit(True), early):  # the later files repeat faces of the first
+        _arriving(spark, sf0001, "face_detections", source, kept)
+        got = streams.identify_faces_stream(spark, source, out_dir=out)
+    assert_same(got, sf0001, IDENTIFIED_FACES_SQL)
+
+
 def test_streaming_repair_follows_batch_repair(spark, sf001):
-    from fencepost.plans import streams
     streamed = streams.repair_outliers_stream(spark, sf001)
     batch = feeds.repair_outliers(spark, sf001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
 def test_older_file_landing_second_loses_nothing(spark, sf0001):
-    from fencepost.plans import streams
     lines = read_table(spark, sf0001, "reading_lines")
     cut = F.lit("2026-03-15 00:00:00")
     folder = tempfile.mkdtemp(prefix="late-")
