@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fencepost.llm.texts import read_documents, whole_texts
 from fencepost.llm.token_counts import PIECES
-from fencepost.llm.word_exchange import Ragged, answer_requests, bucket_count, rebuild_texts, request_pieces
+from fencepost.llm.word_exchange import Ragged, looked_up, numbered_pieces, numbered_texts, rebuild_texts
 
 #: Token ids in one output batch, give or take a document.
 BATCH = 2_000_000
@@ -71,17 +71,16 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int], longest: int) -> list[in
     return ids
 
 
-def token_batches(ids: tuple, counted: tuple, lengths: np.ndarray, sequence: np.ndarray, found: Ragged, totals: np.ndarray
-                  ) -> Iterator[pa.RecordBatch]:
+def token_batches(doc_ids: pa.ChunkedArray, lengths: np.ndarray, sequence: np.ndarray, found: Ragged, _: np.ndarray) -> Iterator[pa.RecordBatch]:
     """``doc_id, ids`` of one block's documents, some at a time."""
-    ends = np.cumsum(lengths)
+    ids, ends = doc_ids.combine_chunks(), np.cumsum(lengths)
     first = at = 0
     while first < len(ids):
         last = max(first + 1, int(np.searchsorted(ends, at + BATCH, side="right")))
         tokens = found.take(sequence[at:ends[last - 1]])
         starts = tokens.starts[np.concatenate([[0], ends[first:last] - at])].astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[first:last], pa.int64()), pa.ListArray.from_arrays(starts, tokens.values)], ["doc_id", "ids"])
+            [ids[first:last], pa.ListArray.from_arrays(starts, tokens.values)], ["doc_id", "ids"])
         first, at = last, int(ends[last - 1])
 
 
@@ -91,20 +90,25 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ranks_path`` names a file of ``base64 rank`` lines, which the driver reads.
     Strings that look like special tokens are ordinary text.  A missing or empty
     text has no ids; repeated rows each get their row; other columns of ``docs``
-    are not read.
+    are not read.  ``doc_id`` is a whole number; other ids become null or fail, as
+    the session casts them.  ``docs`` is read twice and must keep its order, as a
+    written table does.
     """
     with open(ranks_path, "rb") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
     cut = regex.compile(PIECES).findall
 
-    def look_up(pieces: list[str], _: np.ndarray) -> list[list[int]]:
+    def look_up(pieces: list[str]) -> list[list[int]]:
         ranks = token_ranks(sent.value)
         longest = max(map(len, ranks))
         return [encode_piece(piece.encode(), ranks, longest) for piece in pieces]
 
     rows = whole_texts(docs).select(F.col("doc_id").cast("long"), "text", F.lit(False).alias("counted"))
-    answers = answer_requests(request_pieces(rows, cut, bucket_count(docs)), look_up)
-    return rebuild_texts(answers, token_batches, "doc_id bigint, ids array<int>")
+    pieces = numbered_pieces(rows, cut).select("block", "number", "piece")
+    # Sorted, so that equal pieces are neighbours.
+    answers = pieces.repartition("piece").sortWithinPartitions("piece").select(
+        "block", "number", looked_up("piece", look_up).alias("ids"), F.lit(0).cast("long").alias("total"))
+    return rebuild_texts(numbered_texts(rows, cut), answers, token_batches, "doc_id bigint, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

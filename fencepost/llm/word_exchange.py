@@ -1,36 +1,32 @@
 """Looking up every distinct piece of a corpus once, and putting the answers back in place.
 
 Texts are cut into pieces in blocks of documents.  A block numbers its distinct
-pieces and keeps its texts as sequences of these numbers, packed.  The distinct
-pieces travel, dealt into buckets by their hash, to the task that answers for
-their bucket; all blocks' requests for a piece meet there, and it is looked up
-once.  The answers return to their block, where the sequence of numbers puts
-them in order.
-
-A piece that occurs everywhere costs one request per block, so no piece makes a
-bucket hot, and what is shuffled stays below the size of the texts.
+pieces: :func:`numbered_pieces` gives them, one row each, and :func:`numbered_texts`
+gives the texts as sequences of these numbers.  The pieces are shuffled by what
+they are and looked up; :func:`rebuild_texts` joins the answers to the texts of
+their block, whose sequences put them in order.
+
+A piece that occurs everywhere has one row per block, so no piece makes a task
+hot.  Texts are cut twice, which is cheaper than keeping them on disk between
+the two joins, and shuffled once.
 """
 
 from __future__ import annotations
 
 import itertools
-import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Characters in one block, give or take a document.
-BLOCK = 40_000_000
-#: Rows hold a block's own texts, or its requests to one bucket and the answers.
-SCHEMA = "bucket int, block bigint, texts boolean, payload binary"
-ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int64()), ("texts", pa.bool_()), ("payload", pa.binary())])
+BLOCK = 20_000_000
 
 
 class Ragged(NamedTuple):
@@ -45,6 +41,12 @@ class Ragged(NamedTuple):
         np.cumsum(np.fromiter(map(len, lists), np.int64, len(lists)), out=starts[1:])
         return cls(np.fromiter(itertools.chain.from_iterable(lists), np.int32, int(starts[-1])), starts)
 
+    @classmethod
+    def from_arrow(cls, column: pa.ChunkedArray) -> Ragged:
+        sizes = [np.diff(chunk.offsets.to_numpy()) for chunk in column.chunks]
+        values = [chunk.flatten().to_numpy() for chunk in column.chunks]
+        return cls(np.concatenate([np.zeros(0, np.int32), *values]), np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64))
+
     def take(self, chosen: np.ndarray) -> Ragged:
         sizes = np.diff(self.starts)[chosen]
         starts = np.zeros(len(chosen) + 1, np.int64)
@@ -54,147 +56,97 @@ class Ragged(NamedTuple):
         return Ragged(self.values[at], starts)
 
 
-def pack(*parts) -> bytes:
-    return pa.Codec("zstd", 9).compress(data := pickle.dumps(parts, 5), asbytes=True) + len(data).to_bytes(8, "little")
+class Block(NamedTuple):
+    """Some documents: their ids, whether they count, their pieces by number, and the distinct pieces."""
+
+    name: int
+    ids: tuple
+    counted: tuple
+    texts: Ragged
+    pieces: list[str]
 
 
-def unpack(packed: bytes) -> tuple:
-    size = int.from_bytes(packed[-8:], "little")
-    return pickle.loads(pa.Codec("zstd").decompress(packed[:-8], size, asbytes=True))
+def blocks(batches: Iterator[pa.RecordBatch], cut: Callable[[str], list[str]]) -> Iterator[Block]:
+    rows = ((doc_id.as_py(), counted.as_py(), text.as_py()) for batch in batches for doc_id, text, counted in zip(*batch.columns))
+    for order in itertools.count():
+        numbers: dict[str, int] = defaultdict(itertools.count().__next__)
+        ids, flags, sequences, size = [], [], [], 0
+        for doc_id, counted, text in rows:
+            pieces = cut(text)
+            ids.append(doc_id)
+            flags.append(counted)
+            sequences.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+            size += len(text)
+            if size >= BLOCK:
+                break
+        if not ids:
+            return
+        starts = np.cumsum([0, *map(len, sequences)], dtype=np.int64)
+        texts = Ragged(np.concatenate(sequences), starts)
+        # Named by its contents, too, so that pieces and texts of different runs can't be mixed.
+        digest = blake2b(repr((TaskContext.get().partitionId(), order, ids)).encode(), digest_size=8)
+        digest.update(texts.values)
+        yield Block(int.from_bytes(digest.digest(), "little", signed=True), tuple(ids), tuple(flags), texts, list(numbers))
+
+
+def numbered_pieces(docs: DataFrame, cut: Callable[[str], list[str]]) -> DataFrame:
+    """``block, number, piece, uses``: the distinct pieces of each block of ``doc_id, text, counted``.
+
+    ``uses`` is how often the block's counted documents hold the piece.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, cut):
+            counted = np.repeat(np.array(block.counted, bool), np.diff(block.texts.starts))
+            count = len(block.pieces)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(count, block.name)), pa.array(np.arange(count, dtype=np.int32)), pa.array(block.pieces, pa.string()),
+                 pa.array(np.bincount(block.texts.values[counted], minlength=count))], ["block", "number", "piece", "uses"])
 
+    return docs.select("doc_id", "text", "counted").mapInArrow(rows, "block bigint, number int, piece string, uses bigint")
 
-def planes(numbers: np.ndarray) -> np.ndarray:
-    """The bytes of 32-bit numbers, first all lowest ones: small numbers pack well so."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.copy()
 
+def numbered_texts(docs: DataFrame, cut: Callable[[str], list[str]]) -> DataFrame:
+    """``block, doc_id, numbers``: each text as the numbers that its block gives to its pieces."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, cut):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(block.ids), block.name)), pa.array(block.ids, pa.int64()),
+                 pa.ListArray.from_arrays(block.texts.starts.astype(np.int32), block.texts.values)], ["block", "doc_id", "numbers"])
 
-def from_planes(stored: np.ndarray) -> np.ndarray:
-    return stored.T.copy().view("<u4").ravel().astype(np.int64)
+    return docs.select("doc_id", "text", "counted").mapInArrow(rows, "block bigint, doc_id bigint, numbers array<int>")
 
 
-def rows_of(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), ARROW)], schema=ARROW)
+def looked_up(piece: Column | str, look_up: Callable[[list[str]], list[list[int]]]) -> Column:
+    """The list of numbers that ``look_up`` gives for each piece; equal neighbours are looked up once."""
+    @F.arrow_udf("array<int>")
+    def answers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            distinct = batch.dictionary_encode()
+            yield pa.array(look_up(distinct.dictionary.to_pylist()), pa.list_(pa.int32())).take(distinct.indices)
 
+    return answers(piece)
 
-def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
-    """Consecutive rows with the same ``key``, over batch borders."""
-    rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
-    for _, run in itertools.groupby(rows, lambda row: row[key]):
-        yield run
 
+def rebuild_texts(texts: DataFrame, answers: DataFrame, build: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Rows that ``build`` makes of each block of ``texts`` and its ``answers`` (``block, number, ids, total``).
 
-def request_pieces(docs: DataFrame, cut: Callable[[str], list[str]], buckets: int) -> DataFrame:
-    """Blocks of ``doc_id, text, counted``: their packed texts, and their requests by bucket.
+    ``build(doc_ids, lengths, sequence, found, totals)`` gets the documents' ids
+    and numbers of pieces, the pieces' numbers in text order, and for each number
+    its answer and its total.
 
-    ``counted`` tells whether a document's pieces go into the counts that the
-    lookup is given.
-    """
-    def rows(block: list[tuple], numbers: dict[str, int], number: int) -> Iterator[pa.RecordBatch]:
-        ids, codes, counted = zip(*block)
-        sequence = np.concatenate(codes)
-        lengths = np.fromiter(map(len, codes), np.int64, len(codes))
-        counts = np.bincount(sequence[np.repeat(np.array(counted, bool), lengths)], minlength=len(numbers))
-        pieces = list(numbers)
-        bucket = np.fromiter((crc32(piece.encode()) % buckets for piece in pieces), np.int64, len(pieces))
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        texts = pack(ids, counted, lengths, planes(sequence), len(pieces))
-        # Named by its contents, too: a task that ran anew on other rows can't mix with its first run.
-        salt = f"{TaskContext.get().partitionId()}-{number}".encode()
-        name = int.from_bytes(blake2b(texts, digest_size=8, key=salt).digest(), "little", signed=True)
-        yield rows_of([(name % buckets, name, True, texts)])
-        requests = []
-        for b in np.flatnonzero(np.diff(ends)):
-            own = order[ends[b]:ends[b + 1]]
-            requests.append((b, name, False, pack(planes(np.diff(own, prepend=0)), [pieces[i] for i in own], planes(counts[own]))))
-        if requests:
-            yield rows_of(requests)
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size, number = [], 0, 0
-        numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-        for batch in batches:
-            for doc_id, text, counted in zip(*batch.columns):
-                text = text.as_py()
-                pieces = cut(text)
-                block.append((doc_id.as_py(), np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)), counted.as_py()))
-                size += len(text)
-                if size >= BLOCK:
-                    yield from rows(block, numbers, number)
-                    block, size, number = [], 0, number + 1
-                    numbers = defaultdict(itertools.count().__next__)
-        if block:
-            yield from rows(block, numbers, number)
-
-    return docs.select("doc_id", "text", "counted").mapInArrow(blocks, SCHEMA)
-
-
-def answer_requests(requests: DataFrame, look_up: Callable[[list[str], np.ndarray], list],
-                    summary: Callable[[Ragged, np.ndarray], tuple] | None = None) -> DataFrame:
-    """The requests with their answers: ``look_up(pieces, counts)`` gives a list of numbers for each piece.
-
-    Each distinct piece is looked up once, with its count in the whole corpus.
-    ``summary(answers, counts)``, if given, adds what it returns for each bucket
-    as a packed row without a block.
-    """
-    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, "bucket"):
-            asked = []
-            numbers: dict[str, int] = defaultdict(itertools.count().__next__)
-            for row in run:
-                if row["texts"]:
-                    yield rows_of([tuple(row.values())])
-                    continue
-                gaps, pieces, counts = unpack(row["payload"])
-                asked.append((row["bucket"], row["block"], gaps, np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces)), from_planes(counts)))
-            if not asked:
-                continue
-            totals = np.zeros(len(numbers), np.int64)
-            for *_, own, counts in asked:
-                totals[own] += counts
-            found = Ragged.of(look_up(list(numbers), totals))
-            if summary:
-                yield rows_of([(asked[0][0], None, False, pack(*summary(found, totals)))])
-            for bucket, block, gaps, own, _ in asked:
-                answers = found.take(own)
-                yield rows_of([(bucket, block, False, pack(gaps, planes(answers.values), planes(np.diff(answers.starts)), planes(totals[own])))])
-
-    return requests.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(answered, SCHEMA)
-
-
-def rebuild_texts(answers: DataFrame, build: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Rows that ``build`` makes of each block.
-
-    ``build(ids, counted, lengths, sequence, found, totals)`` gets the documents'
-    ids, flags and numbers of pieces, the pieces' numbers in text order, and for
-    each number its answer and its count in the corpus.
+    Both sides must come from the same documents in the same order, as a written
+    table gives them; if they don't, the job fails.
     """
-    def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, "block"):
-            texts, numbers, values, sizes, totals = None, [], [], [], []
-            for row in run:
-                if row["texts"]:
-                    texts = unpack(row["payload"])
-                else:
-                    for found, part in zip((numbers, values, sizes, totals), unpack(row["payload"])):
-                        found.append(from_planes(part))
-                    numbers[-1] = np.cumsum(numbers[-1])
-            if texts is None or sum(map(len, numbers)) != texts[4]:
-                raise ValueError("a block's texts and answers don't match: its documents changed between two runs of a task")
-            ids, counted, lengths, sequence, count = texts
-            starts = np.zeros(count + 1, np.int64)
-            total = np.zeros(count, np.int64)
-            flat = np.zeros(0, np.int64)
-            if count:
-                order = np.argsort(np.concatenate(numbers))
-                joined = np.concatenate(sizes)
-                np.cumsum(joined, out=starts[1:])
-                answers = Ragged(np.concatenate(values), starts).take(order)
-                flat, starts, total = answers.values, answers.starts, np.concatenate(totals)[order]
-            yield from build(ids, counted, lengths, from_planes(sequence), Ragged(flat.astype(np.int32), starts), total)
-
-    return answers.repartition("block").sortWithinPartitions("block").mapInArrow(rebuilt, schema)
-
-
-def bucket_count(docs: DataFrame) -> int:
-    return 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def rebuilt(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        own = Ragged.from_arrow(texts["numbers"]) if texts.num_rows else None
+        if own is None or answers.num_rows != own.values.max(initial=-1) + 1:
+            raise ValueError("a block's texts and answers don't match: write the documents to a table first, so that their order is fixed")
+        found, totals = Ragged.of([]), np.zeros(0, np.int64)
+        if answers.num_rows:
+            order = np.argsort(answers["number"].to_numpy())
+            found, totals = Ragged.from_arrow(answers["ids"]).take(order), answers["total"].to_numpy()[order]
+        return pa.Table.from_batches(build(texts["doc_id"], np.diff(own.starts), own.values, found, totals)).select(names)
+
+    return texts.groupBy("block").cogroup(answers.select("block", "number", "ids", "total").groupBy("block")).applyInArrow(rebuilt, schema)

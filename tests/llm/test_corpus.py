@@ -157,7 +157,8 @@ def test_attention_learns_and_scores_each_token_once():
     chance = np.random.default_rng(2)
     lengths = chance.integers(0, 120, 60)
     classes = np.concatenate([(np.arange(n) + chance.integers(4)) % 4 for n in lengths])
-    model = attention.train(classes, lengths, np.full(4, 0.25), steps=150)
+    shares = np.full(4, 0.25)
+    model = attention.improve(attention.Attention.start(4, shares, 5), attention.training_windows(classes, lengths, 4), 150, 5)
     found = attention.score(model, classes, lengths)
     assert len(found) == len(classes) and found.mean() > math.log(0.5)  # guessing gives log(0.25)
     # A text's scores depend on that text alone, and its first tokens on what comes before them.
