@@ -31,7 +31,7 @@ WEIGHTS = 1 << 16
 #: Where the 2nd and 3rd letter may stand after the 1st, and what each place further costs.
 PLACES = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
 DECAY = 0.4
-#: Longer words are scored in overlapping parts of this length.
+#: Longer words are learned and scored in overlapping parts of this length.
 LONGEST = 24
 LANDMARKS = 200
 ROUNDS = 4
@@ -50,6 +50,12 @@ def text_words(text: str) -> list[str]:
     return words + [spaced.replace(" ", "") for spaced in SPACED.findall(lowered)]
 
 
+def word_parts(word: str) -> list[str]:
+    """A word without the signs around it, in overlapping parts if it is long; a word of signs alone stays as it is."""
+    bare = word.strip(EDGES) or word
+    return [bare[at:at + LONGEST] for at in range(0, max(1, len(bare) - LONGEST // 2), LONGEST // 2)]
+
+
 class Subsequences(NamedTuple):
     """Normed subsequence vectors of words: ``word``, ``place`` and ``value`` of each entry."""
 
@@ -96,10 +102,9 @@ class Machine(NamedTuple):
             return np.concatenate([self.margins(words[at:at + AT_ONCE]) for at in range(0, len(words), AT_ONCE)])
         parts, owner = [], []
         for i, word in enumerate(words):
-            bare = word.strip(EDGES) or word[:LONGEST]
-            for at in range(0, max(1, len(bare) - LONGEST // 2), LONGEST // 2):
-                parts.append(bare[at:at + LONGEST])
-                owner.append(i)
+            own = word_parts(word)
+            parts += own
+            owner += [i] * len(own)
         found = np.full(len(words), -np.inf)
         np.maximum.at(found, owner, Subsequences.of(parts).dot(self.weights) + self.bias)
         return found
@@ -176,7 +181,7 @@ def train(texts: Iterable[tuple[bool, list[str]]], seed: int = 11) -> Machine:
     labels, members, count = [], [], 0
     for toxic, found in texts:
         count += 1
-        if own := {number.setdefault(bare, len(number)) for w in found if (bare := w.strip(EDGES)[:LONGEST])}:
+        if own := {number.setdefault(part, len(number)) for w in found if w.strip(EDGES) for part in word_parts(w)}:
             labels.append(toxic)
             members.append(np.array(sorted(own)))
     label = np.array(labels, bool)
