@@ -60,3 +60,10 @@ def test_earlier_rows_are_read_by_key_range(spark, sf0001):
     plan = left._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(line_no,990), LessThanOrEqual(line_no,1009)" in plan
     assert sorted(row["line_no"] for row in left.collect()) == list(range(1000, 1010))
+
+
+def test_faces_are_compared_by_plain_columns_first(spark, sf0001):
+    for job in (faces.face_gallery_matches, faces.identify_faces, faces.unknown_faces):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        condition = next(line for line in plan.splitlines() if "BroadcastNestedLoopJoin" in line)
+        assert "face_0" in condition, condition[:500]

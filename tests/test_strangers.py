@@ -68,3 +68,16 @@ def test_embeddings_of_other_lengths_and_missing_values(spark):
     faces = spark.createDataFrame([(1, [0.1, 0.2]), (2, [0.1, 0.2, 0.0]), (3, None), (4, [None, 0.2]), (5, [0.1, 0.2]), (6, [])],
                                   "node long, embedding array<double>")
     assert {row.node: row.label for row in fp.stranger_groups(faces).collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 1, 6: 6}
+
+
+def test_every_close_pair_is_found_once(spark):
+    # Vectors made up for the test, some of them equal, of another length or with a missing value.
+    random = np.random.default_rng(4)
+    vectors = (random.normal(size=(300, 70)) * 0.065).tolist()
+    vectors += [vectors[0], vectors[1][:69], [None, *vectors[2][1:]], None, []]
+    faces = spark.createDataFrame(list(enumerate(vectors)), "node long, embedding array<double>")
+    found = [(row.src, row.dst) for row in fc.close_faces(faces, 0.7, most_pairs=10_000).collect()]
+    whole = np.array(vectors[:301])
+    near = np.sqrt(((whole[:, None] - whole[None]) ** 2).sum(2)) <= 0.7
+    expected = {(i, j) for i, j in zip(*np.nonzero(near)) if i < j}
+    assert 100 < len(expected) < 40_000 and sorted(found) == sorted(expected)
