@@ -90,14 +90,18 @@ def approx_face_matches(spark: SparkSession, data_dir: str, tolerance: float = f
     """Face-to-watch-list matches for watch lists too large to compare every
     pair: faces meet the entries that share a bucket of random projections, and
     the exact distance keeps only true matches (a true match may be missed)."""
-    entries = gallery(spark, data_dir).select("gallery_id", F.col("embedding"))
-    seen = probes(spark, data_dir).select(*fc.PROBE_KEYS, "embedding")
-    listed = fc.bucketed(entries, tolerance, projections, tables).select("gallery_id", F.explode("buckets").alias("bucket"))
-    met = fc.bucketed(seen, tolerance, projections, tables).select(*fc.PROBE_KEYS, F.explode("buckets").alias("bucket"))
-    pairs = met.join(listed, "bucket").select(*fc.PROBE_KEYS, "gallery_id").distinct()
+    seen = probes(spark, data_dir, drop_copies=False).select(*fc.PROBE_KEYS, "embedding")
+    met = fc.bucketed(seen, tolerance, projections, tables).select(*fc.PROBE_KEYS, "embedding", F.explode("buckets").alias("bucket"))
     dist = l2_distance(F.col("embedding"), F.col("g_embedding"))
-    return (pairs.join(entries.withColumnRenamed("embedding", "g_embedding"), "gallery_id").join(seen, fc.PROBE_KEYS)
-            .select(*fc.PROBE_KEYS, "gallery_id", dist.alias("distance")).filter(F.col("distance") <= tolerance))
+
+    # With the entries at hand in every task, only true matches are shuffled.
+    def match(part: DataFrame) -> DataFrame:
+        listed = fc.bucketed(part, tolerance, projections, tables).select("gallery_id", F.explode("buckets").alias("bucket"))
+        entries = part.select("gallery_id", F.col("embedding").alias("g_embedding"))
+        return (met.join(F.broadcast(listed), "bucket").join(F.broadcast(entries), "gallery_id")
+                .select(*fc.PROBE_KEYS, "gallery_id", dist.alias("distance")).filter(F.col("distance") <= tolerance).distinct())
+
+    return fc.part_by_part(gallery(spark, data_dir), match, fc.MAX_BROADCAST_GALLERY)
 
 
 def unknown_embeddings(spark: SparkSession, data_dir: str, tolerance: float = fc.TOLERANCE) -> DataFrame:

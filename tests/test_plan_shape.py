@@ -62,8 +62,21 @@ def test_earlier_rows_are_read_by_key_range(spark, sf0001):
     assert sorted(row["line_no"] for row in left.collect()) == list(range(1000, 1010))
 
 
+def exchanged(node):
+    """The columns that each shuffle of a plan moves."""
+    children = node.children()
+    own = [node.output().mkString(",")] if node.nodeName() == "Exchange" else []
+    return own + [columns for i in range(children.size()) for columns in exchanged(children.apply(i))]
+
+
 def test_faces_are_compared_by_plain_columns_first(spark, sf0001):
     for job in (faces.face_gallery_matches, faces.identify_faces, faces.unknown_faces):
         plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         condition = next(line for line in plan.splitlines() if "BroadcastNestedLoopJoin" in line)
         assert "face_0" in condition, condition[:500]
+
+
+def test_approximate_matching_moves_no_embeddings(spark, sf0001):
+    plan = faces.approx_face_matches(spark, sf0001)._jdf.queryExecution().executedPlan().initialPlan()
+    moved = exchanged(plan)
+    assert moved and not [columns for columns in moved if "embedding" in columns], moved
