@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fencepost.operators.history import HUMAN_BAND
 from fencepost.plans import faces, feeds
+from fencepost.session import cut_lineage
 
 
 def unusual_movement_hours(spark: SparkSession, data_dir: str, min_days: int = 7, deviations: float = 3.0) -> DataFrame:
@@ -70,7 +71,8 @@ def person_visits(spark: SparkSession, data_dir: str, pause: str = "30 minutes")
     """Each watch-listed person's visits: when they came and left, and by which cameras."""
     named = faces.identified(spark, data_dir).filter(F.col("name").isNotNull()).select("image_id", "name")
     seen = named.join(faces.frames_info(spark, data_dir), "image_id").filter(F.col("captured_at").isNotNull())
-    return visits(seen.select("name", "captured_at", "camera_id", "image_id").distinct(), pause)
+    # Visits read their sightings several times; faces are compared with the watch list once.
+    return visits(cut_lineage(seen.select("name", "captured_at", "camera_id", "image_id").distinct()), pause)
 
 
 # ------------------------------------------------------------ SQL statements

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from fencepost.plans import faces, feeds, history, model
+from fencepost.plans import activity, faces, feeds, history, model
 from fencepost.streaming import feeds as streaming
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -80,3 +80,8 @@ def test_approximate_matching_moves_no_embeddings(spark, sf0001):
     plan = faces.approx_face_matches(spark, sf0001)._jdf.queryExecution().executedPlan().initialPlan()
     moved = exchanged(plan)
     assert moved and not [columns for columns in moved if "embedding" in columns], moved
+
+
+def test_visits_compare_faces_once(spark, sf0001):
+    plan = activity.person_visits(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan
