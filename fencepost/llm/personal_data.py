@@ -13,8 +13,6 @@ Everything runs as DataFrame expressions and MLlib.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -200,41 +198,50 @@ def labelled_examples(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(F.array(*texts))).select("label", F.inline(proposals(F.col("text"))))
 
 
-def select_proposals(found: DataFrame, precision: float = 0.98, most_trained: int = 20_000) -> DataFrame:
+def told_proposals(described: DataFrame) -> DataFrame:
+    """All different proposals that have evidence, those with the same description in one row.
+
+    ``stands_for`` counts them.  One value in four is ``held_back``, by a hash.
+    A value counts once, with the best evidence that any of its places gives.
+    """
+    return (described.select("generator", "value", F.struct(evidence().alias("label"), *FEATURES).alias("seen"))
+            .groupBy("generator", "value").agg(F.max("seen").alias("seen")).where("seen.label IS NOT NULL")
+            .select("generator", (F.pmod(F.xxhash64("value"), F.lit(4)) == 0).alias("held_back"), "seen.*")
+            .groupBy("generator", "held_back", "label", *FEATURES).agg(F.count("*").cast("double").alias("stands_for")))
+
+
+def select_proposals(found: DataFrame, precision: float = 0.98) -> DataFrame:
     """``row_id, extra``: the proposals outside the fixed formats that boosted trees select, by row.
 
-    The trees learn from the labelled examples and from at most ``most_trained``
-    different proposals of the corpus that have evidence, up to half of either
-    label, the first by a hash of their text.  One in four is held back to set
+    The trees learn from the labelled examples and from all proposals of the
+    corpus that have evidence; they see descriptions only, so equal ones are one
+    row with the weight of all.  One proposal in four is held back to set
     each generator's threshold: the lowest score from which ``precision`` of the
-    held-back proposals, counted as often as they stand for others, are personal.
+    held-back proposals are personal.
     """
     spark = found.sparkSession
     described = proposal_features(found.where(F.size("proposed") > 0).select("row_id", F.inline(apart(F.col("proposed"), F.col("base")))))
     folder = run_folder(spark, "told-proposals")
-    # A value counts once, with the best evidence that any of its places gives.
-    (described.select("generator", "value", F.struct(evidence().alias("label"), *FEATURES).alias("seen"))
-     .groupBy("generator", "value").agg(F.max("seen").alias("seen")).where("seen.label IS NOT NULL")
-     .select("generator", F.xxhash64("value").alias("order"), "seen.*").write.parquet(folder))
+    told_proposals(described).write.parquet(folder)
     told = spark.read.parquet(folder)
-    totals = {r["label"]: r["count"] for r in told.groupBy("label").count().collect()}
+    totals = told.groupBy("label").agg(F.sum("stands_for").alias("proposals"), F.count("*").alias("rows")).collect()
+    # Together, those of either label weigh as much as the examples.
+    weight = F.lit(1.0)
+    for total in totals:
+        weight = F.when(F.col("label") == total["label"], min(1.0, 150 / total["proposals"])).otherwise(weight)
     examples = proposal_features(labelled_examples(spark)).select(
-        "generator", F.xxhash64("before", "value").alias("order"), "label", *FEATURES, F.lit(1.0).alias("stands_for"), F.lit(1.0).alias("weight"))
-    parts = [examples]
-    for label, total in totals.items():
-        taken = min(total, most_trained // 2)
-        # Together, those of either label weigh as much as the examples.
-        parts.append(told.where(F.col("label") == label).orderBy("order").limit(taken).select(
-            "generator", "order", "label", *FEATURES, F.lit(total / taken).alias("stands_for"), F.lit(min(1.0, 150 / taken)).alias("weight")))
+        "generator", (F.pmod(F.xxhash64("before", "value"), F.lit(4)) == 0).alias("held_back"), "label", *FEATURES,
+        F.lit(1.0).alias("stands_for"), F.lit(1.0).alias("weight"))
+    taught = examples.union(told.withColumn("weight", F.col("stands_for") * weight))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    sample = assembler.transform(reduce(DataFrame.union, parts).coalesce(2)).cache()
-    held_back = F.pmod("order", F.lit(4)) == 0
-    trees = GBTClassifier(maxIter=10, maxDepth=5, seed=7, weightCol="weight").fit(sample.where(~held_back))
+    # The trees take many passes, so small tables get few tasks.
+    known = assembler.transform(taught).coalesce(2 + sum(total["rows"] for total in totals) // 20_000).cache()
+    trees = GBTClassifier(maxIter=10, maxDepth=5, seed=7, weightCol="weight").fit(known.where("NOT held_back"))
 
     def scored(frame: DataFrame) -> DataFrame:
         return trees.transform(frame).withColumn("score", F.round(vector_to_array("probability")[1], 2))
 
-    by_score = scored(sample.where(held_back)).groupBy("generator", "score").agg(
+    by_score = scored(known.where("held_back")).groupBy("generator", "score").agg(
         F.sum(F.col("label") * F.col("stands_for")).alias("right_ones"), F.sum("stands_for").alias("all_ones"))
     by_score.createOrReplaceTempView("held_back_scores")
     thresholds = {r["generator"]: r["least"] for r in spark.sql(f"""
