@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fencepost.llm import attention, decontamination, lm_scoring, near_duplicates, shingles, warc
 
@@ -167,6 +168,24 @@ def test_attention_learns_and_scores_each_token_once():
     assert np.allclose(alone, found[at:at + lengths[10]], atol=1e-4)
 
 
+def test_attention_learns_from_every_token():
+    lengths = np.array([1, 70, 0, 5, 32, 33, 2])
+    tokens = np.arange(lengths.sum())
+    rows = attention.training_windows(tokens, lengths, 999)
+    assert set(rows[:, 1:].ravel()) == set(tokens)
+    assert len(attention.training_windows(tokens[:5], np.array([5]), 999)) == 0
+
+
+def test_every_training_document_shapes_the_model(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    fitted = []
+    monkeypatch.setattr(attention, "fit_together", lambda windows, shares: fitted.append(windows) or attention.Attention.start(len(shares), shares, 5))
+    docs = spark.range(3_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 31).alias("text"), (F.col("id") % 3 > 0).alias("training"))
+    assert lm_scoring.score_texts(docs, path).count() == 3_000
+    size = sum(len(row["classes"]) for row in fitted[0].collect())
+    assert size == 2_000 * (attention.WINDOW + 1)  # one window for the 31 words and the end of each
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     pages = [(1, "http://a.example/x y", "<p>one\r\n\r\nWARC/1.1\r\n</p>"), (2, None, "same é"), (3, "http://b.example/", "same é"),
              (4, "http://c.example/", None), (5, "http://d.example/", ""), (6, "http://e.example/", "x" * 200_000)]
