@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fencepost.functions.scalar import l2_distance
+from fencepost.functions.scalar import l2_distance, with_once
 from fencepost.session import cut_lineage, run_folder
 
 PROBE_KEYS = ["image_id", "face_idx"]
@@ -117,6 +118,66 @@ def close_faces(faces: DataFrame, tolerance: float, most_pairs: int = 5_000_000)
     return left.join(right.hint("shuffle_replicate_nl"), (F.col("src") < F.col("dst")) & near).select("src", "dst")
 
 
+class Grid(NamedTuple):
+    """Steps in which the values of embeddings are counted, from the ``middle`` of each place."""
+
+    middle: list[float]
+    step: float
+
+
+def grid_of(gallery: DataFrame) -> Grid:
+    """A grid as wide as the longest embedding, whose steps are half the usual deviation from the middle.
+
+    Any grid gives right bounds; this one tells most faces apart.
+    """
+    values = gallery.select(F.posexplode("embedding").alias("place", "value"))
+    finite = F.when(F.abs("value") < float("inf"), F.col("value"))
+    found = values.groupBy("place").agg(F.avg(finite).alias("middle"), F.var_pop(finite).alias("spread")).orderBy("place").collect()
+    step = (sum(row["spread"] or 0.0 for row in found) / max(1, len(found))) ** 0.5 / 2
+    middle = [row["middle"] or 0.0 for row in found]
+    return Grid([m if abs(m) < float("inf") else 0.0 for m in middle], step if 0 < step < float("inf") else 1.0)
+
+
+def on_grid(faces: DataFrame, keep: list[str | Column], grid: Grid, side: str) -> DataFrame:
+    """``keep`` and where the embedding lies on ``grid``, in numbers of 64 bits, one for each value.
+
+    Of every 64 values, the first two numbers count the whole steps from the
+    middle, up to 3, and the last one tells those below it.
+    """
+    away = F.zip_with("embedding", F.array(*map(F.lit, grid.middle)).cast("array<double>"), lambda value, middle: (value - middle) / grid.step)
+    steps = F.transform(away, lambda x: F.floor(F.least(F.abs(x), F.lit(3.0))).cast("int") + F.when(x < 0, 4).otherwise(0))
+    none, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def bits(first: int, bit: int) -> Column:
+        each = F.slice("steps", first + 1, min(64, len(grid.middle) - first))
+        return F.coalesce(F.aggregate(each, none, lambda number, x: F.shiftleft(number, 1).bitwiseOR(
+            F.when(x.bitwiseAND(F.lit(1 << bit)) != 0, one).otherwise(none))), none)
+
+    return faces.withColumn("steps", steps).select(
+        *keep, *[bits(first, bit).alias(f"{side}_{first // 64}_{bit}") for first in range(0, len(grid.middle), 64) for bit in range(3)])
+
+
+def may_match(grid: Grid, tolerance: float) -> Column:
+    """Whether a face and an entry, both on ``grid``, can lie within ``tolerance``.
+
+    Values on different sides of the middle are at least as far apart as their
+    whole steps together.  The squares of these sums are added up for 64 values
+    at a time, which takes a small part of the time of the distance itself.
+    """
+    least = F.lit(0)
+    for word in range(-(-len(grid.middle) // 64)):
+        (low, high, below), (low_2, high_2, below_2) = ([F.col(f"{side}_{word}_{bit}") for bit in range(3)] for side in ("face", "entry"))
+        apart = below.bitwiseXOR(below_2)
+        # The sum of both counts of steps, in binary.
+        carry, either = low.bitwiseAND(low_2), high.bitwiseXOR(high_2)
+        ones, twos = low.bitwiseXOR(low_2), either.bitwiseXOR(carry)
+        fours = high.bitwiseAND(high_2).bitwiseOR(either.bitwiseAND(carry))
+        for bits, square in ((ones, 1), (twos, 4), (fours, 16), (ones.bitwiseAND(twos), 4), (ones.bitwiseAND(fours), 8), (twos.bitwiseAND(fours), 16)):
+            least = least + F.bit_count(apart.bitwiseAND(bits)) * square
+    # Steps are rounded in their last digits.
+    return least <= F.lit(min(tolerance / grid.step, 1e6) ** 2 * (1 + 1e-9))
+
+
 def match_embeddings(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE,
                      broadcast_limit: int = MAX_BROADCAST_GALLERY) -> DataFrame:
     """All (probe, gallery entry) pairs within ``tolerance``, with the distance.
@@ -124,14 +185,14 @@ def match_embeddings(probes: DataFrame, gallery: DataFrame, tolerance: float = T
     A NULL embedding, or one whose length differs from the entry's, matches
     nothing.
     """
-    width = min(COMPILED, longest_embedding(gallery))
-    faces = spread(probes, [*PROBE_KEYS, "embedding"], width, "face")
-    own, other = F.col("embedding"), F.col("g_embedding")
+    grid = grid_of(gallery)
+    faces = on_grid(probes, [*PROBE_KEYS, "embedding"], grid, "face")
 
     def match(part: DataFrame) -> DataFrame:
-        entries = F.broadcast(spread(part, ["gallery_id", F.col("embedding").alias("g_embedding")], width, "entry"))
-        return (faces.join(entries, within(tolerance, width, own, other))
-                .select(*PROBE_KEYS, "gallery_id", l2_distance(own, other).alias("distance")))
+        entries = F.broadcast(on_grid(part, ["gallery_id", F.col("embedding").alias("g_embedding")], grid, "entry"))
+        # The distance is worked out after the join, so that Spark compiles the join.
+        near = with_once(faces.join(entries, may_match(grid, tolerance)), "distance", l2_distance(F.col("embedding"), F.col("g_embedding")))
+        return near.where(F.col("distance") <= tolerance).select(*PROBE_KEYS, "gallery_id", "distance")
 
     return part_by_part(gallery, match, broadcast_limit)
 
@@ -145,17 +206,16 @@ def lowest_matches(probes: DataFrame, gallery: DataFrame, tolerance: float = TOL
     list this is one shuffle.
     """
     cols = PROBE_KEYS + [c for c in keep if c in probes.columns]
-    width = min(COMPILED, longest_embedding(gallery))
-    faces = spread(probes, [*cols, F.col("embedding").alias("own")], width, "face")
-
-    def lowest(matched: DataFrame) -> DataFrame:
-        return matched.groupBy(*cols).agg(F.min("gallery_id").alias("gallery_id"))
+    grid = grid_of(gallery)
+    faces = on_grid(probes, [*cols, F.col("embedding").alias("own")], grid, "face")
+    matching = F.when(l2_distance(F.col("own"), F.col("other")) <= tolerance, F.col("gallery_id"))
 
     def match(part: DataFrame) -> DataFrame:
-        entries = F.broadcast(spread(part, ["gallery_id", F.col("embedding").alias("other")], width, "entry"))
-        return lowest(faces.join(entries, within(tolerance, width, F.col("own"), F.col("other")), "left"))
+        entries = F.broadcast(on_grid(part, ["gallery_id", F.col("embedding").alias("other")], grid, "entry"))
+        return faces.join(entries, may_match(grid, tolerance), "left").groupBy(*cols).agg(F.min(matching).alias("gallery_id"))
 
-    return part_by_part(gallery, match, broadcast_limit, lowest)
+    return part_by_part(gallery, match, broadcast_limit,
+                        lambda found: found.groupBy(*cols).agg(F.min("gallery_id").alias("gallery_id")))
 
 
 def identify(probes: DataFrame, gallery: DataFrame, tolerance: float = TOLERANCE,

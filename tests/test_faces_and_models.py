@@ -154,3 +154,19 @@ def test_parts_of_the_watch_list_change_nothing(spark, sf0001):
         whole = job(probes, gallery)
         parts = job(probes, gallery, broadcast_limit=3)
         assert whole.count() == parts.count() and whole.exceptAll(parts).count() == 0
+
+
+def test_matches_of_any_scale_and_length(spark):
+    from fencepost.operators import faces as fc
+    rng = np.random.default_rng(11)
+    for width, middle, scale in ((1, 0.0, 1.0), (64, 5.0, 0.2), (130, -1e6, 3.0), (3, 0.0, 1e-9)):
+        listed = middle + scale * rng.normal(size=(40, width))
+        seen = listed[rng.integers(0, 40, 60)] + scale * rng.normal(size=(60, width)) * rng.random((60, 1))
+        tolerance = float(np.median(np.sqrt(((seen[:, None] - listed) ** 2).sum(2)).min(1)))
+        probes = spark.createDataFrame([(str(i), 0, x.tolist()) for i, x in enumerate(seen)], "image_id string, face_idx int, embedding array<double>")
+        gallery = spark.createDataFrame([(i, "n", x.tolist()) for i, x in enumerate(listed)], "gallery_id bigint, name string, embedding array<double>")
+        away = np.sqrt(((seen[:, None] - listed) ** 2).sum(2))
+        want = {(str(i), int(j)) for i, j in zip(*np.where(away <= tolerance * (1 + 1e-6)))}
+        assert {(r["image_id"], r["gallery_id"]) for r in fc.match_embeddings(probes, gallery, tolerance * (1 + 1e-6)).collect()} == want
+        lowest = {str(i): min((j for k, j in want if k == str(i)), default=None) for i in range(60)}
+        assert {r["image_id"]: r["gallery_id"] for r in fc.lowest_matches(probes, gallery, tolerance * (1 + 1e-6)).collect()} == lowest

@@ -1,6 +1,7 @@
 """Plan shape: batch jobs stay in the JVM, and scans read only what they need."""
 
 import inspect
+import re
 import tempfile
 
 import pytest
@@ -76,6 +77,14 @@ def test_faces_are_compared_by_plain_columns_first(spark, sf0001):
         assert "face_0" in condition, condition[:500]
 
 
+def test_comparison_of_faces_is_compiled(spark, sf0001):
+    for job in (faces.face_gallery_matches, faces.identify_faces, faces.unknown_faces):
+        df = job(spark, sf0001)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"\*\(\d+\) BroadcastNestedLoopJoin", plan), plan[:2000]
+
+
 def test_approximate_matching_moves_no_embeddings(spark, sf0001):
     plan = faces.approx_face_matches(spark, sf0001)._jdf.queryExecution().executedPlan().initialPlan()
     moved = exchanged(plan)
