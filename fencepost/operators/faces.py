@@ -12,15 +12,19 @@ close faces tend to share and others don't.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fencepost.functions.scalar import l2_distance, with_once
 from fencepost.session import cut_lineage, run_folder
@@ -237,40 +241,82 @@ def flag_unknown(identified: DataFrame, unknown: str = UNKNOWN_NAME) -> DataFram
             .withColumn("name", F.when(F.col("known"), F.col("name")).otherwise(F.lit(unknown))))
 
 
+def matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Embeddings of one length as rows."""
+    return pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), width)
+
+
+@np.errstate(all="ignore")
+def nearest_rows(faces: np.ndarray, entries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows of ``faces`` and ``entries`` that hold the ``k`` nearest entries of each face, and their distances.
+
+    One matrix product gives all distances but for their last digits.  The entries
+    are dealt into groups: no more than ``k`` of them lie nearer than the nearest
+    ones of the ``k`` nearest groups, so only pairs up to there are measured exactly.
+    """
+    middle = np.nan_to_num(entries.mean(0), posinf=0, neginf=0)
+    near, far = (faces - middle).astype(np.float32), (entries - middle).astype(np.float32)
+    own, other = (near * near).sum(1), (far * far).sum(1)
+    apart = near @ far.T
+    apart *= -2
+    apart += own[:, None]
+    apart += other
+    groups = min(len(entries), 1 + int((k * len(entries)) ** 0.5))
+    most = np.full(len(faces), np.inf, np.float32)
+    if groups > k:
+        least = np.minimum.reduceat(apart, np.arange(groups) * len(entries) // groups, axis=1)
+        most = np.partition(least, k - 1, axis=1)[:, k - 1]
+    # More than rounding can amount to; what isn't a number is measured, too.
+    slack = np.float32(4e-7 * (faces.shape[1] + 8)) * (own + other[np.isfinite(other)].max(initial=0)) + np.finfo(np.float32).tiny
+    face, entry = np.nonzero(~(apart > (most + slack)[:, None]))
+    total = np.zeros(len(face))
+    for place in range(faces.shape[1]):
+        total += (faces[face, place] - entries[entry, place]) ** 2
+    return face, entry, np.sqrt(total)
+
+
 def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3,
                     broadcast_limit: int = MAX_BROADCAST_GALLERY) -> DataFrame:
     """The ``k`` nearest watch-list entries of each probe (ties: lower id).
 
-    The watch list is dealt into groups.  Only the ``k`` groups that come nearest
-    to a probe, and those as near, can hold its nearest entries, so no more than
-    these are ranked.
+    Every task compares its faces with the watch list by matrix products, and only
+    the nearest entries are shuffled.
     """
-    width = longest_embedding(gallery)
-    groups = 1 + int((k * min(gallery.count(), broadcast_limit)) ** 0.5)
-    faces = spread(probes, [*PROBE_KEYS, F.size("embedding").alias("face_size")], width, "face")
-    # Each sum is a column of its own, and so short enough to be compiled.
-    sums = {f"sum_{at}": squares(range(at, min(width, at + COMPILED))) for at in range(0, width, COMPILED)}
+    spark = gallery.sparkSession
+    keys = probes.select(*PROBE_KEYS).schema
+    whole = F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull())
 
-    def closest(pairs: DataFrame) -> DataFrame:
+    def closest(found: DataFrame) -> DataFrame:
         order = Window.partitionBy(*PROBE_KEYS).orderBy("distance", "gallery_id")
-        return (pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
                 .select(*PROBE_KEYS, "rank", "gallery_id", "distance"))
 
     def match(part: DataFrame) -> DataFrame:
-        dealt = part.withColumn("group", F.pmod(F.xxhash64("gallery_id"), F.lit(groups)))
-        entries = F.broadcast(spread(dealt, ["group", F.size("embedding").alias("entry_size")], width, "entry"))
-        pairs = faces.crossJoin(entries).select(*PROBE_KEYS, "group", (F.col("face_size") == F.col("entry_size")).alias("alike"),
-                                                *[total.alias(name) for name, total in sums.items()])
-        least = pairs.groupBy(*PROBE_KEYS, "group").agg(F.min(F.when(F.col("alike"), reduce(add, map(F.col, sums), F.lit(0.0)))).alias("least"))
-        each = Window.partitionBy(*PROBE_KEYS)
-        place = F.row_number().over(each.orderBy(F.col("least").asc_nulls_last()))
-        # Sums may differ in their last digits from those of the distance.
-        near = (least.withColumn("place", place).withColumn("most", F.max(F.when(F.col("place") <= k, F.col("least"))).over(each))
-                .where((F.col("place") <= k) | (F.col("least") <= F.col("most") * (1 + 1e-9))).select(*PROBE_KEYS, "group"))
-        listed = dealt.select("group", "gallery_id", F.col("embedding").alias("g_embedding"))
-        distance = l2_distance(F.col("embedding"), F.col("g_embedding"))
-        return closest(probes.select(*PROBE_KEYS, "embedding").join(near, PROBE_KEYS).join(F.broadcast(listed), "group")
-                       .select(*PROBE_KEYS, "gallery_id", distance.alias("distance")).where("distance IS NOT NULL"))
+        # By id, so that of equally near entries the first one counts.
+        listed = part.where(whole).orderBy("gallery_id").select("gallery_id", F.col("embedding").cast("array<double>")).toArrow().combine_chunks()
+        sizes = pc.list_value_length(listed["embedding"]).to_numpy()
+        # Only embeddings of one length have a distance.
+        alike = {int(size): listed.filter(pa.array(sizes == size)) for size in np.unique(sizes)}
+        sent = spark.sparkContext.broadcast({size: (own["gallery_id"].combine_chunks(), matrix(own["embedding"], size)) for size, own in alike.items()})
+
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths = pc.list_value_length(batch["embedding"]).to_numpy(zero_copy_only=False)
+                for size, (ids, entries) in sent.value.items():
+                    rows = np.flatnonzero(lengths == size)
+                    # Matrices of about 16 million distances at most.
+                    for some in np.array_split(rows, 1 + len(rows) * len(ids) // 16_000_000):
+                        own = batch.take(pa.array(some))
+                        face, entry, distance = nearest_rows(matrix(own["embedding"], size), entries, k)
+                        order = np.lexsort((entry, distance, face))
+                        order = order[np.arange(len(face)) - np.searchsorted(face, face) < k]
+                        yield pa.RecordBatch.from_arrays(
+                            [*(own[key].take(pa.array(face[order])) for key in PROBE_KEYS), ids.take(pa.array(entry[order])), pa.array(distance[order])],
+                            [*PROBE_KEYS, "gallery_id", "distance"])
+
+        faces = probes.where(whole).select(*PROBE_KEYS, F.col("embedding").cast("array<double>"))
+        schema = T.StructType([*keys, T.StructField("gallery_id", T.LongType()), T.StructField("distance", T.DoubleType())])
+        return closest(faces.mapInArrow(compared, schema))
 
     return part_by_part(gallery, match, broadcast_limit, closest)
 
