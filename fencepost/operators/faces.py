nearest_gallery_entries: measure only entries that can be among the nearest

Symptom: Matching faces with the watch list took far more CPU than the comparison needs: every pair of face and entry was copied out of the join, summed and grouped, and then whole groups of entries were measured again with slow array functions.
Evidence: 2733 CPU seconds a GB over 20,000 faces and 800 entries; 59 CPU seconds went to the stage that grouped all pairs and 27 to the one that measured 1,033,021 distances.
Fix: Each face first meets a small part of the watch list, whose k nearest entries set a limit. The join with the whole list keeps only pairs within it, and only those are measured and ranked. An entry with a missing value in its embedding no longer hides nearer ones.
Effect: at 1 GB of input CPU 1115 -> 777 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 25 -> 38 s, peak JVM execution memory of a task 221 -> 245 MB; at 6 GB of input CPU 6845 -> 3365 s, shuffle 2.54 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 108 -> 132 s, peak JVM execution memory of a task 515 -> 344 MB; with hot keys, at 1 GB of input CPU 1196 -> 672 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 221 -> 245 MB.

@@ -241,15 +241,20 @@ def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3,
                     broadcast_limit: int = MAX_BROADCAST_GALLERY) -> DataFrame:
     """The ``k`` nearest watch-list entries of each probe (ties: lower id).
 
-    The watch list is dealt into groups.  Only the ``k`` groups that come nearest
-    to a probe, and those as near, can hold its nearest entries, so no more than
-    these are ranked.
+    Every probe first meets a small part of the watch list.  The ``k`` nearest
+    entries overall lie no farther away than some ``k`` of that part, so of all
+    entries only those are ranked that do.
     """
     width = longest_embedding(gallery)
-    groups = 1 + int((k * min(gallery.count(), broadcast_limit)) ** 0.5)
-    faces = spread(probes, [*PROBE_KEYS, F.size("embedding").alias("face_size")], width, "face")
-    # Each sum is a column of its own, and so short enough to be compiled.
-    sums = {f"sum_{at}": squares(range(at, min(width, at + COMPILED))) for at in range(0, width, COMPILED)}
+    few = int(3 * (k * min(gallery.count(), broadcast_limit)) ** 0.5)
+    # An embedding with a missing value has no distance, and no size either.
+    size = F.when(F.forall("embedding", lambda value: value.isNotNull()), F.size("embedding"))
+    alike = F.col("face_size") == F.col("entry_size")
+    square = reduce(add, [squares(range(at, min(width, at + COMPILED))) for at in range(0, width, COMPILED)], F.lit(0.0))
+    # Filtered alike for both uses, so that Spark deals out the faces once.
+    seen = probes.select(*PROBE_KEYS, "embedding", size.alias("face_size"))
+    for name in (*PROBE_KEYS, "face_size"):
+        seen = seen.where(F.col(name).isNotNull())
 
     def closest(pairs: DataFrame) -> DataFrame:
         order = Window.partitionBy(*PROBE_KEYS).orderBy("distance", "gallery_id")
@@ -257,20 +262,20 @@ def nearest_entries(probes: DataFrame, gallery: DataFrame, k: int = 3,
                 .select(*PROBE_KEYS, "rank", "gallery_id", "distance"))
 
     def match(part: DataFrame) -> DataFrame:
-        dealt = part.withColumn("group", F.pmod(F.xxhash64("gallery_id"), F.lit(groups)))
-        entries = F.broadcast(spread(dealt, ["group", F.size("embedding").alias("entry_size")], width, "entry"))
-        pairs = faces.crossJoin(entries).select(*PROBE_KEYS, "group", (F.col("face_size") == F.col("entry_size")).alias("alike"),
-                                                *[total.alias(name) for name, total in sums.items()])
-        least = pairs.groupBy(*PROBE_KEYS, "group").agg(F.min(F.when(F.col("alike"), reduce(add, map(F.col, sums), F.lit(0.0)))).alias("least"))
-        each = Window.partitionBy(*PROBE_KEYS)
-        place = F.row_number().over(each.orderBy(F.col("least").asc_nulls_last()))
-        # Sums may differ in their last digits from those of the distance.
-        near = (least.withColumn("place", place).withColumn("most", F.max(F.when(F.col("place") <= k, F.col("least"))).over(each))
-                .where((F.col("place") <= k) | (F.col("least") <= F.col("most") * (1 + 1e-9))).select(*PROBE_KEYS, "group"))
-        listed = dealt.select("group", "gallery_id", F.col("embedding").alias("g_embedding"))
+        mixed = F.xxhash64("gallery_id")
+        sample = part.orderBy(mixed).limit(few).withColumn("heap", F.pmod(mixed, F.lit(k)))
+        # The nearest entries of k heaps are k entries, the farthest of which sets the limit.
+        limits = (spread(seen, [*PROBE_KEYS, "face_size"], width, "face")
+                  .crossJoin(F.broadcast(spread(sample, ["heap", size.alias("entry_size")], width, "entry")))
+                  .select(*PROBE_KEYS, "heap", F.when(alike, square).alias("square"))
+                  .groupBy(*PROBE_KEYS, "heap").agg(F.min("square").alias("least"))
+                  .groupBy(*PROBE_KEYS).agg(F.when(F.count("least") == k, F.max("least")).alias("most")))
+        faces = spread(seen.join(limits, PROBE_KEYS, "left"), [*PROBE_KEYS, "most", "embedding", "face_size"], width, "face")
+        entries = spread(part, ["gallery_id", F.col("embedding").alias("g_embedding"), size.alias("entry_size")], width, "entry")
+        # Squares may differ in their last digits from those of the distance.
+        near = F.col("most").isNull() | (square <= F.col("most") * (1 + 1e-9))
         distance = l2_distance(F.col("embedding"), F.col("g_embedding"))
-        return closest(probes.select(*PROBE_KEYS, "embedding").join(near, PROBE_KEYS).join(F.broadcast(listed), "group")
-                       .select(*PROBE_KEYS, "gallery_id", distance.alias("distance")).where("distance IS NOT NULL"))
+        return closest(faces.join(F.broadcast(entries), alike & near).select(*PROBE_KEYS, "gallery_id", distance.alias("distance")))
 
     return part_by_part(gallery, match, broadcast_limit, closest)
 

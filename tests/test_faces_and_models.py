@@ -170,3 +170,32 @@ def test_matches_of_any_scale_and_length(spark):
         assert {(r["image_id"], r["gallery_id"]) for r in fc.match_embeddings(probes, gallery, tolerance * (1 + 1e-6)).collect()} == want
         lowest = {str(i): min((j for k, j in want if k == str(i)), default=None) for i in range(60)}
         assert {r["image_id"]: r["gallery_id"] for r in fc.lowest_matches(probes, gallery, tolerance * (1 + 1e-6)).collect()} == lowest
+
+
+def test_nearest_entries_of_odd_rows(spark):
+    from fencepost.operators import faces as fc
+    rng = np.random.default_rng(4)
+    # Made-up faces: repeated entries, equal distances, missing keys and values, other lengths.
+    listed = [(i, rng.integers(-2, 3, 3).astype(float).tolist()) for i in range(60)]
+    listed += [*listed[:5], (60, None), (61, [0.0, None, 0.0]), (62, [0.0]), (None, [1.0, 1.0, 1.0]), (63, [float("inf"), 0.0, 0.0])]
+    seen = [(str(i), 0, rng.normal(size=3).tolist()) for i in range(20)]
+    seen += [("none", 0, None), ("gap", 0, [0.0, None, 0.0]), ("short", 0, [1.0]), ("key", None, [0.0, 0.0, 0.0]), ("far", 0, [float("inf"), 0.0, 0.0])]
+    gallery = spark.createDataFrame([(i, "n", x) for i, x in listed], "gallery_id bigint, name string, embedding array<double>")
+    probes = spark.createDataFrame(seen, "image_id string, face_idx int, embedding array<double>")
+    want = []
+    for image, face, x in seen:
+        if x is None or None in x or face is None:
+            continue
+        away = [(float(np.sqrt(sum((a - b) ** 2 for a, b in zip(x, y)))), i) for i, y in listed if y and None not in y and len(y) == len(x)]
+        # NaN comes after all numbers, a missing id before all others.
+        nearest = sorted(away, key=lambda pair: (np.isnan(pair[0]), pair[0] if pair[0] == pair[0] else 0, -1 if pair[1] is None else pair[1]))
+        want += [(image, face, rank, i, round(d, 9)) for rank, (d, i) in enumerate(nearest[:3], 1)]
+    got = [(r["image_id"], r["face_idx"], r["rank"], r["gallery_id"], round(r["distance"], 9)) for r in fc.nearest_entries(probes, gallery).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_nearest_entries_measure_few_distances(spark, sf0001):
+    joined = fp.nearest_gallery_entries(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    # The distance itself is left to the entries that the join keeps.
+    assert not [line for line in joined.split("\n") if " Join " in f" {line.lstrip(' :+-')} " and "zip_with" in line], joined
+    assert joined.count("Window [") == 1
