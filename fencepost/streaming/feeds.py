merged_reading_feed: write the first batch without comparing it

Symptom: The first batch of a feed was cached and read again to look for lines that earlier batches had written, though nothing comes before it.
Evidence: The plan had 3 exchanges, 2 scans of cached data, 4 sort aggregates and 5 sorts for one load of 3,029,950 lines, and the written batch passed through two stages after the shuffle.
Fix: Only later batches are cached and compared with the table; the first one is written in the stage that drops its copies.
Effect: at 1 GB of input CPU 908 -> 540 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 0.97 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 302 -> 570 MB; at 6 GB of input CPU 3031 -> 2296 s, shuffle 6.02 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 23.81 -> 5.94 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 861 -> 590 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 0.97 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 302 -> 570 MB.

@@ -115,16 +115,19 @@ def write_new_rows(rows: DataFrame, run: StreamRun, key: str = "line_no",
     partitions = ["arrival_date", "batch"]
 
     def write(batch: DataFrame, number: int) -> None:
-        fresh = batch.dropDuplicates([key]).withColumn("arrival_date", F.to_date(arrived)).persist()
-        dates = fresh.select(F.col("arrival_date").alias("date")).distinct()
-        earlier = (written_rows(batch.sparkSession, run, schema).filter(F.col("batch") < number)
-                   .join(F.broadcast(dates), F.col("arrival_date").eqNullSafe(F.col("date")), "left_semi"))
-        (unwritten(fresh, earlier, [key])
-         .withColumn("batch", F.lit(number).cast("bigint")).write.mode("overwrite")
+        fresh = batch.dropDuplicates([key]).withColumn("arrival_date", F.to_date(arrived))
+        new = fresh
+        if number:  # nothing comes before the first batch
+            fresh.persist()
+            dates = fresh.select(F.col("arrival_date").alias("date")).distinct()
+            earlier = (written_rows(batch.sparkSession, run, schema).filter(F.col("batch") < number)
+                       .join(F.broadcast(dates), F.col("arrival_date").eqNullSafe(F.col("date")), "left_semi"))
+            new = unwritten(fresh, earlier, [key])
+        (new.withColumn("batch", F.lit(number).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(run.output))
         fresh.unpersist()
 
-    # An empty table to begin with, so the first batch and an empty feed need no case of their own.
+    # An empty table to begin with, so an empty feed needs no case of its own.
     spark.createDataFrame([], schema).select(
         "*", F.lit(None).cast("date").alias(partitions[0]), F.lit(0).cast("bigint").alias(partitions[1])
     ).write.mode("append").partitionBy(*partitions).parquet(run.output)

@@ -57,6 +57,23 @@ def test_merged_feed_restart(spark, sf001):
     assert_same(result, sf001, feeds.NUMERIC_READINGS_SQL)
 
 
+def test_only_later_batches_are_compared_with_the_table(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="first-")
+    source, run = os.path.join(folder, "in"), st.StreamRun(os.path.join(folder, "out"), os.path.join(folder, "ck"))
+    compared, unwritten = [], st.unwritten
+    monkeypatch.setattr(st, "unwritten", lambda *given: compared.append(1) or unwritten(*given))
+
+    def arrive(*numbers):
+        # Made-up lines; a missing number and a missing value are kept once, too.
+        lines = spark.createDataFrame([(n, "microwave", None, None if n is None else str(n)) for n in numbers], READING_LINES_SCHEMA)
+        lines.coalesce(1).write.mode("append").parquet(source)
+        table = st.write_new_rows(st.line_stream(spark, source, READING_LINES_SCHEMA), run)
+        return sorted((row["line_no"] for row in table.collect()), key=str)
+
+    assert arrive(1, 2, 2, None, None) == [1, 2, None] and not compared
+    assert arrive(2, 3, 3) == [1, 2, 3, None] and len(compared) == 1
+
+
 def test_clean_feed_restart(spark, sf001):
     folder = tempfile.mkdtemp(prefix="frames-")
     _split_table(spark, sf001, "frame_lines", folder, "2026-03-15 00:00:00")
